@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
 WHOLE_NUMBER = r"^-?[0-9]+(\.0+)?$"
+# Characters removed from city and state: all but ASCII letters, digits,
+# hyphen, apostrophe and ASCII white space.
+SAFE_REGION_REJECT = r"[^A-Za-z0-9\-' \t\n\x0B\f\r]"
 NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
@@ -95,4 +98,4 @@ def clean_street(c) -> Column:
 
 def clean_region(c) -> Column:
     """City or state limited to ASCII letters, digits, ``-``, ``'`` and white space."""
-    return ctl_trim(F.regexp_replace(_col(c), r"[^A-Za-z0-9\-'\s]", ""))
+    return ctl_trim(F.regexp_replace(_col(c), SAFE_REGION_REJECT, ""))

@@ -89,3 +89,10 @@ def assert_same_rows(df, sql: str, data_dir: str, columns: list[str] | None = No
 
 def ddl_of(df) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+
+
+def parse_ddl(text: str) -> list[tuple[str, str]]:
+    """``"a string, b decimal(18,4)"`` as ``[("a", "string"), ("b", "decimal(18,4)")]``."""
+    import re
+    parts = re.split(r",\s*(?=[A-Za-z_][A-Za-z0-9_]* )", text.strip())
+    return [tuple(p.strip().split(" ", 1)) for p in parts]
