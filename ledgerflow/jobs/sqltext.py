@@ -35,3 +35,26 @@ def feed_cte(feed: str, name: str | None = None) -> str:
     cols = ",\n    ".join(f"{_field(i, tag)} AS {col}" for i, (col, tag) in enumerate(FEEDS[feed]))
     return (f"{name or feed} AS (\n  SELECT\n    {cols}\n  FROM dim_feed_lines\n"
             f"  WHERE feed = '{feed}' AND line <> '')")
+
+
+def text_ts(expr: str) -> str:
+    """``yyyy-MM-dd HH:mm:ss`` text as a timestamp, else null."""
+    return (f"CASE WHEN regexp_full_match({expr}, "
+            f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN try_cast({expr} AS TIMESTAMP) END")
+
+
+def money(expr: str) -> str:
+    return f"CAST({expr} AS DECIMAL(18,4))"
+
+
+def ar_txn_select(**exprs) -> str:
+    """A select list in the receivable transaction layout; missing columns are null."""
+    from ledgerflow.schemas import AR_TXN
+    duck = {"timestamp_ntz": "TIMESTAMP", "bigint": "BIGINT", "string": "VARCHAR",
+            "decimal(18,4)": "DECIMAL(18,4)"}
+    cols = []
+    for name, dtype in AR_TXN:
+        expr = exprs.get(name, "NULL")
+        cols.append(f"CAST({expr} AS {duck[dtype]}) AS {name}")
+    return ",\n       ".join(cols)
