@@ -250,3 +250,49 @@ WITH n AS (
   FROM balance_history)
 SELECT *, CASE WHEN rn = 1 THEN 'first' ELSE 'repeat' END AS occurrence FROM n
 """
+
+
+def _receivable_inputs(spark: SparkSession, data_dir: str):
+    history, day = _day_rows(spark, data_dir, "balance_history")
+    day_of = lambda name: for_day(read_table(spark, data_dir, name), day)
+    return dict(
+        history=history, credit_balances=read_table(spark, data_dir, "credit_balances"),
+        statuses=read_table(spark, data_dir, "balance_statuses"),
+        bad_debt=read_table(spark, data_dir, "bad_debt_counts"),
+        cash_credits=day_of("cash_credits"),
+        impacts=read_table(spark, data_dir, "balance_impacts"),
+        writeoffs=day_of("writeoffs"), bills=day_of("bill_transactions"), day=day)
+
+
+def _classified(spark: SparkSession, data_dir: str):
+    inputs = _receivable_inputs(spark, data_dir)
+    merged = rcv.payment_history_merge(inputs["history"], inputs["credit_balances"],
+                                       inputs["statuses"], inputs["day"])
+    screened = rcv.activity_screen(merged, inputs["bad_debt"])
+    return rcv.classify_transactions(screened.where(F.col("branch") == "main")), inputs["day"]
+
+
+def run_transaction_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage 05 over the day's merged and screened history."""
+    classified, day = _classified(spark, data_dir)
+    publish(classified.diverted, "classify_diverted", day)
+    return classified.transactions
+
+
+def run_amount_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage 06 over the day's classified transactions."""
+    classified, day = _classified(spark, data_dir)
+    return rcv.allocate_amounts(classified.transactions, day)
+
+
+def run_transaction_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage 07 over the day's allocated transactions."""
+    classified, day = _classified(spark, data_dir)
+    consolidated = rcv.consolidate_transactions(rcv.allocate_amounts(classified.transactions, day))
+    publish(consolidated.null_amount, "consolidation_null_amount", day)
+    return consolidated.transactions
+
+
+def run_receivables_gather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stages 03 to 08: the day's receivable transactions from every feed."""
+    return rcv.receivables_for_day(**_receivable_inputs(spark, data_dir)).transactions

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import end_of_day, text_timestamp
 from ledgerflow.functions.numbers import money
-from ledgerflow.functions.text import ctl_trim
+from ledgerflow.functions.text import ctl_trim, index_of, whole_number
 from ledgerflow.operators.grouping import rollup_with_representative
-from ledgerflow.operators.windows import ASC, DESC, dedup_by_key, duplicate_audit, top_per_group
+from ledgerflow.operators.windows import (
+    ASC, DESC, dedup_by_key, duplicate_audit, number_rows, top_per_group,
+)
 from ledgerflow.schemas import AR_TXN, HISTORY, conform, names
 from ledgerflow.sources.tables import as_date
 
@@ -314,3 +316,255 @@ def newest_bill_per_account(bills: DataFrame) -> DataFrame:
 def history_duplicate_audit(history: DataFrame) -> DataFrame:
     """History rows numbered per (balance, activity), first or repeat."""
     return duplicate_audit(history, ["line_item_balance_id", "payment_processor_activity_id"])
+
+
+# ---------------------------------------------------------------- stage 05
+
+def ifelse(cond: Column, yes, no) -> Column:
+    """``cond ? yes : no`` where a null ``cond`` gives null, not ``no``."""
+    yes = yes if isinstance(yes, Column) else F.lit(yes)
+    no = no if isinstance(no, Column) else F.lit(no)
+    return F.when(cond, yes).when(~cond, no)
+
+
+# Activity types of the balance history.
+PAYMENT, ASSUMED_PAYMENT = 100, 800
+MANUAL_PAYMENT, LOCKBOX_PAYMENT = 300, 400
+PP_CHARGEBACK, MANUAL_CHARGEBACK, BILLING_CHARGEBACK = 500, 600, 900
+WRITEOFF, ACC_PAYMENT, ACC_CHARGEBACK = 700, 1000, 1010
+ACC_WRITE_OFF, ACC_REV_WRITEOFF, REV_WRITEOFF = 1020, 1030, 1200
+DIVERTED_ACTIVITY = 1100
+WRITTEN_OFF_STATUS = 105
+# Vendor whose chargebacks are always type X.
+CHARGEBACK_VENDOR = 28
+# Vendors that keep their processing division.
+DIVISION_VENDORS = [2, 13]
+# Offset at which an order-number marker (J or S) is looked for.
+ORDER_MARKER_OFFSET = 1
+# Write-off reasons that make an annual refund (R1/R2); empty by default.
+ANNUAL_REFUND_REASONS: list[str] = []
+# Activity types whose amount is taken from the processed amount.
+PROCESSED_AMOUNT_ACTIVITIES = [100, 300, 400, 500, 600, 700, 900, 1000, 1010, 1020, 1030]
+# Transaction types whose applied amount is the activity amount.
+PAYMENT_TYPES = ["PA", "M1", "M2", "P", "P2", "PE", "S", "S1", "S2", "D", "B", "H",
+                 "G", "G1", "G2"]
+
+
+@dataclass
+class Classified:
+    transactions: DataFrame  # receivable transactions
+    diverted: DataFrame      # activity 1100, kept aside unchanged
+    dropped: DataFrame       # rows whose activity type is unreadable
+
+
+def classify_transactions(activity: DataFrame) -> Classified:
+    """Transaction type, result and amounts of screened, merged activity.
+
+    ``activity`` holds merged history rows (with ``cb_created_dt`` and
+    ``bsh_status``) and their ``bad_debt_cnt``.  Codes are read as whole
+    numbers; a test on a null value makes the derived value null.
+    """
+    num = {c: whole_number(c) for c in [
+        "bill_activity_type", "bsh_status", "prior_osb_bucket", "ppv_id", "retry_count"]}
+    bat, bsh, bucket, ppv, retry = (num[c] for c in [
+        "bill_activity_type", "bsh_status", "prior_osb_bucket", "ppv_id", "retry_count"])
+    act = ctl_trim("action_code")
+    forced_trim = ctl_trim("forced_trans_flag")
+    order = F.col("merchant_order_number")
+    not_wo = bsh.isNull() | (bsh != WRITTEN_OFF_STATUS)
+    b2 = bucket == 2
+
+    def by_status(plain, bucket2, other):
+        return ifelse(not_wo, plain, ifelse(b2, bucket2, other))
+
+    libh = text_timestamp("libh_created_dt")
+    overpaid = F.col("cb_created_dt").isNotNull() & (libh > text_timestamp("cb_created_dt"))
+    marker = lambda ch: order.isNotNull() & (index_of(ctl_trim(order), ch) == ORDER_MARKER_OFFSET)
+    if ANNUAL_REFUND_REASONS:
+        annual = F.col("reason_code").isin(ANNUAL_REFUND_REASONS)
+    else:
+        annual = F.when(F.col("reason_code").isNotNull(), F.lit(False))
+    bad_debt = F.col("bad_debt_cnt")
+
+    payment_type = ifelse(
+        marker("J"), "J",
+        ifelse(marker("S") | ((act == "D") & (forced_trim == "0")), by_status("S", "S2", "S1"),
+               ifelse(act.isin("B", "D", "H"), by_status(act, "S2", "S1"), F.lit(None))))
+    chargeback = lambda cond: (bat == PP_CHARGEBACK) & cond
+    other_type = ifelse(
+        chargeback(((act == "D") & (F.col("forced_trans_flag") == "1")) | (act == "H")), "X",
+        ifelse(chargeback(act.isin("R", "N")), "U",
+        ifelse(chargeback(act.isin("D", "B")),
+               ifelse(bad_debt == 0, "G", ifelse(bad_debt >= 2, "G2", "G1")),
+        ifelse(chargeback(ppv == CHARGEBACK_VENDOR), "X",
+        ifelse(bat == MANUAL_CHARGEBACK, "C",
+        ifelse(bat == BILLING_CHARGEBACK, "W",
+        ifelse(bat.isin(WRITEOFF, ACC_WRITE_OFF),
+               ifelse(not_wo & ((bucket == 0) | b2), ifelse(annual, "R2", "E2"),
+                      ifelse(not_wo, ifelse(annual, "R1", "E"), "ME")),
+        ifelse(bat == ACC_CHARGEBACK, "WA",
+        ifelse(bat.isin(ACC_REV_WRITEOFF, REV_WRITEOFF),
+               ifelse(bsh.isNotNull() & (bsh == WRITTEN_OFF_STATUS), "A3", ifelse(b2, "A2", "A1")),
+               F.lit(None))))))))))
+    action = F.col("action_code")
+    trans_type = ifelse(
+        bat.isin(PAYMENT, ASSUMED_PAYMENT), payment_type,
+        ifelse(bat == ACC_PAYMENT,
+               ifelse(overpaid, by_status("AO", "02", "01"), by_status("PA", "M2", "M1")),
+               ifelse(bat.isin(MANUAL_PAYMENT, LOCKBOX_PAYMENT)
+                      & (action.isNull() | (action != "") | (action == "B")),
+                      ifelse(overpaid, by_status("AO", "02", "01"), by_status("P", "P2", "PE")),
+                      other_type)))
+
+    approve, forced = F.col("approve"), F.col("forced_trans_flag")
+    result = ifelse(approve == "1", ifelse(forced.isNull() | (forced != "1"), "A", "F"),
+                    ifelse(bat == MANUAL_CHARGEBACK, "H", ctl_trim("ar_result")))
+    processed, activity_amt, bill_amt = (money(c) for c in
+                                         ["processed_amount", "activity_amount", "bill_amount"])
+    trans_amount = ifelse(
+        (activity_amt == 0) & (retry != 0), processed,
+        ifelse(bat.isin(0, ASSUMED_PAYMENT), F.abs(bill_amt),
+               ifelse(bat.isin(PROCESSED_AMOUNT_ACTIVITIES), F.abs(processed), F.lit(0))))
+    division = F.col("processing_division")
+    division_out = ifelse(division.isNull() | (bat == BILLING_CHARGEBACK)
+                          | ((ppv != DIVISION_VENDORS[0]) & (ppv != DIVISION_VENDORS[1])),
+                          "-1", division)
+    write_off_source = ifelse(bat == WRITEOFF, "MS",
+                              ifelse(bat.isin(ACC_WRITE_OFF, ACC_REV_WRITEOFF), "AC", F.lit(None)))
+    first_bill = F.col("first_bill_flag") == "1"
+    charge = ifelse(bat.isin(PAYMENT, ASSUMED_PAYMENT) & first_bill, money("net_amount"), F.lit(0))
+
+    typed = activity.withColumn("_type", trans_type)
+    applied = ifelse(F.col("_type").isin(PAYMENT_TYPES), F.abs(activity_amt), F.abs(processed))
+    keep = bat != DIVERTED_ACTIVITY
+    transactions = ar_txn(
+        typed.where(keep),
+        bill_applied_date=libh, line_item_balance_id="line_item_balance_id",
+        cash_credit_id=F.lit(-1), payment_processor_activity="payment_processor_activity_id",
+        trans_type="_type", retry_count=F.coalesce(retry, F.lit(0)), result_code=result,
+        account_no="acct_id", trans_date=text_timestamp("ppa_created_dt"), pay_method="pm_id",
+        line_item="lineitem", seq_no=F.lit("0"), reason_code="reason_code",
+        trans_amount=trans_amount, sid="sid", bid="bid", global_acct_id="global_acct_id",
+        processing_division=division_out, payment_processor="ppv_id",
+        campaign_id=F.coalesce(whole_number("campaign_id"), F.lit(0)),
+        bill_id="line_item_bill_id", bill_cycle=F.coalesce(whole_number("cycle"), F.lit(0)),
+        bill_date=text_timestamp("bill_dt"), write_off_source=write_off_source,
+        master_acct_num="acct_id", bill_applied_amount=applied, charge_amount=charge,
+        bill_amount=F.abs(bill_amt), resub_flg=ifelse(first_bill, "0", "1"), brandi="brandi",
+        payment_method_id="payment_method_id", pm_acct_num="pm_acct_num")
+    diverted = activity.where(bat == DIVERTED_ACTIVITY)
+    dropped = activity.where(bat.isNull())
+    return Classified(transactions, diverted, dropped)
+
+
+# ---------------------------------------------------------------- stage 06
+
+def allocate_amounts(txns: DataFrame, day) -> DataFrame:
+    """Drop future bills, dedup, merge overpayments, count declines once.
+
+    1. Keep bills dated on or before ``day``.
+    2. Keep one row per (balance, activity): earliest transaction date,
+       then latest bill date.
+    3. ``AO`` rows merge per bill: the transaction amount is the summed
+       applied amount; charge and bill are their sums when summed bill
+       equals summed applied, else 0; the lowest balance represents.
+    4. Other rows with a positive applied amount take it as transaction
+       amount.
+    5. The rest are declines: retried declines keep the highest balance
+       per (account, bill, amount); then per (account, bill), ordered by
+       resubmit flag and balance, only the first keeps its amount.
+    """
+    current = txns.where(F.to_date("bill_date") <= F.lit(as_date(day)))
+    one = top_per_group(current, ["line_item_balance_id", "payment_processor_activity"],
+                        [("trans_date", ASC), ("bill_date", DESC)])
+    is_ao = F.col("trans_type") == "AO"
+    carry = [c for c in names(AR_TXN) if c != "bill_id"]
+    ao = rollup_with_representative(
+        one.where(is_ao), ["bill_id"],
+        {"_sum_trans": F.col("trans_amount"), "_sum_applied": F.col("bill_applied_amount"),
+         "_sum_charge": F.col("charge_amount"), "_sum_bill": F.col("bill_amount")},
+        order=[("line_item_balance_id", ASC)], carry=carry)
+    balanced = F.col("_sum_bill") == F.col("_sum_applied")
+    ao = (ao.withColumn("trans_amount", F.col("_sum_applied"))
+          .withColumn("charge_amount", F.when(balanced, F.col("_sum_charge")).otherwise(F.lit(0)))
+          .withColumn("bill_amount", F.when(balanced, F.col("_sum_bill")).otherwise(F.lit(0))))
+    others = one.where(~is_ao)
+    paid = others.where(F.col("bill_applied_amount") > 0).withColumn(
+        "trans_amount", F.col("bill_applied_amount"))
+    declines = others.where(~(F.col("bill_applied_amount") > 0))
+    retried = whole_number("retry_count") != 0
+    kept_retries = top_per_group(declines.where(retried), ["account_no", "bill_id", "trans_amount"],
+                                 [("line_item_balance_id", DESC)])
+    all_declines = kept_retries.unionByName(declines.where(~retried))
+    order = ["resub_flg", "line_item_balance_id"] + [
+        c for c in names(AR_TXN) if c not in ("account_no", "bill_id", "resub_flg",
+                                                "line_item_balance_id")]
+    numbered = number_rows(all_declines, ["account_no", "bill_id"], order, rn="_rn")
+    counted_once = numbered.withColumn(
+        "trans_amount", F.when(F.col("_rn") == 1, F.col("trans_amount")).otherwise(F.lit(0)))
+    return (conform(ao, AR_TXN).unionByName(conform(paid, AR_TXN))
+            .unionByName(conform(counted_once, AR_TXN)))
+
+
+# ---------------------------------------------------------------- stage 07
+
+@dataclass
+class Consolidated:
+    transactions: DataFrame   # one row per (balance, activity, type, retry)
+    null_amount: DataFrame    # groups with neither transaction nor charge amount
+    first_rows: DataFrame     # audit: the first row of each group
+    repeats: DataFrame        # audit: the other rows of each group
+
+
+def consolidate_transactions(txns: DataFrame) -> Consolidated:
+    """Per (balance, activity, type, retry defaulted to 0), sum applied and
+    charge amounts onto one representative row; divert groups whose
+    representative transaction amount and summed charge are both null;
+    audit repeated rows."""
+    rows = txns.withColumn("retry_count", F.coalesce("retry_count", F.lit("0")))
+    keys = ["line_item_balance_id", "payment_processor_activity", "trans_type", "retry_count"]
+    carry = [c for c in names(AR_TXN) if c not in keys]
+    rolled = rollup_with_representative(
+        rows, keys, {"_applied": F.col("bill_applied_amount"), "_charge": F.col("charge_amount")},
+        order=[], carry=carry)
+    rolled = (rolled.withColumn("bill_applied_amount", F.col("_applied"))
+              .withColumn("charge_amount", F.col("_charge")))
+    amountless = F.col("trans_amount").isNull() & F.col("charge_amount").isNull()
+    audit = number_rows(rows, keys, [c for c in names(AR_TXN) if c not in keys], rn="_rn")
+    return Consolidated(
+        transactions=conform(rolled.where(~amountless), AR_TXN),
+        null_amount=conform(rolled.where(amountless), AR_TXN),
+        first_rows=audit.where(F.col("_rn") == 1).drop("_rn"),
+        repeats=audit.where(F.col("_rn") > 1).drop("_rn"))
+
+
+# ---------------------------------------------------------------- stage 08
+
+def gather_receivables(refunds: DataFrame, writeoffs: DataFrame, bills: DataFrame,
+                       payments: DataFrame) -> DataFrame:
+    """Bag union of the four receivable branches in one layout."""
+    out = conform(refunds, AR_TXN)
+    for branch in (writeoffs, bills, payments):
+        out = out.unionByName(conform(branch, AR_TXN))
+    return out
+
+
+@dataclass
+class ReceivableDay:
+    transactions: DataFrame
+    classified: Classified
+    consolidated: Consolidated
+
+
+def receivables_for_day(history, credit_balances, statuses, bad_debt, cash_credits,
+                        impacts, writeoffs, bills, day) -> ReceivableDay:
+    """Stages 03 to 08 for one business day's landed feeds."""
+    merged = payment_history_merge(history, credit_balances, statuses, day)
+    screened = activity_screen(merged, bad_debt)
+    classified = classify_transactions(screened.where(F.col("branch") == "main"))
+    allocated = allocate_amounts(classified.transactions, day)
+    consolidated = consolidate_transactions(allocated)
+    gathered = gather_receivables(split_refund_tax(cash_credits, impacts),
+                                  writeoff_transactions(writeoffs),
+                                  bill_transaction_rows(bills), consolidated.transactions)
+    return ReceivableDay(gathered, classified, consolidated)
