@@ -73,25 +73,24 @@ def _tag_level(n: int):
     return tag
 
 
-def ordered_fallback_lookup(facts: DataFrame, dim: DataFrame, key_cols: Sequence[str],
-                            levels: Sequence[Sequence], values: dict[str, str],
-                            level_col: str = "level", row_filter=None,
-                            keep_unmatched: bool = False, broadcast: bool = True) -> DataFrame:
-    """Try key patterns in order; all dimension rows of the first match win.
+def attach_matches(facts: DataFrame, dim: DataFrame, key_cols: Sequence[str],
+                   levels: Sequence[Sequence], values: dict[str, str], out_col: str,
+                   row_filter=None, broadcast: bool = True) -> DataFrame:
+    """Add ``out_col``: the dimension rows of the first key pattern that matches.
 
     ``key_cols`` are the dimension's key columns and each entry of
     ``levels`` gives, per key column, the fact expression to look up at
     that level (a literal for a wildcard).  The dimension is grouped once
     to one row per key, holding its rows as an array, and joined once per
-    level as a broadcast hash join, so facts are never shuffled and a
-    later level never needs an anti-join against earlier ones.
+    level as a broadcast hash join, so the facts are neither shuffled nor
+    multiplied and a later level needs no anti-join against earlier ones.
     ``row_filter(element)`` (for example validity on a date) removes
     dimension rows before a level counts as matched, so an expired match
-    falls through.  The winning level's rows are exploded into output rows
-    carrying ``values`` (output name to dimension column) and ``level_col``; facts with no match are
-    dropped unless ``keep_unmatched``.
+    falls through.  ``out_col`` holds an array of ``struct(r, lvl)`` with
+    ``r`` carrying ``values`` (output name to dimension column) and
+    ``lvl`` the 1-based level; it is null when no level matched.
     """
-    prefix = "_fb_"
+    prefix = f"_{out_col}_"
     grouped = grouped_dimension(dim, key_cols, values, prefix)
     if broadcast:
         grouped = F.broadcast(grouped)
@@ -106,10 +105,33 @@ def ordered_fallback_lookup(facts: DataFrame, dim: DataFrame, key_cols: Sequence
         if row_filter is not None:
             rows = F.filter(rows, row_filter)
         level_arrays.append(F.when(F.size(rows) > 0, F.transform(rows, _tag_level(n))))
-    winner = F.coalesce(*level_arrays)
-    out = out.withColumn(prefix + "win", winner).drop(*[f"{prefix}{n}_rows" for n in range(1, len(levels) + 1)])
+    winner = level_arrays[0] if len(level_arrays) == 1 else F.coalesce(*level_arrays)
+    return (out.withColumn(out_col, winner)
+            .drop(*[f"{prefix}{n}_rows" for n in range(1, len(levels) + 1)]))
+
+
+def explode_matches(df: DataFrame, match_col: str, values: Sequence[str],
+                    level_col: str | None = None, keep_unmatched: bool = False) -> DataFrame:
+    """One row per attached match, carrying its values (and level)."""
     explode = F.explode_outer if keep_unmatched else F.explode
-    exploded = out.select(*[F.col(c) for c in facts.columns], explode(prefix + "win").alias(prefix + "w"))
-    return exploded.select(*[F.col(c) for c in facts.columns],
-                           *[F.col(f"{prefix}w.r.{v}").alias(v) for v in values],
-                           F.col(f"{prefix}w.lvl").alias(level_col))
+    base = [c for c in df.columns if c != match_col]
+    tmp = f"_{match_col}_one"
+    exploded = df.select(*base, explode(match_col).alias(tmp))
+    cols = [F.col(c) for c in base] + [F.col(f"{tmp}.r.{v}").alias(v) for v in values]
+    if level_col:
+        cols.append(F.col(f"{tmp}.lvl").alias(level_col))
+    return exploded.select(*cols)
+
+
+def ordered_fallback_lookup(facts: DataFrame, dim: DataFrame, key_cols: Sequence[str],
+                            levels: Sequence[Sequence], values: dict[str, str],
+                            level_col: str = "level", row_filter=None,
+                            keep_unmatched: bool = False, broadcast: bool = True) -> DataFrame:
+    """Try key patterns in order; every dimension row of the first match wins.
+
+    See ``attach_matches``; the winning rows are exploded into output rows
+    carrying ``values`` and ``level_col``.  Facts with no match are
+    dropped unless ``keep_unmatched``.
+    """
+    attached = attach_matches(facts, dim, key_cols, levels, values, "_fb", row_filter, broadcast)
+    return explode_matches(attached, "_fb", list(values), level_col, keep_unmatched)
