@@ -95,3 +95,28 @@ def publish(df: DataFrame, dataset: str, day, fmt: str = "parquet",
     if fmt == "parquet":
         return spark.read.parquet(path)
     return spark.read.format(fmt).schema(df.schema).load(path)
+
+
+def write_delimited(df: DataFrame, path: str, separator: str = "|",
+                    codec: str | None = None) -> str:
+    """Part-file text, fields joined by ``separator``, optionally compressed."""
+    from ledgerflow.sources.delimited import render_lines
+    writer = render_lines(df, separator).write.mode("errorifexists")
+    if codec:
+        writer = writer.option("compression", codec)
+    writer.text(path)
+    return path
+
+
+def export_feed(df: DataFrame, path: str, single_file: bool = True) -> str:
+    """The published flat feed of one dataset: ``{^}`` after every field.
+
+    With ``single_file`` the rendered lines are written by one task as
+    one file (the published form); the rendering itself stays parallel.
+    """
+    from ledgerflow.sources.delimited import render_feed
+    lines = render_feed(df)
+    if single_file:
+        lines = lines.coalesce(1)
+    lines.write.mode("errorifexists").text(path)
+    return path
