@@ -205,3 +205,23 @@ def run_row_id_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = read_table(spark, data_dir, "billing_extract")
     day = latest_run_day(extract)
     return with_row_id(for_day(extract, day).select(*names(EXTRACT)))
+
+
+def run_daily_ledger_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stage for the newest landed day; one row per published dataset."""
+    import os
+    from ledgerflow.plans import daily
+    from ledgerflow.sources.sinks import output_root
+    tables = daily.LandingTables(spark, data_dir)
+    day = latest_run_day(tables.table("billing_extract"))
+    return daily.daily_ledger_run(tables, day, os.path.join(output_root(spark), "daily"))
+
+
+def run_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger rerun for every landed day in order, rejects chained forward."""
+    import os
+    from ledgerflow.plans import daily
+    from ledgerflow.sources.sinks import output_root
+    tables = daily.LandingTables(spark, data_dir)
+    return daily.daily_backfill(tables, daily.run_days(tables),
+                                os.path.join(output_root(spark), "backfill"))

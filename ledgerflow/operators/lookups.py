@@ -73,6 +73,36 @@ def _tag_level(n: int):
     return tag
 
 
+def join_levels(facts: DataFrame, dim: DataFrame, key_cols: Sequence[str],
+                levels: Sequence[Sequence], values: dict[str, str], name: str,
+                row_filter=None, broadcast: bool = True) -> tuple[DataFrame, Column]:
+    """Join the grouped dimension once per level; return the frame and the
+    expression of the winning level's matches (see ``attach_matches``).
+
+    The frame keeps every fact row once and gains one array column per
+    level; callers select the expression and drop the helpers in one
+    projection, which keeps plans with many lookups cheap to analyse.
+    """
+    prefix = f"_{name}_"
+    grouped = grouped_dimension(dim, key_cols, values, prefix)
+    if broadcast:
+        grouped = F.broadcast(grouped)
+    out = facts
+    level_arrays = []
+    for n, level in enumerate(levels, start=1):
+        rows_col = f"{prefix}{n}_rows"
+        side = grouped.select(*[F.col(prefix + k).alias(f"{prefix}{n}_{k}") for k in key_cols],
+                              F.col(prefix + "rows").alias(rows_col))
+        cond = _and(_col(expr) == F.col(f"{prefix}{n}_{k}") for k, expr in zip(key_cols, level))
+        out = out.join(side, cond, "left")
+        rows = F.col(rows_col)
+        if row_filter is not None:
+            rows = F.filter(rows, row_filter)
+        level_arrays.append(F.when(F.size(rows) > 0, F.transform(rows, _tag_level(n))))
+    winner = level_arrays[0] if len(level_arrays) == 1 else F.coalesce(*level_arrays)
+    return out, winner
+
+
 def attach_matches(facts: DataFrame, dim: DataFrame, key_cols: Sequence[str],
                    levels: Sequence[Sequence], values: dict[str, str], out_col: str,
                    row_filter=None, broadcast: bool = True) -> DataFrame:
@@ -90,24 +120,9 @@ def attach_matches(facts: DataFrame, dim: DataFrame, key_cols: Sequence[str],
     ``r`` carrying ``values`` (output name to dimension column) and
     ``lvl`` the 1-based level; it is null when no level matched.
     """
-    prefix = f"_{out_col}_"
-    grouped = grouped_dimension(dim, key_cols, values, prefix)
-    if broadcast:
-        grouped = F.broadcast(grouped)
-    out = facts
-    level_arrays = []
-    for n, level in enumerate(levels, start=1):
-        side = grouped.select(*[F.col(prefix + k).alias(f"{prefix}{n}_{k}") for k in key_cols],
-                              F.col(prefix + "rows").alias(f"{prefix}{n}_rows"))
-        cond = _and(_col(expr) == F.col(f"{prefix}{n}_{k}") for k, expr in zip(key_cols, level))
-        out = out.join(side, cond, "left").drop(*[f"{prefix}{n}_{k}" for k in key_cols])
-        rows = F.col(f"{prefix}{n}_rows")
-        if row_filter is not None:
-            rows = F.filter(rows, row_filter)
-        level_arrays.append(F.when(F.size(rows) > 0, F.transform(rows, _tag_level(n))))
-    winner = level_arrays[0] if len(level_arrays) == 1 else F.coalesce(*level_arrays)
-    return (out.withColumn(out_col, winner)
-            .drop(*[f"{prefix}{n}_rows" for n in range(1, len(levels) + 1)]))
+    joined, winner = join_levels(facts, dim, key_cols, levels, values, out_col, row_filter,
+                                 broadcast)
+    return joined.select(*[F.col(c) for c in facts.columns], winner.alias(out_col))
 
 
 def explode_matches(df: DataFrame, match_col: str, values: Sequence[str],

@@ -29,9 +29,10 @@ from ledgerflow.functions.text import (
     ctl_trim, render_id_list, strip_dot_zero, strip_leading_zeros, whole_number,
 )
 from ledgerflow.operators.grouping import rollup_with_representative
-from ledgerflow.operators.lookups import attach_matches, explode_matches
+from ledgerflow.operators.lookups import attach_matches, explode_matches, join_levels
 from ledgerflow.operators.windows import DESC
 from ledgerflow.schemas import RECYCLE, conform, names
+from ledgerflow.session import checkpoint_dir
 from ledgerflow.sources.dimensions import Dimensions
 from ledgerflow.sources.tables import as_date
 
@@ -183,21 +184,21 @@ def resolve_dimensions(staged: DataFrame, dims: Dimensions) -> DataFrame:
     All dimensions are broadcast after a size check, so this is a single
     pipelined pass over the staged rows.
     """
-    day = text_date("transaction_applied_dt")
-    rows = staged.withColumn("_applied", day)
+    rows = staged.withColumn("_applied", text_date("transaction_applied_dt"))
     applied = F.col("_applied")
+    matches, hits = {}, {}
     for check in CHECKS:
         dim, values = _dimension_values(check, dims.table(check.feed))
         fact_keys = [F.col(f) for f, _ in check.keys]
-        rows = attach_matches(rows, dim, [d for _, d in check.keys], [fact_keys], values,
-                              _matches(check.code),
-                              row_filter=_valid_on(applied) if check.dated else None,
-                              broadcast=dims.is_small(check.feed))
-        hit = F.col(_matches(check.code)).isNotNull()
+        rows, matches[check.code] = join_levels(
+            rows, dim, [d for _, d in check.keys], [fact_keys], values, f"c{check.code}",
+            row_filter=_valid_on(applied) if check.dated else None,
+            broadcast=dims.is_small(check.feed))
+        hit = matches[check.code].isNotNull()
         if check.code == "20":
             reason = F.col("write_off_reason_code")
             hit = hit | reason.isNull() | (reason == "-1")
-        rows = rows.withColumn(_hit(check.code), hit)
+        hits[check.code] = hit
     tiers = [
         [F.col("payment_method_id"), F.col("lineitem"), F.col("transaction_type"),
          _staged_division_for_ledger_map(), F.col("bid"), F.col("sid"), F.lit("1")],
@@ -205,17 +206,21 @@ def resolve_dimensions(staged: DataFrame, dims: Dimensions) -> DataFrame:
          _staged_division_for_ledger_map(), F.col("bid"), F.col("sid"), F.lit("1")],
         [F.lit("0")] * 7,
     ]
-    rows = attach_matches(rows, dims.table("line_item_glid_map"), LEDGER_ID_KEYS, tiers,
-                          {"glid": "glid", "gl_seg_desc": "gl_seg_desc",
-                           "_eff": "effective_date", "_exp": "expiration_date"},
-                          _matches(LEDGER_ID_CODE), row_filter=_valid_on(applied),
-                          broadcast=dims.is_small("line_item_glid_map"))
-    rows = rows.withColumn(_hit(LEDGER_ID_CODE), F.col(_matches(LEDGER_ID_CODE)).isNotNull())
-    gates = [_hit(c.code) for c in CHECKS if c.gates] + [_hit(LEDGER_ID_CODE)]
+    rows, matches[LEDGER_ID_CODE] = join_levels(
+        rows, dims.table("line_item_glid_map"), LEDGER_ID_KEYS, tiers,
+        {"glid": "glid", "gl_seg_desc": "gl_seg_desc", "_eff": "effective_date",
+         "_exp": "expiration_date"}, f"c{LEDGER_ID_CODE}", row_filter=_valid_on(applied),
+        broadcast=dims.is_small("line_item_glid_map"))
+    hits[LEDGER_ID_CODE] = matches[LEDGER_ID_CODE].isNotNull()
+    gates = [c.code for c in CHECKS if c.gates] + [LEDGER_ID_CODE]
     accepted = F.lit(True)
-    for g in gates:
-        accepted = accepted & F.col(g)
-    return rows.withColumn("accepted", accepted)
+    for code in gates:
+        accepted = accepted & hits[code]
+    resolved = rows.select(
+        *[F.col(c) for c in staged.columns], "_applied",
+        *[m.alias(_matches(code)) for code, m in matches.items()],
+        *[h.alias(_hit(code)) for code, h in hits.items()])
+    return resolved.withColumn("accepted", F.expr(" AND ".join(_hit(c) for c in gates)))
 
 
 def dated_dimension_resolve(staged: DataFrame, dims: Dimensions) -> DataFrame:
@@ -460,10 +465,19 @@ class LedgerDay:
     lookup_errors: DataFrame
 
 
-def build_ledger(extract: DataFrame, recycled: DataFrame, dims: Dimensions, day) -> LedgerDay:
-    """Stage, resolve, measure, roll up and reject one business day."""
+def build_ledger(extract: DataFrame, recycled: DataFrame, dims: Dimensions, day,
+                 materialize: bool = True) -> LedgerDay:
+    """Stage, resolve, measure, roll up and reject one business day.
+
+    The resolved rows feed four outputs (insert and merge feeds, recycle
+    rows, reject diagnoses), so by default they are checkpointed once to
+    the shared checkpoint folder and every output reads them from there.
+    """
     staged = stage_facts(extract, recycled, day)
     resolved = resolve_dimensions(staged, dims)
+    if materialize:
+        checkpoint_dir(resolved.sparkSession)
+        resolved = resolved.checkpoint(eager=True)
     enriched = ledger_measures(resolved.where(F.col("accepted")))
     return LedgerDay(staged=staged, resolved=resolved, enriched=enriched,
                      feeds=ledger_rollup(enriched), recycle=recycle_rejects(resolved, day),

@@ -138,9 +138,12 @@ class Dimensions:
     def __init__(self, lines: DataFrame):
         self.lines = lines
         self._rows: dict[str, int] | None = None
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, feed: str) -> DataFrame:
-        return parse_feed(self.lines, feed)
+        if feed not in self._tables:
+            self._tables[feed] = parse_feed(self.lines, feed)
+        return self._tables[feed]
 
     def row_counts(self) -> dict[str, int]:
         """Loaded rows per feed, computed once in a single small job."""
