@@ -59,3 +59,12 @@ FROM resub r WHERE NOT EXISTS (SELECT 1 FROM orig o WHERE o.line_item_bill_id =
 
 
 RESUBMIT_RECONCILE_SQL = _resubmit_sql()
+
+
+def run_processor_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage 09 over the newest day's extract rows, which carry bill addresses."""
+    from ledgerflow.sources.dimensions import Dimensions
+    extract = read_table(spark, data_dir, "billing_extract")
+    day = latest_run_day(extract)
+    dims = Dimensions(read_table(spark, data_dir, "dim_feed_lines"))
+    return enrichment.resolve_processor(for_day(extract, day).select(*names(EXTRACT)), dims)
