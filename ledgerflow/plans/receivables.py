@@ -21,6 +21,7 @@ from ledgerflow.operators.windows import (
     ASC, DESC, dedup_by_key, duplicate_audit, number_rows, top_per_group,
 )
 from ledgerflow.schemas import AR_TXN, HISTORY, conform, names
+from ledgerflow.session import checkpoint_dir
 from ledgerflow.sources.tables import as_date
 
 # Refund eligibility: chargebacks (activity 500), or payments (activity
@@ -364,22 +365,41 @@ def classify_transactions(activity: DataFrame) -> Classified:
     ``bsh_status``) and their ``bad_debt_cnt``.  Codes are read as whole
     numbers; a test on a null value makes the derived value null.
     """
-    num = {c: whole_number(c) for c in [
-        "bill_activity_type", "bsh_status", "prior_osb_bucket", "ppv_id", "retry_count"]}
-    bat, bsh, bucket, ppv, retry = (num[c] for c in [
-        "bill_activity_type", "bsh_status", "prior_osb_bucket", "ppv_id", "retry_count"])
-    act = ctl_trim("action_code")
-    forced_trim = ctl_trim("forced_trans_flag")
-    order = F.col("merchant_order_number")
+    # Derived codes are computed once in their own projection; the rules
+    # below refer to them by name instead of repeating the parsing.
+    order_text = ctl_trim("merchant_order_number")
+    activity = activity.select(
+        "*",
+        whole_number("bill_activity_type").alias("_bat"),
+        whole_number("bsh_status").alias("_bsh"),
+        whole_number("prior_osb_bucket").alias("_bucket"),
+        whole_number("ppv_id").alias("_ppv"),
+        whole_number("retry_count").alias("_retry"),
+        ctl_trim("action_code").alias("_act"),
+        ctl_trim("forced_trans_flag").alias("_forced_trim"),
+        text_timestamp("libh_created_dt").alias("_libh"),
+        text_timestamp("cb_created_dt").alias("_cb"),
+        (F.col("merchant_order_number").isNotNull()
+         & (index_of(order_text, "J") == ORDER_MARKER_OFFSET)).alias("_marker_j"),
+        (F.col("merchant_order_number").isNotNull()
+         & (index_of(order_text, "S") == ORDER_MARKER_OFFSET)).alias("_marker_s"),
+        money("processed_amount").alias("_processed"),
+        money("activity_amount").alias("_activity_amt"),
+        money("bill_amount").alias("_bill_amt"))
+    bat, bsh, bucket, ppv, retry = (F.col(c) for c in ["_bat", "_bsh", "_bucket", "_ppv", "_retry"])
+    act, forced_trim = F.col("_act"), F.col("_forced_trim")
     not_wo = bsh.isNull() | (bsh != WRITTEN_OFF_STATUS)
     b2 = bucket == 2
 
     def by_status(plain, bucket2, other):
         return ifelse(not_wo, plain, ifelse(b2, bucket2, other))
 
-    libh = text_timestamp("libh_created_dt")
-    overpaid = F.col("cb_created_dt").isNotNull() & (libh > text_timestamp("cb_created_dt"))
-    marker = lambda ch: order.isNotNull() & (index_of(ctl_trim(order), ch) == ORDER_MARKER_OFFSET)
+    libh = F.col("_libh")
+    overpaid = F.col("cb_created_dt").isNotNull() & (libh > F.col("_cb"))
+
+    def marker(ch):
+        return F.col("_marker_j") if ch == "J" else F.col("_marker_s")
+
     if ANNUAL_REFUND_REASONS:
         annual = F.col("reason_code").isin(ANNUAL_REFUND_REASONS)
     else:
@@ -390,7 +410,9 @@ def classify_transactions(activity: DataFrame) -> Classified:
         marker("J"), "J",
         ifelse(marker("S") | ((act == "D") & (forced_trim == "0")), by_status("S", "S2", "S1"),
                ifelse(act.isin("B", "D", "H"), by_status(act, "S2", "S1"), F.lit(None))))
-    chargeback = lambda cond: (bat == PP_CHARGEBACK) & cond
+    def chargeback(cond):
+        return (bat == PP_CHARGEBACK) & cond
+
     other_type = ifelse(
         chargeback(((act == "D") & (F.col("forced_trans_flag") == "1")) | (act == "H")), "X",
         ifelse(chargeback(act.isin("R", "N")), "U",
@@ -419,8 +441,8 @@ def classify_transactions(activity: DataFrame) -> Classified:
     approve, forced = F.col("approve"), F.col("forced_trans_flag")
     result = ifelse(approve == "1", ifelse(forced.isNull() | (forced != "1"), "A", "F"),
                     ifelse(bat == MANUAL_CHARGEBACK, "H", ctl_trim("ar_result")))
-    processed, activity_amt, bill_amt = (money(c) for c in
-                                         ["processed_amount", "activity_amount", "bill_amount"])
+    processed, activity_amt, bill_amt = (F.col(c) for c in
+                                         ["_processed", "_activity_amt", "_bill_amt"])
     trans_amount = ifelse(
         (activity_amt == 0) & (retry != 0), processed,
         ifelse(bat.isin(0, ASSUMED_PAYMENT), F.abs(bill_amt),
@@ -452,14 +474,15 @@ def classify_transactions(activity: DataFrame) -> Classified:
         master_acct_num="acct_id", bill_applied_amount=applied, charge_amount=charge,
         bill_amount=F.abs(bill_amt), resub_flg=ifelse(first_bill, "0", "1"), brandi="brandi",
         payment_method_id="payment_method_id", pm_acct_num="pm_acct_num")
-    diverted = activity.where(bat == DIVERTED_ACTIVITY)
-    dropped = activity.where(bat.isNull())
+    source_cols = [c for c in activity.columns if not c.startswith("_")]
+    diverted = activity.where(bat == DIVERTED_ACTIVITY).select(*source_cols)
+    dropped = activity.where(bat.isNull()).select(*source_cols)
     return Classified(transactions, diverted, dropped)
 
 
 # ---------------------------------------------------------------- stage 06
 
-def allocate_amounts(txns: DataFrame, day) -> DataFrame:
+def allocate_amounts(txns: DataFrame, day, materialize: bool = True) -> DataFrame:
     """Drop future bills, dedup, merge overpayments, count declines once.
 
     1. Keep bills dated on or before ``day``.
@@ -477,6 +500,10 @@ def allocate_amounts(txns: DataFrame, day) -> DataFrame:
     current = txns.where(F.to_date("bill_date") <= F.lit(as_date(day)))
     one = top_per_group(current, ["line_item_balance_id", "payment_processor_activity"],
                         [("trans_date", ASC), ("bill_date", DESC)])
+    if materialize:
+        # Three branches (overpayments, payments, declines) read these rows.
+        checkpoint_dir(one.sparkSession)
+        one = one.checkpoint(eager=True)
     is_ao = F.col("trans_type") == "AO"
     carry = [c for c in names(AR_TXN) if c != "bill_id"]
     ao = rollup_with_representative(
@@ -508,34 +535,46 @@ def allocate_amounts(txns: DataFrame, day) -> DataFrame:
 
 # ---------------------------------------------------------------- stage 07
 
+CONSOLIDATION_KEYS = ["line_item_balance_id", "payment_processor_activity", "trans_type",
+                      "retry_count"]
+
+
 @dataclass
 class Consolidated:
     transactions: DataFrame   # one row per (balance, activity, type, retry)
     null_amount: DataFrame    # groups with neither transaction nor charge amount
-    first_rows: DataFrame     # audit: the first row of each group
-    repeats: DataFrame        # audit: the other rows of each group
+    rows: DataFrame           # the input rows, retry defaulted, for the audit
+
+    def audit(self) -> tuple[DataFrame, DataFrame]:
+        """First rows and repeats of each group, numbered on demand."""
+        keys = CONSOLIDATION_KEYS
+        numbered = number_rows(self.rows, keys, [c for c in names(AR_TXN) if c not in keys],
+                               rn="_rn")
+        return (numbered.where(F.col("_rn") == 1).drop("_rn"),
+                numbered.where(F.col("_rn") > 1).drop("_rn"))
 
 
-def consolidate_transactions(txns: DataFrame) -> Consolidated:
+def consolidate_transactions(txns: DataFrame, materialize: bool = True) -> Consolidated:
     """Per (balance, activity, type, retry defaulted to 0), sum applied and
     charge amounts onto one representative row; divert groups whose
     representative transaction amount and summed charge are both null;
     audit repeated rows."""
     rows = txns.withColumn("retry_count", F.coalesce("retry_count", F.lit("0")))
-    keys = ["line_item_balance_id", "payment_processor_activity", "trans_type", "retry_count"]
+    keys = CONSOLIDATION_KEYS
     carry = [c for c in names(AR_TXN) if c not in keys]
     rolled = rollup_with_representative(
         rows, keys, {"_applied": F.col("bill_applied_amount"), "_charge": F.col("charge_amount")},
         order=[], carry=carry)
     rolled = (rolled.withColumn("bill_applied_amount", F.col("_applied"))
               .withColumn("charge_amount", F.col("_charge")))
+    if materialize:
+        # Both outputs read the rolled-up groups; compute them once.
+        checkpoint_dir(rolled.sparkSession)
+        rolled = rolled.checkpoint(eager=True)
     amountless = F.col("trans_amount").isNull() & F.col("charge_amount").isNull()
-    audit = number_rows(rows, keys, [c for c in names(AR_TXN) if c not in keys], rn="_rn")
     return Consolidated(
         transactions=conform(rolled.where(~amountless), AR_TXN),
-        null_amount=conform(rolled.where(amountless), AR_TXN),
-        first_rows=audit.where(F.col("_rn") == 1).drop("_rn"),
-        repeats=audit.where(F.col("_rn") > 1).drop("_rn"))
+        null_amount=conform(rolled.where(amountless), AR_TXN), rows=rows)
 
 
 # ---------------------------------------------------------------- stage 08
