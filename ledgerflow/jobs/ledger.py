@@ -225,3 +225,15 @@ def run_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = daily.LandingTables(spark, data_dir)
     return daily.daily_backfill(tables, daily.run_days(tables),
                                 os.path.join(output_root(spark), "backfill"))
+
+
+def run_ledger_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posted totals per ledger id and segment for the newest day."""
+    built, _ = _ledger_day(spark, data_dir)
+    return ledger.ledger_account_totals(built.feeds)
+
+
+def run_reject_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows and amounts per failed check and age for the newest day."""
+    built, _ = _ledger_day(spark, data_dir)
+    return ledger.reject_aging(built.resolved)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,8 +114,10 @@ def run_dimension_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-feed line counts; each typed dimension table is written too."""
     lines = read_table(spark, data_dir, "dim_feed_lines")
     load_day = _dt.datetime.now(_dt.timezone.utc).date()
-    for feed in dimensions.FEEDS:
-        publish(dimensions.parse_feed(lines, feed), f"dimensions/{feed}", load_day)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        # One small write job per feed, submitted side by side.
+        list(pool.map(lambda feed: publish(dimensions.parse_feed(lines, feed),
+                                           f"dimensions/{feed}", load_day), dimensions.FEEDS))
     names = spark.createDataFrame([(f,) for f in dimensions.FEEDS], "feed string")
     counts = dimensions.feed_line_counts(lines)
     return (names.join(counts, "feed", "left")

@@ -418,7 +418,7 @@ REJECT_LAYOUT = (names(RECYCLE)[:names(RECYCLE).index("currency_id") + 1]
                  + names(RECYCLE)[names(RECYCLE).index("currency_id") + 1:])
 
 
-def diagnose_rejects(resolved: DataFrame) -> DataFrame:
+def diagnose_rejects(resolved: DataFrame, sort: bool = True) -> DataFrame:
     """One row per failed check of each rejected row, sorted for review.
 
     Code 99 (no line-item map entry) suppresses every other code.  The
@@ -434,7 +434,8 @@ def diagnose_rejects(resolved: DataFrame) -> DataFrame:
     exploded = rows.withColumn("error_code", F.explode(codes)) \
         .withColumn("error_desc", desc[F.col("error_code")]) \
         .withColumn("payment_ref_id", render_id_list("payment_ref_id"))
-    return exploded.select(*REJECT_LAYOUT).orderBy("segment_dt", "bid", "sid", "global_acct_id")
+    out = exploded.select(*REJECT_LAYOUT)
+    return out.orderBy("segment_dt", "bid", "sid", "global_acct_id") if sort else out
 
 
 def lookup_error_summary(staged: DataFrame, dims: Dimensions) -> DataFrame:
@@ -507,3 +508,32 @@ def ledger_grain_rollup(extract: DataFrame) -> DataFrame:
     return out.select(*EXTRACT_GRAIN,
                       *[F.bround(a, 2).cast("decimal(18,2)").alias(a) for a in EXTRACT_AMOUNTS],
                       "_rep.billed_dt", "_rep.trans_apply_dt", "_rep.paid_dt", "record_count")
+
+
+# ---------------------------------------------------------------- reports
+
+def ledger_account_totals(feeds: LedgerFeeds) -> DataFrame:
+    """What posts to each ledger account on the day, per feed.
+
+    Per (segment date, ledger id, ledger segment, feed): fact rows and the
+    seven posted amounts summed.  One aggregate over both feeds.
+    """
+    both = (feeds.insert.withColumn("feed", F.lit("insert"))
+            .unionByName(feeds.merge.withColumn("feed", F.lit("merge"))))
+    return (both.groupBy("segment_dt", "glid", "gl_segment", "feed")
+            .agg(F.count(F.lit(1)).alias("fact_rows"),
+                 *[F.sum(a).cast("decimal(20,2)").alias(a) for a in FACT_AMOUNTS]))
+
+
+def reject_aging(resolved: DataFrame) -> DataFrame:
+    """Rejected rows per failed check and age in days since their segment.
+
+    Rows are counted once per failed code (code 99 alone when it fails),
+    with the transaction amount in currency units, so a team can see which
+    dimension gaps hold how much money back and for how long.
+    """
+    diagnosed = diagnose_rejects(resolved, sort=False)
+    return (diagnosed.groupBy("error_code", "error_desc", "recycle_count")
+            .agg(F.count(F.lit(1)).alias("reject_rows"),
+                 (F.sum(money("trans_amount")) * _cent()).cast("decimal(20,2)")
+                 .alias("trans_amount")))

@@ -91,3 +91,21 @@ def test_bill_key_example(spark):
     keys = [r[0] for r in df.select(ledger.bill_key(F.to_date("billed"), F.col("cycle"),
                                                     F.col("sub"))).collect()]
     assert keys == [20161231, 20170101]
+
+
+def test_account_totals_add_up(spark, data_dir):
+    built, _ = jobs._ledger_day(spark, data_dir)
+    totals = ledger.ledger_account_totals(built.feeds)
+    facts = built.feeds.insert.count() + built.feeds.merge.count()
+    counted = totals.agg(F.sum("fact_rows")).first()[0]
+    assert (counted or 0) == facts
+    posted = built.feeds.insert.unionByName(built.feeds.merge).agg(F.sum("trans_amount")).first()[0]
+    summed = totals.agg(F.sum("trans_amount")).first()[0]
+    assert (posted is None and summed is None) or float(posted) == float(summed)
+
+
+def test_reject_aging_counts_every_diagnosis(spark, data_dir):
+    built, _ = jobs._ledger_day(spark, data_dir)
+    aging = ledger.reject_aging(built.resolved)
+    assert aging.agg(F.sum("reject_rows")).first()[0] == built.rejects.count()
+    assert aging.where(F.col("recycle_count") < 0).count() == 0
