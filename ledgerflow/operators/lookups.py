@@ -150,3 +150,42 @@ def ordered_fallback_lookup(facts: DataFrame, dim: DataFrame, key_cols: Sequence
     """
     attached = attach_matches(facts, dim, key_cols, levels, values, "_fb", row_filter, broadcast)
     return explode_matches(attached, "_fb", list(values), level_col, keep_unmatched)
+
+
+def explode_product(df: DataFrame, matches: dict[str, Sequence[str]],
+                    level_cols: dict[str, str] | None = None,
+                    keep_unmatched: bool = False) -> DataFrame:
+    """Fan a row out over every combination of several attached match arrays.
+
+    Equivalent to exploding each ``matches`` array in turn (the product of
+    all their matches), but done with a single generator: the row is
+    repeated ``n1 * n2 * ...`` times and each copy picks its element of
+    every array by mixed-radix index.  One projection instead of one per
+    array keeps wide lookup plans cheap to build.  ``matches`` maps each
+    array column to the value fields taken from its elements;
+    ``level_cols`` names an output column for an array's level.  Rows
+    with an empty array are dropped unless ``keep_unmatched`` (then that
+    array's values are null).
+    """
+    level_cols = level_cols or {}
+    sizes = {}
+    for m in matches:
+        n = F.coalesce(F.size(m), F.lit(0)).cast("bigint")
+        sizes[m] = F.greatest(n, F.lit(1).cast("bigint")) if keep_unmatched else n
+    total = None
+    for n in sizes.values():
+        total = n if total is None else total * n
+    combos = F.when(total > 0, F.sequence(F.lit(0).cast("bigint"), total - 1)) \
+        .otherwise(F.array().cast("array<bigint>"))
+    base = [c for c in df.columns if c not in matches]
+    exploded = df.select(*base, *matches, F.explode(combos).alias("_combo"))
+    cols = [F.col(c) for c in base]
+    stride = F.lit(1).cast("bigint")
+    for m, fields in matches.items():
+        idx = F.floor(F.col("_combo") / stride).cast("bigint") % sizes[m]
+        element = F.try_element_at(F.col(m), (idx + 1).cast("int"))
+        cols += [element["r"][f].alias(f) for f in fields]
+        if m in level_cols:
+            cols.append(element["lvl"].alias(level_cols[m]))
+        stride = stride * sizes[m]
+    return exploded.select(*cols)

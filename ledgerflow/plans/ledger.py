@@ -29,7 +29,9 @@ from ledgerflow.functions.text import (
     ctl_trim, render_id_list, strip_dot_zero, strip_leading_zeros, whole_number,
 )
 from ledgerflow.operators.grouping import rollup_with_representative
-from ledgerflow.operators.lookups import attach_matches, explode_matches, join_levels
+from ledgerflow.operators.lookups import (
+    attach_matches, explode_matches, explode_product, join_levels,
+)
 from ledgerflow.operators.windows import DESC
 from ledgerflow.schemas import RECYCLE, conform, names
 from ledgerflow.session import checkpoint_dir
@@ -230,16 +232,13 @@ def dated_dimension_resolve(staged: DataFrame, dims: Dimensions) -> DataFrame:
     leaves its keys null with the flag false.
     """
     resolved = resolve_dimensions(staged, dims)
-    out = resolved
-    for check in CHECKS:
-        names_ = list(check.values)
-        if names_:
-            out = explode_matches(out, _matches(check.code), names_, keep_unmatched=True)
-        else:
-            out = out.drop(_matches(check.code))
-    out = explode_matches(out, _matches(LEDGER_ID_CODE), ["glid", "gl_seg_desc"],
-                          level_col="glid_tier", keep_unmatched=True)
-    return out.drop("_applied")
+    matches = {_matches(c.code): list(c.values) for c in CHECKS if c.values}
+    matches[_matches(LEDGER_ID_CODE)] = ["glid", "gl_seg_desc"]
+    unused = [_matches(c.code) for c in CHECKS if not c.values]
+    out = explode_product(resolved.drop(*unused, "_applied"), matches,
+                          level_cols={_matches(LEDGER_ID_CODE): "glid_tier"},
+                          keep_unmatched=True)
+    return out
 
 
 # ---------------------------------------------------------------- measures
@@ -287,13 +286,9 @@ def ledger_measures(accepted: DataFrame) -> DataFrame:
     factors (paid is the paid factor times the transaction amount) and
     the paid date defaulted to the applied date.
     """
-    rows = accepted
-    for check in CHECKS:
-        if check.values:
-            rows = explode_matches(rows, _matches(check.code), list(check.values))
-        else:
-            rows = rows.drop(_matches(check.code))
-    rows = explode_matches(rows, _matches(LEDGER_ID_CODE), ["glid", "gl_seg_desc"])
+    matches = {_matches(c.code): list(c.values) for c in CHECKS if c.values}
+    matches[_matches(LEDGER_ID_CODE)] = ["glid", "gl_seg_desc"]
+    rows = explode_product(accepted, matches)
     return rows.select(
         "segment_dt", "global_acct_id", "payment_acct", "ar_payment_method_id",
         F.col("payment_method_key").alias("payment_method_id"),

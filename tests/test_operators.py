@@ -117,3 +117,22 @@ def test_export_feed_single_file(spark, tmp_path):
     assert len(parts) == 1
     lines = sorted(r.value for r in spark.read.text(path).collect())
     assert lines == ["1{^}a|b{^}1234.0{^}", "2{^}{^}-5.5{^}"]
+
+
+def test_explode_product_equals_chained_explodes(spark):
+    from ledgerflow.operators.lookups import explode_matches, explode_product
+    elem = "array<struct<r:struct<v:string>,lvl:int>>"
+    df = spark.createDataFrame(
+        [(1, [{"r": {"v": "a"}, "lvl": 1}, {"r": {"v": "b"}, "lvl": 1}],
+          [{"r": {"v": "x"}, "lvl": 2}, {"r": {"v": "y"}, "lvl": 2}, {"r": {"v": "z"}, "lvl": 2}]),
+         (2, [{"r": {"v": "c"}, "lvl": 1}], None), (3, [], [{"r": {"v": "q"}, "lvl": 1}])],
+        f"id int, m1 {elem}, m2 {elem}")
+    df = df.select("id", "m1", F.col("m2").alias("m2"))
+    for keep in (False, True):
+        chained = explode_matches(df.withColumnRenamed("m1", "m1"), "m1", ["v"],
+                                  keep_unmatched=keep).withColumnRenamed("v", "v1")
+        chained = explode_matches(chained, "m2", ["v"], level_col="l2", keep_unmatched=keep)
+        once = explode_product(df, {"m1": ["v"], "m2": ["v"]}, {"m2": "l2"}, keep_unmatched=keep)
+        once = once.toDF("id", "v1", "v", "l2")
+        assert sorted(map(repr, once.collect())) == sorted(map(repr, chained.select(
+            "id", "v1", "v", "l2").collect()))
