@@ -75,7 +75,8 @@ def _tag_level(n: int):
 
 def join_levels(facts: DataFrame, dim: DataFrame, key_cols: Sequence[str],
                 levels: Sequence[Sequence], values: dict[str, str], name: str,
-                row_filter=None, broadcast: bool = True) -> tuple[DataFrame, Column]:
+                row_filter=None, broadcast: bool = True,
+                grouped: DataFrame | None = None) -> tuple[DataFrame, Column]:
     """Join the grouped dimension once per level; return the frame and the
     expression of the winning level's matches (see ``attach_matches``).
 
@@ -84,15 +85,16 @@ def join_levels(facts: DataFrame, dim: DataFrame, key_cols: Sequence[str],
     projection, which keeps plans with many lookups cheap to analyse.
     """
     prefix = f"_{name}_"
-    grouped = grouped_dimension(dim, key_cols, values, prefix)
+    if grouped is None:
+        grouped = grouped_dimension(dim, key_cols, values, "_g_")
     if broadcast:
         grouped = F.broadcast(grouped)
     out = facts
     level_arrays = []
     for n, level in enumerate(levels, start=1):
         rows_col = f"{prefix}{n}_rows"
-        side = grouped.select(*[F.col(prefix + k).alias(f"{prefix}{n}_{k}") for k in key_cols],
-                              F.col(prefix + "rows").alias(rows_col))
+        side = grouped.select(*[F.col("_g_" + k).alias(f"{prefix}{n}_{k}") for k in key_cols],
+                              F.col("_g_rows").alias(rows_col))
         cond = _and(_col(expr) == F.col(f"{prefix}{n}_{k}") for k, expr in zip(key_cols, level))
         out = out.join(side, cond, "left")
         rows = F.col(rows_col)

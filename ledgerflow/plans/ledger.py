@@ -30,7 +30,7 @@ from ledgerflow.functions.text import (
 )
 from ledgerflow.operators.grouping import rollup_with_representative
 from ledgerflow.operators.lookups import (
-    attach_matches, explode_matches, explode_product, join_levels,
+    attach_matches, explode_matches, explode_product, grouped_dimension, join_levels,
 )
 from ledgerflow.operators.windows import DESC
 from ledgerflow.schemas import RECYCLE, conform, names
@@ -191,11 +191,14 @@ def resolve_dimensions(staged: DataFrame, dims: Dimensions) -> DataFrame:
     matches, hits = {}, {}
     for check in CHECKS:
         dim, values = _dimension_values(check, dims.table(check.feed))
+        dim_keys = [d for _, d in check.keys]
+        grouped = dims.prepared(("ledger", check.code), lambda: grouped_dimension(
+            dim, dim_keys, values, "_g_"))
         fact_keys = [F.col(f) for f, _ in check.keys]
         rows, matches[check.code] = join_levels(
-            rows, dim, [d for _, d in check.keys], [fact_keys], values, f"c{check.code}",
+            rows, dim, dim_keys, [fact_keys], values, f"c{check.code}",
             row_filter=_valid_on(applied) if check.dated else None,
-            broadcast=dims.is_small(check.feed))
+            broadcast=dims.is_small(check.feed), grouped=grouped)
         hit = matches[check.code].isNotNull()
         if check.code == "20":
             reason = F.col("write_off_reason_code")
@@ -208,11 +211,14 @@ def resolve_dimensions(staged: DataFrame, dims: Dimensions) -> DataFrame:
          _staged_division_for_ledger_map(), F.col("bid"), F.col("sid"), F.lit("1")],
         [F.lit("0")] * 7,
     ]
+    glid_values = {"glid": "glid", "gl_seg_desc": "gl_seg_desc", "_eff": "effective_date",
+                   "_exp": "expiration_date"}
+    glid_grouped = dims.prepared(("ledger", LEDGER_ID_CODE), lambda: grouped_dimension(
+        dims.table("line_item_glid_map"), LEDGER_ID_KEYS, glid_values, "_g_"))
     rows, matches[LEDGER_ID_CODE] = join_levels(
-        rows, dims.table("line_item_glid_map"), LEDGER_ID_KEYS, tiers,
-        {"glid": "glid", "gl_seg_desc": "gl_seg_desc", "_eff": "effective_date",
-         "_exp": "expiration_date"}, f"c{LEDGER_ID_CODE}", row_filter=_valid_on(applied),
-        broadcast=dims.is_small("line_item_glid_map"))
+        rows, dims.table("line_item_glid_map"), LEDGER_ID_KEYS, tiers, glid_values,
+        f"c{LEDGER_ID_CODE}", row_filter=_valid_on(applied),
+        broadcast=dims.is_small("line_item_glid_map"), grouped=glid_grouped)
     hits[LEDGER_ID_CODE] = matches[LEDGER_ID_CODE].isNotNull()
     gates = [c.code for c in CHECKS if c.gates] + [LEDGER_ID_CODE]
     accepted = F.lit(True)

@@ -139,6 +139,8 @@ class Dimensions:
         self.lines = lines
         self._rows: dict[str, int] | None = None
         self._tables: dict[str, DataFrame] = {}
+        self._prepared: dict[tuple, DataFrame] = {}
+        self.materialize = False
 
     def table(self, feed: str) -> DataFrame:
         if feed not in self._tables:
@@ -152,6 +154,22 @@ class Dimensions:
             self._rows = {r["feed"]: r["rows_loaded"] for r in counts}
         return self._rows
 
+    def prepared(self, key: tuple, build) -> DataFrame:
+        """A frame derived from the dimensions, built once per catalog.
+
+        With ``materialize`` set (runs over several days), the frame is
+        checkpointed on first use so later days read it instead of
+        re-aggregating the feed.
+        """
+        if key not in self._prepared:
+            frame = build()
+            if self.materialize:
+                from ledgerflow.session import checkpoint_dir
+                checkpoint_dir(frame.sparkSession)
+                frame = frame.checkpoint(eager=True)
+            self._prepared[key] = frame
+        return self._prepared[key]
+
     def is_small(self, feed: str) -> bool:
         return self.row_counts().get(feed, 0) <= MAX_BROADCAST_ROWS
 
