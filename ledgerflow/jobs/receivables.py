@@ -254,7 +254,9 @@ SELECT *, CASE WHEN rn = 1 THEN 'first' ELSE 'repeat' END AS occurrence FROM n
 
 def _receivable_inputs(spark: SparkSession, data_dir: str):
     history, day = _day_rows(spark, data_dir, "balance_history")
-    day_of = lambda name: for_day(read_table(spark, data_dir, name), day)
+
+    def day_of(name):
+        return for_day(read_table(spark, data_dir, name), day)
     return dict(
         history=history, credit_balances=read_table(spark, data_dir, "credit_balances"),
         statuses=read_table(spark, data_dir, "balance_statuses"),

@@ -4,7 +4,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from ledgerflow.jobs import sinks as jobs

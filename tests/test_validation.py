@@ -6,8 +6,6 @@ from conftest import assert_same_rows, ddl_of, parse_ddl
 from ledgerflow.jobs import validation as jobs
 from ledgerflow.schemas import EXTRACT
 
-EXTRACT_DDL = [(n, t.replace("timestamp_ntz", "timestamp_ntz")) for n, t in EXTRACT]
-
 CASES = {
     "validation_extract": (jobs.run_validation_extract, jobs.VALIDATION_EXTRACT_SQL, None),
     "control_row_count": (jobs.run_control_row_count, jobs.CONTROL_ROW_COUNT_SQL,
@@ -25,7 +23,7 @@ def test_validation_matches_sql(spark, data_dir, name):
     if ddl:
         assert ddl_of(df) == parse_ddl(ddl)
     else:
-        assert [c for c, _ in ddl_of(df)] == [c for c, _ in EXTRACT]
+        assert ddl_of(df) == list(EXTRACT)
     assert assert_same_rows(df, sql, data_dir) > 0
 
 
