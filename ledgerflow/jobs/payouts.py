@@ -97,8 +97,11 @@ def _day_lines(spark, data_dir):
 
 def run_payout_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 02 for the newest landed day: payouts as extract rows."""
-    lines, _ = _day_lines(spark, data_dir)
-    return payouts.payout_extract(lines, _dims(spark, data_dir))
+    lines, day = _day_lines(spark, data_dir)
+    inputs = payouts.payout_inputs(lines)
+    conformed = payouts.conform_payouts_with_drops(inputs, _dims(spark, data_dir))
+    publish(conformed.dropped, "payout_dropped_lines", day)
+    return payouts.payout_rollup(conformed.rows, inputs.payable_address, inputs.offer_currency)
 
 
 def run_payout_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

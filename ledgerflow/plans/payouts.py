@@ -91,31 +91,60 @@ def payout_inputs(lines: DataFrame) -> PayoutInputs:
                         valid(["PAYABLE_ADDR"]), valid(["OFFER_CURRENCY"]))
 
 
-def conform_payouts(inputs: PayoutInputs, dims: Dimensions) -> DataFrame:
-    """SB, SG and partner payouts in one payout layout (inner lookups)."""
+@dataclass
+class ConformedPayouts:
+    rows: DataFrame      # payouts in the payout layout
+    dropped: DataFrame   # (feed, file_name, line_no, reason) of lines lost to a lookup
+
+
+def _hit(df: DataFrame, name: str) -> DataFrame:
+    return df.withColumn(name, F.lit(True))
+
+
+def _first_miss(checks: list[tuple[str, str]]):
+    """The reason of the first lookup a row missed, or null."""
+    reason = F.lit(None).cast("string")
+    for flag, why in reversed(checks):
+        reason = F.when(F.col(flag).isNull(), F.lit(why)).otherwise(reason)
+    return reason
+
+
+def conform_payouts_with_drops(inputs: PayoutInputs, dims: Dimensions) -> ConformedPayouts:
+    """SB, SG and partner payouts in one layout, plus the lines each lookup lost.
+
+    Every lookup is an inner match: a line without a syndication address,
+    method mapping, offer or business-unit line item (or an SB line with a
+    zero or missing bill amount) is not a payout.  Such lines are reported
+    with the first lookup they missed instead of vanishing.
+    """
     methods = payout_method_map(dims)
-    pm = dims.lookup("pm_mapping").select(F.col("billing_pm_id").alias("_pm_key"),
-                                          F.col("portal_pm_id").alias("_pm_portal"))
-    offers = dims.lookup("offer_line_item").select(F.col("offer_id").alias("_offer_key"),
-                                                   F.col("line_item_id").alias("_offer_li"))
-    units = dims.lookup("bu_line_item").select(F.col("business_unit_id").alias("_bu_key"),
-                                               F.col("lineitem").alias("_bu_li"))
+    pm = _hit(dims.lookup("pm_mapping").select(F.col("billing_pm_id").alias("_pm_key"),
+                                               F.col("portal_pm_id").alias("_pm_portal")), "_pm_hit")
+    offers = _hit(dims.lookup("offer_line_item").select(
+        F.col("offer_id").alias("_offer_key"), F.col("line_item_id").alias("_offer_li")), "_of_hit")
+    units = _hit(dims.lookup("bu_line_item").select(
+        F.col("business_unit_id").alias("_bu_key"), F.col("lineitem").alias("_bu_li")), "_bu_hit")
     by_desc = F.broadcast(methods) if dims.is_small("pm_mapping") else methods
-    by_desc = by_desc.select(F.col("description").alias("_md"), F.col("portal_pm_id").alias("_mp"))
+    by_desc = _hit(by_desc.select(F.col("description").alias("_md"),
+                                  F.col("portal_pm_id").alias("_mp")), "_md_hit")
 
-    synd = inputs.synd_address.select(
+    synd = _hit(inputs.synd_address.select(
         F.col("global_acct_id").alias("_sa_acct"), F.col("payment_type").alias("_sa_type"),
         F.col("offer_id").alias("_sa_offer"),
         *[F.col(c).alias(f"_sa_{c}") for c in ["first_name", "last_name", "email_address",
                                                 "phone_number", "street", "city", "state",
-                                                "zipcode", "country_code"]])
-    sb = (inputs.sb.join(synd, F.col("global_acct_id") == F.col("_sa_acct"))
-          .join(pm, F.col("_sa_type") == F.col("_pm_key"))
-          .join(offers, F.col("_sa_offer").cast("string") == F.col("_offer_key"))
-          .where(F.col("bill_amt") != 0))
+                                                "zipcode", "country_code"]]), "_sa_hit")
+    sb = (inputs.sb.join(synd, F.col("global_acct_id") == F.col("_sa_acct"), "left")
+          .join(pm, F.col("_sa_type") == F.col("_pm_key"), "left")
+          .join(offers, F.col("_sa_offer").cast("string") == F.col("_offer_key"), "left")
+          .withColumn("_bill_ok", F.when(F.col("bill_amt") != 0, F.lit(True))))
+    sb = sb.withColumn("_reason", _first_miss([
+        ("_sa_hit", "no_syndication_address"), ("_pm_hit", "no_method_mapping"),
+        ("_of_hit", "no_offer_line_item"), ("_bill_ok", "zero_bill_amount")]))
     vendor_type, vendor_yes, vendor_no = SB_TYPE_VENDOR
     sb_rows = _payout(
-        sb, guid="global_acct_id", offer_id="offer_id", obi_acct="obi_acct",
+        sb.where(F.col("_reason").isNull()), guid="global_acct_id", offer_id="offer_id",
+        obi_acct="obi_acct",
         iso_currency_id=F.coalesce(ctl_trim("iso_currency_id"), F.lit(DEFAULT_CURRENCY)),
         pm_id="_pm_portal", cycle=substr0("billed_dt", 8, 10), billed_dt="billed_dt",
         trans_type="trans_type", lineitem="_offer_li", charge_amt="charge_amt",
@@ -125,28 +154,44 @@ def conform_payouts(inputs: PayoutInputs, dims: Dimensions) -> DataFrame:
         **{c: f"_sa_{c}" for c in ["city", "state", "zipcode", "country_code", "first_name",
                                    "last_name", "email_address", "phone_number", "street"]})
 
-    sg = (inputs.sg.join(units, F.col("business_unit_id") == F.col("_bu_key"))
-          .join(by_desc, F.col("payment_method_id") == F.col("_md")))
+    unit_checks = [("_bu_hit", "no_business_unit_line_item"), ("_md_hit", "no_method_description")]
+    sg = (inputs.sg.join(units, F.col("business_unit_id") == F.col("_bu_key"), "left")
+          .join(by_desc, F.col("payment_method_id") == F.col("_md"), "left")
+          .withColumn("_reason", _first_miss(unit_checks)))
     sg_rows = _payout(
-        sg, guid="guid", offer_id="offer_id", obi_acct="obi_acct", iso_currency_id=F.lit(DEFAULT_CURRENCY),
+        sg.where(F.col("_reason").isNull()), guid="guid", offer_id="offer_id",
+        obi_acct="obi_acct", iso_currency_id=F.lit(DEFAULT_CURRENCY),
         pm_id="_mp", cycle=substr0("billed_dt", 8, 10), billed_dt="billed_dt",
         trans_type="trans_type", lineitem="_bu_li", trans_amt="trans_amt", ppv_id="ppv_id",
         trans_apply_dt="trans_apply_dt", adjust_amt="adjust_amt", bill_id="bill_id",
         paid_dt="paid_dt")
 
-    sp = (inputs.partner.join(units, F.col("business_unit_id") == F.col("_bu_key"))
-          .join(by_desc, F.col("payment_method_id") == F.col("_md")))
+    sp = (inputs.partner.join(units, F.col("business_unit_id") == F.col("_bu_key"), "left")
+          .join(by_desc, F.col("payment_method_id") == F.col("_md"), "left")
+          .withColumn("_reason", _first_miss(unit_checks)))
+
     def tenth(c):
         return F.col(c) / F.lit(PARTNER_AMOUNT_DIVISOR)
     sp_rows = _payout(
-        sp, guid="global_acct_id", offer_id="offer_id", obi_acct="obi_acct",
-        iso_currency_id=F.lit(DEFAULT_CURRENCY), payment_ref_id="payment_reference_id",
+        sp.where(F.col("_reason").isNull()), guid="global_acct_id", offer_id="offer_id",
+        obi_acct="obi_acct", iso_currency_id=F.lit(DEFAULT_CURRENCY),
+        payment_ref_id="payment_reference_id",
         pm_id="_mp", cycle=F.lit("-1"), billed_dt="billed_dt", trans_type="transaction_type",
         lineitem="_bu_li", charge_amt=tenth("charge_amount"), bill_amt=tenth("billed_amount"),
         paid_amt=tenth("paid_amount"), trans_amt=tenth("trans_amount"),
         tax_amt=tenth("tax_amount"), ppv_id="ppv_id", trans_apply_dt="trans_applied_dt",
         bill_id="bill_id", paid_dt="paid_dt")
-    return sb_rows.unionByName(sg_rows).unionByName(sp_rows)
+    dropped = None
+    for part in (sb, sg, sp):
+        lost = part.where(F.col("_reason").isNotNull()).select(
+            "feed", "file_name", "line_no", F.col("_reason").alias("reason")).distinct()
+        dropped = lost if dropped is None else dropped.unionByName(lost)
+    return ConformedPayouts(sb_rows.unionByName(sg_rows).unionByName(sp_rows), dropped)
+
+
+def conform_payouts(inputs: PayoutInputs, dims: Dimensions) -> DataFrame:
+    """SB, SG and partner payouts in one payout layout (inner lookups)."""
+    return conform_payouts_with_drops(inputs, dims).rows
 
 
 ROLLUP_KEYS = ["obi_acct", "trans_type", "pm_id", "billed_dt", "result_code", "reason_code",

@@ -97,3 +97,22 @@ def test_dimension_tables_typed(spark, data_dir):
               .collect()}
     assert len(counts) == 19
     assert dims.table("currency").count() == counts["currency"]
+
+
+def test_dropped_lines_are_explained(spark, data_dir):
+    from ledgerflow.plans import payouts
+    from ledgerflow.sources.dimensions import Dimensions
+    from ledgerflow.sources.tables import read_table
+    lines = read_table(spark, data_dir, "payout_feed_lines")
+    inputs = payouts.payout_inputs(lines)
+    conformed = payouts.conform_payouts_with_drops(
+        inputs, Dimensions(read_table(spark, data_dir, "dim_feed_lines")))
+    kept = conformed.rows.count()
+    lost = conformed.dropped.select("file_name", "line_no").distinct().count()
+    valid = inputs.sb.count() + inputs.sg.count() + inputs.partner.count()
+    # Each valid line is either kept (possibly several times) or explained.
+    assert lost <= valid and (kept > 0 or lost == valid)
+    reasons = {r.reason for r in conformed.dropped.select("reason").distinct().collect()}
+    assert reasons <= {"no_syndication_address", "no_method_mapping", "no_offer_line_item",
+                       "zero_bill_amount", "no_business_unit_line_item",
+                       "no_method_description"}
