@@ -136,3 +136,26 @@ def test_explode_product_equals_chained_explodes(spark):
         once = once.toDF("id", "v1", "v", "l2")
         assert sorted(map(repr, once.collect())) == sorted(map(repr, chained.select(
             "id", "v1", "v", "l2").collect()))
+
+
+def test_row_ids_unique_and_stable(spark, data_dir):
+    from ledgerflow.jobs import ledger as ledger_jobs
+    from ledgerflow.operators.rowid import with_row_id
+    first = ledger_jobs.run_row_id_assign(spark, data_dir)
+    rows = first.collect()
+    ids = [r.unique_id for r in rows]
+    assert all(ids) and len(ids) == len(set(ids))
+    # The same rows, partitioned and ordered differently, get the same pairs.
+    source = first.drop("unique_id")
+    again = with_row_id(source.repartition(7).orderBy(F.rand(5)))
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, rows))
+
+
+def test_row_ids_number_copies(spark):
+    # A block of identical made-up rows gets consecutive copy numbers.
+    from ledgerflow.operators.rowid import with_row_id
+    df = spark.createDataFrame([(1, "a")] * 50 + [(2, None)] * 3, "k int, v string")
+    ids = [r.unique_id for r in with_row_id(df.repartition(4)).collect()]
+    assert len(set(ids)) == 53
+    suffixes = sorted(int(i.rsplit("-", 1)[1]) for i in ids)
+    assert suffixes == sorted(list(range(1, 51)) + [1, 2, 3])
