@@ -18,6 +18,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +31,7 @@ from ledgerflow.functions.text import (
 )
 from ledgerflow.operators.grouping import rollup_with_representative
 from ledgerflow.operators.lookups import (
-    attach_matches, explode_matches, explode_product, grouped_dimension, join_levels,
+    attach_matches, explode_matches, explode_product, grouped_dimension,
 )
 from ledgerflow.operators.windows import DESC
 from ledgerflow.schemas import RECYCLE, conform, names
@@ -183,52 +184,79 @@ def resolve_dimensions(staged: DataFrame, dims: Dimensions) -> DataFrame:
 
     The output has one row per staged row: ``m_<code>`` arrays of matches
     and ``hit_<code>`` flags (``accepted`` when every gating check hit).
-    All dimensions are broadcast after a size check, so this is a single
-    pipelined pass over the staged rows.
+    Each dimension is grouped once to one row per key (its rows as an
+    array) and broadcast after a size check, so this is a single pipelined
+    pass of left joins over the staged rows.  The pass is one SQL
+    statement over temporary views, so Catalyst analyses the whole plan
+    once instead of once per lookup.
     """
-    rows = staged.withColumn("_applied", text_date("transaction_applied_dt"))
-    applied = F.col("_applied")
-    matches, hits = {}, {}
+    spark = staged.sparkSession
+    tag = uuid.uuid4().hex[:12]
+    staged_view = f"_staged_{tag}"
+    staged.withColumn("_applied", text_date("transaction_applied_dt")) \
+        .createOrReplaceTempView(staged_view)
+    views, joins, matches, hints = [staged_view], [], [], []
+
+    def view_of(key, build):
+        name = f"_dim_{key}_{tag}"
+        dims.prepared(("ledger", key), build).createOrReplaceTempView(name)
+        views.append(name)
+        return name
+
+    def valid(rows):
+        return f"filter({rows}, x -> x._eff <= s._applied AND s._applied < x._exp)"
+
+    def tagged(rows, level):
+        return (f"CASE WHEN size({rows}) > 0 "
+                f"THEN transform({rows}, x -> named_struct('r', x, 'lvl', {level})) END")
+
     for check in CHECKS:
         dim, values = _dimension_values(check, dims.table(check.feed))
-        dim_keys = [d for _, d in check.keys]
-        grouped = dims.prepared(("ledger", check.code), lambda: grouped_dimension(
-            dim, dim_keys, values, "_g_"))
-        fact_keys = [F.col(f) for f, _ in check.keys]
-        rows, matches[check.code] = join_levels(
-            rows, dim, dim_keys, [fact_keys], values, f"c{check.code}",
-            row_filter=_valid_on(applied) if check.dated else None,
-            broadcast=dims.is_small(check.feed), grouped=grouped)
-        hit = matches[check.code].isNotNull()
-        if check.code == "20":
-            reason = F.col("write_off_reason_code")
-            hit = hit | reason.isNull() | (reason == "-1")
-        hits[check.code] = hit
-    tiers = [
-        [F.col("payment_method_id"), F.col("lineitem"), F.col("transaction_type"),
-         _staged_division_for_ledger_map(), F.col("bid"), F.col("sid"), F.lit("1")],
-        [F.col("payment_method_id"), F.col("lineitem"), F.lit("-1"),
-         _staged_division_for_ledger_map(), F.col("bid"), F.col("sid"), F.lit("1")],
-        [F.lit("0")] * 7,
-    ]
+        keys = [d for _, d in check.keys]
+        name = view_of(check.code, lambda dim=dim, keys=keys, values=values:
+                       grouped_dimension(dim, keys, values, "_g_"))
+        alias = f"g{check.code}"
+        if dims.is_small(check.feed):
+            hints.append(alias)
+        on = " AND ".join(f"{alias}.`_g_{d}` = s.`{f}`" for f, d in check.keys)
+        joins.append(f"LEFT JOIN {name} {alias} ON {on}")
+        rows = valid(f"{alias}._g_rows") if check.dated else f"{alias}._g_rows"
+        matches.append(f"{tagged(rows, 1)} AS {_matches(check.code)}")
+
     glid_values = {"glid": "glid", "gl_seg_desc": "gl_seg_desc", "_eff": "effective_date",
                    "_exp": "expiration_date"}
-    glid_grouped = dims.prepared(("ledger", LEDGER_ID_CODE), lambda: grouped_dimension(
+    glid = view_of(LEDGER_ID_CODE, lambda: grouped_dimension(
         dims.table("line_item_glid_map"), LEDGER_ID_KEYS, glid_values, "_g_"))
-    rows, matches[LEDGER_ID_CODE] = join_levels(
-        rows, dims.table("line_item_glid_map"), LEDGER_ID_KEYS, tiers, glid_values,
-        f"c{LEDGER_ID_CODE}", row_filter=_valid_on(applied),
-        broadcast=dims.is_small("line_item_glid_map"), grouped=glid_grouped)
-    hits[LEDGER_ID_CODE] = matches[LEDGER_ID_CODE].isNotNull()
-    gates = [c.code for c in CHECKS if c.gates] + [LEDGER_ID_CODE]
-    accepted = F.lit(True)
-    for code in gates:
-        accepted = accepted & hits[code]
-    resolved = rows.select(
-        *[F.col(c) for c in staged.columns], "_applied",
-        *[m.alias(_matches(code)) for code, m in matches.items()],
-        *[h.alias(_hit(code)) for code, h in hits.items()])
-    return resolved.withColumn("accepted", F.expr(" AND ".join(_hit(c) for c in gates)))
+    division = "CASE WHEN s.processing_division = '' THEN '0' ELSE s.processing_division END"
+    tiers = [["s.payment_method_id", "s.lineitem", "s.transaction_type", division, "s.bid",
+              "s.sid", "'1'"],
+             ["s.payment_method_id", "s.lineitem", "'-1'", division, "s.bid", "s.sid", "'1'"],
+             ["'0'"] * 7]
+    arms = []
+    for n, tier in enumerate(tiers, start=1):
+        alias = f"g{LEDGER_ID_CODE}t{n}"
+        if dims.is_small("line_item_glid_map"):
+            hints.append(alias)
+        on = " AND ".join(f"{alias}.`_g_{k}` = {e}" for k, e in zip(LEDGER_ID_KEYS, tier))
+        joins.append(f"LEFT JOIN {glid} {alias} ON {on}")
+        arms.append(tagged(valid(f"{alias}._g_rows"), n))
+    matches.append(f"coalesce({', '.join(arms)}) AS {_matches(LEDGER_ID_CODE)}")
+
+    hits = []
+    for check in CHECKS:
+        hit = f"{_matches(check.code)} IS NOT NULL"
+        if check.code == "20":
+            hit = f"({hit} OR write_off_reason_code IS NULL OR write_off_reason_code = '-1')"
+        hits.append(f"{hit} AS {_hit(check.code)}")
+    hits.append(f"{_matches(LEDGER_ID_CODE)} IS NOT NULL AS {_hit(LEDGER_ID_CODE)}")
+    gates = " AND ".join(_hit(c.code) for c in CHECKS if c.gates) + f" AND {_hit(LEDGER_ID_CODE)}"
+    hint = f"/*+ BROADCAST({', '.join(hints)}) */ " if hints else ""
+    lookups = f"SELECT {hint}s.*, {', '.join(matches)} FROM {staged_view} s {' '.join(joins)}"
+    flagged = f"SELECT *, {', '.join(hits)} FROM ({lookups})"
+    resolved = spark.sql(f"SELECT *, {gates} AS accepted FROM ({flagged})")
+    for name in views:
+        spark.catalog.dropTempView(name)
+    return resolved
 
 
 def dated_dimension_resolve(staged: DataFrame, dims: Dimensions) -> DataFrame:
