@@ -109,7 +109,7 @@ j AS (
   FROM f JOIN line_item_map m ON m.result_code = f.result_code AND m.trans_type = f.tt
   JOIN obi_billing_config c ON c.lineitem = f.lineitem AND c.bid = f.bid AND c.sid = f.sid
    AND c.effective_date <= f.applied AND f.applied < c.expiration_date)
-SELECT line_item_balance_id, line_item_bill_id, result_code, tt AS trans_type, lineitem, bid, sid,
+SELECT line_item_balance_id, line_item_bill_id, result_code, trans_type, lineitem, bid, sid,
   CASE WHEN {trim('subscription_ind')} = '1'
        THEN CAST(strftime(CAST(billed_dt AS DATE) - INTERVAL 1 DAY, '%Y%m') AS BIGINT) * 100
             + {_WHOLE.format(c='cycle')}

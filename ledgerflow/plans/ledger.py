@@ -354,7 +354,8 @@ def ledger_measures(accepted: DataFrame) -> DataFrame:
 def extract_ledger_measures(extract: DataFrame, dims: Dimensions) -> DataFrame:
     """Bill key, ledger segment and signed amounts of extract rows.
 
-    Rows join the line-item map on (result, trimmed type) and the billing
+    Key columns are returned as landed.  Rows join the line-item map on
+    (result, trimmed type) and the billing
     configuration valid on the applied date; every match fans out and
     rows without both are absent.
     """
@@ -375,7 +376,7 @@ def extract_ledger_measures(extract: DataFrame, dims: Dimensions) -> DataFrame:
     rows = explode_matches(rows, "_cfg", ["subscription_ind"])
     return rows.select(
         "line_item_balance_id", "line_item_bill_id", "result_code",
-        F.col("_type").alias("trans_type"), "lineitem", "bid", "sid",
+        "trans_type", "lineitem", "bid", "sid",
         bill_key(F.to_date("billed_dt"), F.col("cycle"), F.col("subscription_ind")).alias("billkey"),
         ledger_segment(F.col("lineitem"), F.col("bid"), F.col("sid")).alias("gl_segment"),
         signed_units(F.col("charge_amount"), F.col("charge_factor")).alias("charge_amount"),
