@@ -9,12 +9,21 @@ yields its own output row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class Const:
+    """A literal key value in a lookup level (for example a wildcard)."""
+    value: object
+
+
 def _col(c) -> Column:
+    if isinstance(c, Const):
+        return F.lit(c.value)
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -93,10 +102,18 @@ def join_levels(facts: DataFrame, dim: DataFrame, key_cols: Sequence[str],
     level_arrays = []
     for n, level in enumerate(levels, start=1):
         rows_col = f"{prefix}{n}_rows"
-        side = grouped.select(*[F.col("_g_" + k).alias(f"{prefix}{n}_{k}") for k in key_cols],
-                              F.col("_g_rows").alias(rows_col))
-        cond = _and(_col(expr) == F.col(f"{prefix}{n}_{k}") for k, expr in zip(key_cols, level))
-        out = out.join(side, cond, "left")
+        if all(isinstance(expr, Const) for expr in level):
+            # A level made only of constants matches the same dimension
+            # group for every fact: read it once as a scalar subquery
+            # (at most one group has these keys) instead of joining.
+            match = _and(F.col("_g_" + k) == F.lit(e.value) for k, e in zip(key_cols, level))
+            out = out.withColumn(rows_col, grouped.where(match).select("_g_rows").scalar())
+        else:
+            side = grouped.select(*[F.col("_g_" + k).alias(f"{prefix}{n}_{k}") for k in key_cols],
+                                  F.col("_g_rows").alias(rows_col))
+            cond = _and(_col(expr) == F.col(f"{prefix}{n}_{k}")
+                        for k, expr in zip(key_cols, level))
+            out = out.join(side, cond, "left")
         rows = F.col(rows_col)
         if row_filter is not None:
             rows = F.filter(rows, row_filter)

@@ -233,13 +233,19 @@ def resolve_dimensions(staged: DataFrame, dims: Dimensions) -> DataFrame:
              ["s.payment_method_id", "s.lineitem", "'-1'", division, "s.bid", "s.sid", "'1'"],
              ["'0'"] * 7]
     arms = []
-    for n, tier in enumerate(tiers, start=1):
+    for n, tier in enumerate(tiers[:2], start=1):
         alias = f"g{LEDGER_ID_CODE}t{n}"
         if dims.is_small("line_item_glid_map"):
             hints.append(alias)
         on = " AND ".join(f"{alias}.`_g_{k}` = {e}" for k, e in zip(LEDGER_ID_KEYS, tier))
         joins.append(f"LEFT JOIN {glid} {alias} ON {on}")
         arms.append(tagged(valid(f"{alias}._g_rows"), n))
+    # The default tier does not depend on the row's keys: its rows (at most
+    # one group, all seven keys 0) are read once as a scalar subquery and
+    # only their validity is tested per row, so no join is needed.
+    default_rows = ("(SELECT _g_rows FROM " + glid + " WHERE "
+                    + " AND ".join(f"`_g_{k}` = '0'" for k in LEDGER_ID_KEYS) + ")")
+    arms.append(tagged(valid("s._default_rows"), len(tiers)))
     matches.append(f"coalesce({', '.join(arms)}) AS {_matches(LEDGER_ID_CODE)}")
 
     hits = []
@@ -251,7 +257,10 @@ def resolve_dimensions(staged: DataFrame, dims: Dimensions) -> DataFrame:
     hits.append(f"{_matches(LEDGER_ID_CODE)} IS NOT NULL AS {_hit(LEDGER_ID_CODE)}")
     gates = " AND ".join(_hit(c.code) for c in CHECKS if c.gates) + f" AND {_hit(LEDGER_ID_CODE)}"
     hint = f"/*+ BROADCAST({', '.join(hints)}) */ " if hints else ""
-    lookups = f"SELECT {hint}s.*, {', '.join(matches)} FROM {staged_view} s {' '.join(joins)}"
+    staged_cols = ", ".join(f"s.`{c}`" for c in staged.columns + ["_applied"])
+    source = f"(SELECT *, {default_rows} AS _default_rows FROM {staged_view})"
+    lookups = (f"SELECT {hint}{staged_cols}, {', '.join(matches)} "
+               f"FROM {source} s {' '.join(joins)}")
     flagged = f"SELECT *, {', '.join(hits)} FROM ({lookups})"
     resolved = spark.sql(f"SELECT *, {gates} AS accepted FROM ({flagged})")
     for name in views:
