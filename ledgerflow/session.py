@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every ledgerflow job relies on.  Adaptive execution re-plans
 # joins and shuffle sizes from runtime statistics and splits skewed join
@@ -35,21 +37,38 @@ def build_session(master: str = "local[*]", app: str = "ledgerflow",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate tables.
 
-    A cluster sets this to storage every executor can reach.  Only when it
-    is unset (local runs and tests) is a private folder created here.
+    A cluster names it in ``spark.checkpoint.dir``; every executor and the
+    driver must reach it.  Only a session that runs in a single process
+    may leave it unset and gets a private folder.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured
-    local = tempfile.mkdtemp(prefix="ledgerflow-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if context.getCheckpointDir():
+        return context.getCheckpointDir()
+    if not re.fullmatch(r"local(\[[^]]*\])?", context.master):
+        raise ValueError("spark.checkpoint.dir is not set: name a folder that the driver "
+                         "and all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path under the checkpoint folder for written intermediate tables."""
-    return os.path.join(checkpoint_dir(spark), name)
+    """A new path under the checkpoint folder for a written intermediate table."""
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, written to the shared folder and read back.
+
+    What follows then starts from files that outlive any executor, and
+    Spark knows their size when it plans the joins.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
