@@ -39,14 +39,12 @@ def _letter_codes() -> np.ndarray:
 
 
 _LETTERS = _letter_codes()
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _powers_up_to(n: int) -> list[np.ndarray]:
-    if len(_powers[0]) <= n:
-        for i, base in enumerate((_BASE, _INVERSE)):
-            _powers[i] = np.cumprod(np.concatenate(([np.uint64(1)], np.full(max(n, SLICE_BYTES), base))))
-    return _powers
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash base and of its inverse."""
+    one = np.ones(1, np.uint64)
+    return tuple(np.cumprod(np.concatenate((one, np.full(n, base)))) for base in (_BASE, _INVERSE))
 
 
 @dataclass(frozen=True)
@@ -62,6 +60,12 @@ class Words:
         """Where each row's words begin in ``codes``; one more entry ends the last row."""
         return np.concatenate(([0], np.cumsum(self.counts)))
 
+    def by_row(self) -> Iterator[np.ndarray]:
+        """The codes of each row in turn."""
+        starts = self.starts.tolist()
+        for a, b in zip(starts, starts[1:]):
+            yield self.codes[a:b]
+
 
 def buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Offsets and UTF-8 bytes of a text column; nulls become empty texts."""
@@ -85,7 +89,8 @@ def row_slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def _codes(data: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _codes(data: np.ndarray, bounds: np.ndarray, wanted: np.ndarray,
+           powers: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Word codes of adjacent texts and the number of words in each."""
     inside = wanted[data]
     before, after = np.empty_like(inside), np.empty_like(inside)
@@ -94,13 +99,13 @@ def _codes(data: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> tuple[np
     before[filled] = False
     after[np.append(filled[1:], len(data)) - 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    powers, inverses = _powers_up_to(len(data))
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(_LETTERS[data] * powers[:len(data)])))
-    codes = mix((sums[ends] - sums[starts]) * inverses[starts])
+    ups, downs = powers if len(powers[0]) > len(data) else _powers(len(data))
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(_LETTERS[data] * ups[:len(data)])))
+    codes = mix((sums[ends] - sums[starts]) * downs[starts])
     return codes, np.diff(np.searchsorted(starts, bounds))
 
 
-def _long_text(data: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def _long_text(data: np.ndarray, wanted: np.ndarray, powers: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Word codes of one long text, taken in pieces that end between two words."""
     found, at = [], 0
     while at < len(data):
@@ -108,7 +113,7 @@ def _long_text(data: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         while end < len(data) and wanted[data[end]]:
             gap = np.flatnonzero(~wanted[data[end:end + SLICE_BYTES]])
             end = end + int(gap[0]) if len(gap) else min(end + SLICE_BYTES, len(data))
-        found.append(_codes(data[at:end], np.array([0, end - at]), wanted)[0])
+        found.append(_codes(data[at:end], np.array([0, end - at]), wanted, powers)[0])
         at = end
     return np.concatenate(found)
 
@@ -121,13 +126,14 @@ def word_codes(texts: pa.Array | pa.ChunkedArray, wanted: np.ndarray) -> Iterato
     or empty text has no words.
     """
     offsets, data = buffers(texts)
+    powers = _powers(min(SLICE_BYTES, int(offsets[-1] - offsets[0])))
     for first, last in row_slices(offsets):
         part = data[offsets[first]:offsets[last]]
         if last == first + 1 and len(part) > SLICE_BYTES:
-            codes = _long_text(part, wanted)
+            codes = _long_text(part, wanted, powers)
             yield Words(first, np.array([len(codes)]), codes)
         elif len(part):
-            codes, counts = _codes(part, offsets[first:last + 1] - offsets[first], wanted)
+            codes, counts = _codes(part, offsets[first:last + 1] - offsets[first], wanted, powers)
             yield Words(first, counts, codes)
         else:
             yield Words(first, np.zeros(last - first, np.int64), np.zeros(0, np.uint64))
