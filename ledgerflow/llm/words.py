@@ -33,15 +33,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _letter_codes() -> np.ndarray:
-    lower = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES)
-    return mix(lower.astype(np.uint64) + np.uint64(1))
+#: A code for each byte, and one that is the same for A-Z and a-z.
+LETTERS = mix(_BYTES.astype(np.uint64) + np.uint64(1))
+ANY_CASE = LETTERS[np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES)]
 
 
-_LETTERS = _letter_codes()
-
-
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def hash_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of the hash base and of its inverse."""
     one = np.ones(1, np.uint64)
     return tuple(np.cumprod(np.concatenate((one, np.full(n, base)))) for base in (_BASE, _INVERSE))
@@ -79,16 +76,24 @@ def buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
 
 
-def row_slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``SLICE_BYTES`` bytes; a longer text is a range of its own."""
+def row_slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``size`` bytes; a longer text is a range of its own."""
     first, rows = 0, len(offsets) - 1
     while first < rows:
-        last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
         last = min(max(last, first + 1), rows)
         yield first, last
         first = last
 
 
+def range_codes(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                powers: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Codes of the stretches from ``starts`` to ``ends`` of a text given by its letters' codes."""
+    ups, downs = powers if len(powers[0]) > len(letters) else hash_powers(len(letters))
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(letters * ups[:len(letters)])))
+    return mix((sums[ends] - sums[starts]) * downs[starts])
+
+
 def _codes(data: np.ndarray, bounds: np.ndarray, wanted: np.ndarray,
            powers: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Word codes of adjacent texts and the number of words in each."""
@@ -99,10 +104,7 @@ def _codes(data: np.ndarray, bounds: np.ndarray, wanted: np.ndarray,
     before[filled] = False
     after[np.append(filled[1:], len(data)) - 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    ups, downs = powers if len(powers[0]) > len(data) else _powers(len(data))
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(_LETTERS[data] * ups[:len(data)])))
-    codes = mix((sums[ends] - sums[starts]) * downs[starts])
-    return codes, np.diff(np.searchsorted(starts, bounds))
+    return range_codes(ANY_CASE[data], starts, ends, powers), np.diff(np.searchsorted(starts, bounds))
 
 
 def _long_text(data: np.ndarray, wanted: np.ndarray, powers: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -126,7 +128,7 @@ def word_codes(texts: pa.Array | pa.ChunkedArray, wanted: np.ndarray) -> Iterato
     or empty text has no words.
     """
     offsets, data = buffers(texts)
-    powers = _powers(min(SLICE_BYTES, int(offsets[-1] - offsets[0])))
+    powers = hash_powers(min(SLICE_BYTES, int(offsets[-1] - offsets[0])))
     for first, last in row_slices(offsets):
         part = data[offsets[first]:offsets[last]]
         if last == first + 1 and len(part) > SLICE_BYTES:
