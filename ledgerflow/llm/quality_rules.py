@@ -167,7 +167,11 @@ def keep_good(docs: DataFrame) -> DataFrame:
     that no text is shuffled or stored in between.
     """
     measured = measure(docs)
-    return judge(measured, estimate_reliability(measured)).where("kept").select("row.*")
+    judged = judge(measured, estimate_reliability(measured))
+    # A condition on "kept" itself would be pushed down to the text, with each
+    # count written out wherever it is mentioned.  Behind explode it stays.
+    rows = judged.select(F.explode(F.array(F.when(F.col("kept"), F.col("row")))).alias("row"))
+    return rows.where("row is not null").select("row.*")
 
 
 def rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
