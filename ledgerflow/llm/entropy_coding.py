@@ -50,6 +50,17 @@ def _frequencies(counts: np.ndarray) -> tuple[np.ndarray, int]:
     return scaled.astype(np.uint64), bits
 
 
+def _symbols(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ids in order, the place of each id among them, and how often each occurs."""
+    if ids.max() >= 1 << 20:
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    places = np.zeros(len(counts), np.int32)
+    places[symbols] = np.arange(len(symbols))
+    return symbols.astype(np.uint32), places[ids], counts[symbols]
+
+
 def _checksums(ids: np.ndarray) -> np.ndarray:
     return np.array([zlib.crc32(ids[i:i + BLOCK_IDS].tobytes()) for i in range(0, len(ids), BLOCK_IDS)], np.uint32)
 
@@ -59,11 +70,11 @@ def encode_ids(ids: np.ndarray) -> Segment:
     ids = ids.astype(np.uint32)
     if not len(ids):
         return Segment(0, b"", b"", b"", b"", b"", b"")
-    symbols, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    symbols, places, counts = _symbols(ids)
     frequencies, bits = _frequencies(counts)
     below = np.concatenate(([np.uint64(0)], np.cumsum(frequencies)[:-1]))
     blocks = -(-len(ids) // BLOCK_IDS)
-    padded = np.zeros(blocks * BLOCK_IDS, np.int64)
+    padded = np.zeros(blocks * BLOCK_IDS, np.int32)
     padded[:len(ids)] = places
     padded = padded.reshape(blocks, STEPS, LANES)
     state = np.full((blocks, LANES), _LOW, np.uint64)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerflow.llm.entropy_coding import Segment, decode_ids, encode_ids
-from ledgerflow.llm.tokenizing import TextEncoder
+from ledgerflow.llm.tokenizing import worker_encoder
 from ledgerflow.session import scratch_path
 from ledgerflow.sources.tables import read_table
 
@@ -38,17 +38,19 @@ _DOCUMENTS = "part long, segment long, doc_id long, before long, n_tokens long,
 
 
 def _write_segments(tokenizer: str, end: int):
+    numbers = pa.list_(pa.int64())
+    schema = pa.schema([("part", pa.int64()), ("segment", pa.int64()), ("doc_ids", numbers), ("lengths", numbers),
+                        ("n_ids", pa.int64()), *[(name, pa.binary()) for name in _CODED]])
+
     def segment_row(number: int, doc_ids: list, lengths: list, tokens: list) -> pa.RecordBatch:
         coded = encode_ids(np.concatenate(tokens))
-        values = [TaskContext.get().partitionId(), number, np.concatenate(lengths), coded.n_ids]
-        arrays = [pa.array([values[0]], pa.int64()), pa.array([number], pa.int64()),
-                  pa.array([pa.concat_arrays(doc_ids).to_pylist()], pa.list_(pa.int64())),
-                  pa.array([values[2]], pa.list_(pa.int64())), pa.array([values[3]], pa.int64()),
-                  *[pa.array([getattr(coded, name)], pa.binary()) for name in _CODED]]
-        return pa.RecordBatch.from_arrays(arrays, ["part", "segment", "doc_ids", "lengths", "n_ids", *_CODED])
+        return pa.RecordBatch.from_pylist([{
+            "part": TaskContext.get().partitionId(), "segment": number, "doc_ids": pa.concat_arrays(doc_ids).to_pylist(),
+            "lengths": np.concatenate(lengths), "n_ids": coded.n_ids, **{name: getattr(coded, name) for name in _CODED},
+        }], schema)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number, waiting = TextEncoder(tokenizer), 0, 0
+        encoder, number, waiting = worker_encoder(tokenizer), 0, 0
         doc_ids, lengths, tokens = [], [], []
         for batch in batches:
             row = 0
@@ -116,9 +118,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return found.select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
 
 
+def default_tokenizer() -> str:
+    """A byte-level BPE tokenizer for English and code, from the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token files in order of their ids, read back document by document."""
     path = scratch_path(spark, "token-files")
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer)
+    write_token_files(read_table(spark, data_dir, "documents"), path, default_tokenizer())
     return read_token_files(spark, path)

@@ -3,12 +3,14 @@
 A byte-level BPE tokenizer first cuts a text into words and then encodes each
 word by itself.  So a text may be cut before any space that a word follows,
 and equal pieces have equal ids wherever they stand.  Each new piece goes
-through the tokenizers library once per task; the rest is looked up.
+through the tokenizers library once; the rest is looked up.
 """
 
 from __future__ import annotations
 
 import json
+import sys
+import types
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,9 +21,9 @@ from tokenizers import Tokenizer
 from ledgerflow.llm.words import LETTERS, buffers, hash_powers, range_codes, row_slices
 
 #: Texts are encoded in slices of about this many bytes.
-SLICE_BYTES = 4 << 20
-#: After this many different pieces a task starts its collection anew.
-MAX_PIECES = 2_000_000
+SLICE_BYTES = 1 << 20
+#: After this many different pieces an encoder starts its collection anew.
+MAX_PIECES = 1_000_000
 #: Pieces are joined to strings of about this many bytes for the library.
 STRING_BYTES = 100_000
 
@@ -33,7 +35,9 @@ _WORD_STARTS = ((_BYTES > 0x20) & (_BYTES < 0x7F)) | ((_BYTES >= 0xC3) & (_BYTES
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The places of all elements of many stretches, one stretch after the other."""
     before = np.concatenate(([0], np.cumsum(lengths)))
-    return np.repeat(starts - before[:-1], lengths) + np.arange(before[-1])
+    places = np.repeat(starts - before[:-1], lengths)
+    places += np.arange(before[-1])
+    return places
 
 
 class TextEncoder:
@@ -53,7 +57,7 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self.known: dict[int, int] = {}
-        self.ids, self.starts, self.lengths = (np.zeros(0, np.int64) for _ in range(3))
+        self.ids, self.starts, self.lengths = (np.zeros(0, np.int32) for _ in range(3))
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For slices of rows, the number of ids of each text and all ids; null is an empty text."""
@@ -103,11 +107,23 @@ class TextEncoder:
         cuts = np.unique(np.concatenate((edges[steps], edges[joined:])))
         strings = [text[a:b].decode() for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
         found = self.library.encode_batch_fast(strings, add_special_tokens=False)
-        ids = np.concatenate([np.array(string.ids, np.int64) for string in found])
+        ids = np.concatenate([np.array(string.ids, np.int32) for string in found])
         token_ends = np.cumsum(self.token_bytes[ids])
         firsts = np.concatenate(([0], np.searchsorted(token_ends, edges[1:]) + 1))
-        places, lengths = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+        places, lengths = np.empty(len(order), np.int32), np.empty(len(order), np.int32)
         places[order], lengths[order] = firsts[:-1] + len(self.ids), np.diff(firsts)
         self.ids = np.concatenate((self.ids, ids))
         self.starts = np.concatenate((self.starts, places))
         self.lengths = np.concatenate((self.lengths, lengths))
+
+
+def worker_encoder(tokenizer: str) -> TextEncoder:
+    """The encoder of this Python process, with all pieces it has met so far.
+
+    A Python worker serves many tasks, but gets this module's code anew with
+    each, so the encoder is kept among the process's modules.
+    """
+    kept = sys.modules.setdefault("ledgerflow_worker", types.ModuleType("ledgerflow_worker"))
+    if getattr(kept, "tokenizer", None) != tokenizer:
+        kept.tokenizer, kept.encoder = tokenizer, TextEncoder(tokenizer)
+    return kept.encoder
