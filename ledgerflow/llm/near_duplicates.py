@@ -254,7 +254,9 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     gone = written_table(groups.where("not kept").select("doc_id").distinct(), "removed")
     kept = docs.join(_small(gone), "doc_id", "left_anti").select(*docs.columns)
     repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    if repeated.isEmpty():
+        return kept
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ RULES = (
 LEAST_GOOD_SHARE = 0.5
 BOUND = 1.645
 #: Limits of a prior's strength, in pages.
-PRIOR_PAGES = (1.0, 1000.0)
+PRIOR_PAGES = (4.0, 1000.0)
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: From the host: the public suffix, with two labels for names like co.uk, and
@@ -90,12 +90,11 @@ def _shrink(groups: DataFrame, prior: Column) -> DataFrame:
     """Adds ``share`` and ``weight``: posterior mean and pages behind it, for ``good`` of ``pages``.
 
     The prior's strength follows from the variance of the groups' shares
-    beyond what chance alone gives them (method of moments).
+    beyond what chance alone gives them (method of moments, by pages).
     """
-    share = F.col("good") / F.col("pages")
-    found = groups.withColumn("prior", prior).select(
-        F.avg((share - F.col("prior")) ** 2 - F.col("prior") * (1 - F.col("prior")) / F.col("pages")).alias("spread"),
-        F.avg(F.col("prior") * (1 - F.col("prior"))).alias("most")).first()
+    found = groups.withColumn("prior", prior).withColumn("chance", F.expr("prior * (1 - prior)")).selectExpr(
+        "sum(pages * pow(good / pages - prior, 2) - chance) / sum(pages) as spread",
+        "sum(pages * chance) / sum(pages) as most").first()
     low, high = PRIOR_PAGES
     strength = high if not found["spread"] or found["spread"] <= 0 else found["most"] / found["spread"] - 1
     strength = min(max(strength, low), high)
