@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.jobs.sqltext import ar_txn_select, latest_day, money, text_ts, trim
 from ledgerflow.plans import receivables as rcv
+from ledgerflow.plans.activity_types import activity_types
 from ledgerflow.schemas import HISTORY, names
 from ledgerflow.sources.sinks import publish
 from ledgerflow.sources.tables import for_day, latest_run_day, read_table
@@ -266,12 +267,23 @@ def _receivable_inputs(spark: SparkSession, data_dir: str):
         writeoffs=day_of("writeoffs"), bills=day_of("bill_transactions"), day=day)
 
 
-def _classified(spark: SparkSession, data_dir: str):
+def _screened(spark: SparkSession, data_dir: str):
+    """The day's merged activity that goes on to classification, and the day."""
     inputs = _receivable_inputs(spark, data_dir)
     merged = rcv.payment_history_merge(inputs["history"], inputs["credit_balances"],
                                        inputs["statuses"], inputs["day"])
     screened = rcv.activity_screen(merged, inputs["bad_debt"])
-    return rcv.classify_transactions(screened.where(F.col("branch") == "main")), inputs["day"]
+    return screened.where(F.col("branch") == "main"), inputs["day"]
+
+
+def _classified(spark: SparkSession, data_dir: str):
+    activity, day = _screened(spark, data_dir)
+    return rcv.classify_transactions(activity), day
+
+
+def run_activity_type_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The billing rules' type of every screened activity row of the newest day."""
+    return activity_types(_screened(spark, data_dir)[0])
 
 
 def run_transaction_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,14 +296,20 @@ def run_transaction_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_amount_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 06 over the day's classified transactions."""
     classified, day = _classified(spark, data_dir)
-    return rcv.allocate_amounts(classified.transactions, day)
+    allocated = rcv.allocate_amounts(classified.transactions, day)
+    publish(allocated.dropped, "allocation_dropped", day)
+    return allocated.transactions
 
 
 def run_transaction_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 07 over the day's allocated transactions."""
     classified, day = _classified(spark, data_dir)
-    consolidated = rcv.consolidate_transactions(rcv.allocate_amounts(classified.transactions, day))
+    allocated = rcv.allocate_amounts(classified.transactions, day)
+    consolidated = rcv.consolidate_transactions(allocated.transactions)
+    first, repeats = consolidated.audit()
     publish(consolidated.null_amount, "consolidation_null_amount", day)
+    publish(first, "consolidation_first_rows", day)
+    publish(repeats, "consolidation_repeat_rows", day)
     return consolidated.transactions
 
 

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import end_of_day, text_timestamp
 from ledgerflow.functions.numbers import money
-from ledgerflow.functions.text import ctl_trim, index_of, whole_number
+from ledgerflow.functions.text import ctl_trim, whole_number
 from ledgerflow.operators.grouping import rollup_with_representative
 from ledgerflow.operators.windows import (
     ASC, DESC, dedup_by_key, duplicate_audit, number_rows, top_per_group,
 )
-from ledgerflow.schemas import AR_TXN, HISTORY, conform, names
-from ledgerflow.session import checkpoint_dir
+from ledgerflow.plans.activity_types import Classified, classify_transactions
+from ledgerflow.schemas import AR_TXN, HISTORY, ar_txn, conform, names
+from ledgerflow.session import written_table
 from ledgerflow.sources.tables import as_date
 
 # Refund eligibility: chargebacks (activity 500), or payments (activity
@@ -38,23 +39,6 @@ REFUND_DIVISION_VENDOR = "2"
 BILL_APPLY_DELAY = "INTERVAL 15 HOURS"
 
 
-def ar_txn(df: DataFrame, **exprs) -> DataFrame:
-    """Project ``df`` onto the receivable transaction layout.
-
-    Keyword arguments give each layout column's expression; columns not
-    given are null.
-    """
-    cols = []
-    for name, dtype in AR_TXN:
-        expr = exprs.get(name)
-        if expr is None:
-            expr = F.lit(None)
-        elif isinstance(expr, str):
-            expr = F.col(expr)
-        cols.append(expr.cast(dtype).alias(name))
-    return df.select(*cols)
-
-
 # ---------------------------------------------------------------- stage 03A
 
 HISTORY_MERGE_DROPS = ["trxn_pm_id", "fw_id", "fw_created_dt"]
@@ -199,7 +183,9 @@ def split_refund_tax(cash_credits: DataFrame, impacts: DataFrame) -> DataFrame:
     columns of one of its refunds; each refund meeting an ``RT`` row is
     netted by it (a refund with two tax balances yields two net rows).
     The union is deduplicated on every column except ``pm_acct_num``.
+    Repeated rows of one cash credit are copies and count once.
     """
+    cash_credits = cash_credit_dedup(cash_credits)
     refunds = classify_refunds(cash_credits).refunds
     pairs = match_refund_tax(cash_credits, impacts)
     taxed = refunds.join(
@@ -319,170 +305,15 @@ def history_duplicate_audit(history: DataFrame) -> DataFrame:
     return duplicate_audit(history, ["line_item_balance_id", "payment_processor_activity_id"])
 
 
-# ---------------------------------------------------------------- stage 05
-
-def ifelse(cond: Column, yes, no) -> Column:
-    """``cond ? yes : no`` where a null ``cond`` gives null, not ``no``."""
-    yes = yes if isinstance(yes, Column) else F.lit(yes)
-    no = no if isinstance(no, Column) else F.lit(no)
-    return F.when(cond, yes).when(~cond, no)
-
-
-# Activity types of the balance history.
-PAYMENT, ASSUMED_PAYMENT = 100, 800
-MANUAL_PAYMENT, LOCKBOX_PAYMENT = 300, 400
-PP_CHARGEBACK, MANUAL_CHARGEBACK, BILLING_CHARGEBACK = 500, 600, 900
-WRITEOFF, ACC_PAYMENT, ACC_CHARGEBACK = 700, 1000, 1010
-ACC_WRITE_OFF, ACC_REV_WRITEOFF, REV_WRITEOFF = 1020, 1030, 1200
-DIVERTED_ACTIVITY = 1100
-WRITTEN_OFF_STATUS = 105
-# Vendor whose chargebacks are always type X.
-CHARGEBACK_VENDOR = 28
-# Vendors that keep their processing division.
-DIVISION_VENDORS = [2, 13]
-# Offset at which an order-number marker (J or S) is looked for.
-ORDER_MARKER_OFFSET = 1
-# Write-off reasons that make an annual refund (R1/R2); empty by default.
-ANNUAL_REFUND_REASONS: list[str] = []
-# Activity types whose amount is taken from the processed amount.
-PROCESSED_AMOUNT_ACTIVITIES = [100, 300, 400, 500, 600, 700, 900, 1000, 1010, 1020, 1030]
-# Transaction types whose applied amount is the activity amount.
-PAYMENT_TYPES = ["PA", "M1", "M2", "P", "P2", "PE", "S", "S1", "S2", "D", "B", "H",
-                 "G", "G1", "G2"]
-
+# ---------------------------------------------------------------- stage 06
 
 @dataclass
-class Classified:
-    transactions: DataFrame  # receivable transactions
-    diverted: DataFrame      # activity 1100, kept aside unchanged
-    dropped: DataFrame       # rows whose activity type is unreadable
+class Allocated:
+    transactions: DataFrame  # receivable transactions with their final amounts
+    dropped: DataFrame       # rows left out, with the reason
 
 
-def classify_transactions(activity: DataFrame) -> Classified:
-    """Transaction type, result and amounts of screened, merged activity.
-
-    ``activity`` holds merged history rows (with ``cb_created_dt`` and
-    ``bsh_status``) and their ``bad_debt_cnt``.  Codes are read as whole
-    numbers; a test on a null value makes the derived value null.
-    """
-    # Derived codes are computed once in their own projection; the rules
-    # below refer to them by name instead of repeating the parsing.
-    order_text = ctl_trim("merchant_order_number")
-    activity = activity.select(
-        "*",
-        whole_number("bill_activity_type").alias("_bat"),
-        whole_number("bsh_status").alias("_bsh"),
-        whole_number("prior_osb_bucket").alias("_bucket"),
-        whole_number("ppv_id").alias("_ppv"),
-        whole_number("retry_count").alias("_retry"),
-        ctl_trim("action_code").alias("_act"),
-        ctl_trim("forced_trans_flag").alias("_forced_trim"),
-        text_timestamp("libh_created_dt").alias("_libh"),
-        text_timestamp("cb_created_dt").alias("_cb"),
-        (F.col("merchant_order_number").isNotNull()
-         & (index_of(order_text, "J") == ORDER_MARKER_OFFSET)).alias("_marker_j"),
-        (F.col("merchant_order_number").isNotNull()
-         & (index_of(order_text, "S") == ORDER_MARKER_OFFSET)).alias("_marker_s"),
-        money("processed_amount").alias("_processed"),
-        money("activity_amount").alias("_activity_amt"),
-        money("bill_amount").alias("_bill_amt"))
-    bat, bsh, bucket, ppv, retry = (F.col(c) for c in ["_bat", "_bsh", "_bucket", "_ppv", "_retry"])
-    act, forced_trim = F.col("_act"), F.col("_forced_trim")
-    not_wo = bsh.isNull() | (bsh != WRITTEN_OFF_STATUS)
-    b2 = bucket == 2
-
-    def by_status(plain, bucket2, other):
-        return ifelse(not_wo, plain, ifelse(b2, bucket2, other))
-
-    libh = F.col("_libh")
-    overpaid = F.col("cb_created_dt").isNotNull() & (libh > F.col("_cb"))
-
-    def marker(ch):
-        return F.col("_marker_j") if ch == "J" else F.col("_marker_s")
-
-    if ANNUAL_REFUND_REASONS:
-        annual = F.col("reason_code").isin(ANNUAL_REFUND_REASONS)
-    else:
-        annual = F.when(F.col("reason_code").isNotNull(), F.lit(False))
-    bad_debt = F.col("bad_debt_cnt")
-
-    payment_type = ifelse(
-        marker("J"), "J",
-        ifelse(marker("S") | ((act == "D") & (forced_trim == "0")), by_status("S", "S2", "S1"),
-               ifelse(act.isin("B", "D", "H"), by_status(act, "S2", "S1"), F.lit(None))))
-    def chargeback(cond):
-        return (bat == PP_CHARGEBACK) & cond
-
-    other_type = ifelse(
-        chargeback(((act == "D") & (F.col("forced_trans_flag") == "1")) | (act == "H")), "X",
-        ifelse(chargeback(act.isin("R", "N")), "U",
-        ifelse(chargeback(act.isin("D", "B")),
-               ifelse(bad_debt == 0, "G", ifelse(bad_debt >= 2, "G2", "G1")),
-        ifelse(chargeback(ppv == CHARGEBACK_VENDOR), "X",
-        ifelse(bat == MANUAL_CHARGEBACK, "C",
-        ifelse(bat == BILLING_CHARGEBACK, "W",
-        ifelse(bat.isin(WRITEOFF, ACC_WRITE_OFF),
-               ifelse(not_wo & ((bucket == 0) | b2), ifelse(annual, "R2", "E2"),
-                      ifelse(not_wo, ifelse(annual, "R1", "E"), "ME")),
-        ifelse(bat == ACC_CHARGEBACK, "WA",
-        ifelse(bat.isin(ACC_REV_WRITEOFF, REV_WRITEOFF),
-               ifelse(bsh.isNotNull() & (bsh == WRITTEN_OFF_STATUS), "A3", ifelse(b2, "A2", "A1")),
-               F.lit(None))))))))))
-    action = F.col("action_code")
-    trans_type = ifelse(
-        bat.isin(PAYMENT, ASSUMED_PAYMENT), payment_type,
-        ifelse(bat == ACC_PAYMENT,
-               ifelse(overpaid, by_status("AO", "02", "01"), by_status("PA", "M2", "M1")),
-               ifelse(bat.isin(MANUAL_PAYMENT, LOCKBOX_PAYMENT)
-                      & (action.isNull() | (action != "") | (action == "B")),
-                      ifelse(overpaid, by_status("AO", "02", "01"), by_status("P", "P2", "PE")),
-                      other_type)))
-
-    approve, forced = F.col("approve"), F.col("forced_trans_flag")
-    result = ifelse(approve == "1", ifelse(forced.isNull() | (forced != "1"), "A", "F"),
-                    ifelse(bat == MANUAL_CHARGEBACK, "H", ctl_trim("ar_result")))
-    processed, activity_amt, bill_amt = (F.col(c) for c in
-                                         ["_processed", "_activity_amt", "_bill_amt"])
-    trans_amount = ifelse(
-        (activity_amt == 0) & (retry != 0), processed,
-        ifelse(bat.isin(0, ASSUMED_PAYMENT), F.abs(bill_amt),
-               ifelse(bat.isin(PROCESSED_AMOUNT_ACTIVITIES), F.abs(processed), F.lit(0))))
-    division = F.col("processing_division")
-    division_out = ifelse(division.isNull() | (bat == BILLING_CHARGEBACK)
-                          | ((ppv != DIVISION_VENDORS[0]) & (ppv != DIVISION_VENDORS[1])),
-                          "-1", division)
-    write_off_source = ifelse(bat == WRITEOFF, "MS",
-                              ifelse(bat.isin(ACC_WRITE_OFF, ACC_REV_WRITEOFF), "AC", F.lit(None)))
-    first_bill = F.col("first_bill_flag") == "1"
-    charge = ifelse(bat.isin(PAYMENT, ASSUMED_PAYMENT) & first_bill, money("net_amount"), F.lit(0))
-
-    typed = activity.withColumn("_type", trans_type)
-    applied = ifelse(F.col("_type").isin(PAYMENT_TYPES), F.abs(activity_amt), F.abs(processed))
-    keep = bat != DIVERTED_ACTIVITY
-    transactions = ar_txn(
-        typed.where(keep),
-        bill_applied_date=libh, line_item_balance_id="line_item_balance_id",
-        cash_credit_id=F.lit(-1), payment_processor_activity="payment_processor_activity_id",
-        trans_type="_type", retry_count=F.coalesce(retry, F.lit(0)), result_code=result,
-        account_no="acct_id", trans_date=text_timestamp("ppa_created_dt"), pay_method="pm_id",
-        line_item="lineitem", seq_no=F.lit("0"), reason_code="reason_code",
-        trans_amount=trans_amount, sid="sid", bid="bid", global_acct_id="global_acct_id",
-        processing_division=division_out, payment_processor="ppv_id",
-        campaign_id=F.coalesce(whole_number("campaign_id"), F.lit(0)),
-        bill_id="line_item_bill_id", bill_cycle=F.coalesce(whole_number("cycle"), F.lit(0)),
-        bill_date=text_timestamp("bill_dt"), write_off_source=write_off_source,
-        master_acct_num="acct_id", bill_applied_amount=applied, charge_amount=charge,
-        bill_amount=F.abs(bill_amt), resub_flg=ifelse(first_bill, "0", "1"), brandi="brandi",
-        payment_method_id="payment_method_id", pm_acct_num="pm_acct_num")
-    source_cols = [c for c in activity.columns if not c.startswith("_")]
-    diverted = activity.where(bat == DIVERTED_ACTIVITY).select(*source_cols)
-    dropped = activity.where(bat.isNull()).select(*source_cols)
-    return Classified(transactions, diverted, dropped)
-
-
-# ---------------------------------------------------------------- stage 06
-
-def allocate_amounts(txns: DataFrame, day, materialize: bool = True) -> DataFrame:
+def allocate_amounts(txns: DataFrame, day) -> Allocated:
     """Drop future bills, dedup, merge overpayments, count declines once.
 
     1. Keep bills dated on or before ``day``.
@@ -496,14 +327,23 @@ def allocate_amounts(txns: DataFrame, day, materialize: bool = True) -> DataFram
     5. The rest are declines: retried declines keep the highest balance
        per (account, bill, amount); then per (account, bill), ordered by
        resubmit flag and balance, only the first keeps its amount.
+
+    Rows without a bill date, of a future bill, without a type or, unless
+    they are overpayments, without an applied amount are dropped with
+    that reason.
     """
-    current = txns.where(F.to_date("bill_date") <= F.lit(as_date(day)))
+    too_early = (F.when(F.col("bill_date").isNull(), "no_bill_date")
+                 .when(F.to_date("bill_date") > F.lit(as_date(day)), "future_bill"))
+    current = txns.where(too_early.isNull())
     one = top_per_group(current, ["line_item_balance_id", "payment_processor_activity"],
                         [("trans_date", ASC), ("bill_date", DESC)])
-    if materialize:
-        # Three branches (overpayments, payments, declines) read these rows.
-        checkpoint_dir(one.sparkSession)
-        one = one.checkpoint(eager=True)
+    # Written once: overpayments, payments, declines and dropped rows all read it.
+    one = written_table(one, "allocation-input")
+    unusable = (F.when(F.col("trans_type").isNull(), "no_type")
+                .when((F.col("trans_type") != "AO") & F.col("bill_applied_amount").isNull(), "no_applied_amount"))
+    dropped = (txns.withColumn("reason", too_early).where("reason is not null")
+               .unionByName(one.withColumn("reason", unusable).where("reason is not null")))
+    one = one.where(unusable.isNull())
     is_ao = F.col("trans_type") == "AO"
     carry = [c for c in names(AR_TXN) if c != "bill_id"]
     ao = rollup_with_representative(
@@ -519,7 +359,7 @@ def allocate_amounts(txns: DataFrame, day, materialize: bool = True) -> DataFram
     paid = others.where(F.col("bill_applied_amount") > 0).withColumn(
         "trans_amount", F.col("bill_applied_amount"))
     declines = others.where(~(F.col("bill_applied_amount") > 0))
-    retried = whole_number("retry_count") != 0
+    retried = F.coalesce(whole_number("retry_count") != 0, F.lit(False))
     kept_retries = top_per_group(declines.where(retried), ["account_no", "bill_id", "trans_amount"],
                                  [("line_item_balance_id", DESC)])
     all_declines = kept_retries.unionByName(declines.where(~retried))
@@ -529,8 +369,8 @@ def allocate_amounts(txns: DataFrame, day, materialize: bool = True) -> DataFram
     numbered = number_rows(all_declines, ["account_no", "bill_id"], order, rn="_rn")
     counted_once = numbered.withColumn(
         "trans_amount", F.when(F.col("_rn") == 1, F.col("trans_amount")).otherwise(F.lit(0)))
-    return (conform(ao, AR_TXN).unionByName(conform(paid, AR_TXN))
-            .unionByName(conform(counted_once, AR_TXN)))
+    return Allocated(conform(ao, AR_TXN).unionByName(conform(paid, AR_TXN))
+                     .unionByName(conform(counted_once, AR_TXN)), dropped)
 
 
 # ---------------------------------------------------------------- stage 07
@@ -554,7 +394,7 @@ class Consolidated:
                 numbered.where(F.col("_rn") > 1).drop("_rn"))
 
 
-def consolidate_transactions(txns: DataFrame, materialize: bool = True) -> Consolidated:
+def consolidate_transactions(txns: DataFrame) -> Consolidated:
     """Per (balance, activity, type, retry defaulted to 0), sum applied and
     charge amounts onto one representative row; divert groups whose
     representative transaction amount and summed charge are both null;
@@ -567,10 +407,8 @@ def consolidate_transactions(txns: DataFrame, materialize: bool = True) -> Conso
         order=[], carry=carry)
     rolled = (rolled.withColumn("bill_applied_amount", F.col("_applied"))
               .withColumn("charge_amount", F.col("_charge")))
-    if materialize:
-        # Both outputs read the rolled-up groups; compute them once.
-        checkpoint_dir(rolled.sparkSession)
-        rolled = rolled.checkpoint(eager=True)
+    # Both outputs read the rolled-up groups; compute them once.
+    rolled = written_table(rolled, "consolidated")
     amountless = F.col("trans_amount").isNull() & F.col("charge_amount").isNull()
     return Consolidated(
         transactions=conform(rolled.where(~amountless), AR_TXN),
@@ -592,6 +430,7 @@ def gather_receivables(refunds: DataFrame, writeoffs: DataFrame, bills: DataFram
 class ReceivableDay:
     transactions: DataFrame
     classified: Classified
+    allocated: Allocated
     consolidated: Consolidated
 
 
@@ -602,8 +441,8 @@ def receivables_for_day(history, credit_balances, statuses, bad_debt, cash_credi
     screened = activity_screen(merged, bad_debt)
     classified = classify_transactions(screened.where(F.col("branch") == "main"))
     allocated = allocate_amounts(classified.transactions, day)
-    consolidated = consolidate_transactions(allocated)
+    consolidated = consolidate_transactions(allocated.transactions)
     gathered = gather_receivables(split_refund_tax(cash_credits, impacts),
                                   writeoff_transactions(writeoffs),
                                   bill_transaction_rows(bills), consolidated.transactions)
-    return ReceivableDay(gathered, classified, consolidated)
+    return ReceivableDay(gathered, classified, allocated, consolidated)

@@ -109,3 +109,20 @@ def conform(df: DataFrame, layout) -> DataFrame:
 
 def empty(spark, layout) -> DataFrame:
     return spark.createDataFrame([], ddl(layout))
+
+
+def ar_txn(df: DataFrame, **exprs) -> DataFrame:
+    """Project ``df`` onto the receivable transaction layout.
+
+    Keyword arguments give each layout column's expression; columns not
+    given are null.
+    """
+    cols = []
+    for name, dtype in AR_TXN:
+        expr = exprs.get(name)
+        if expr is None:
+            expr = F.lit(None)
+        elif isinstance(expr, str):
+            expr = F.col(expr)
+        cols.append(expr.cast(dtype).alias(name))
+    return df.select(*cols)

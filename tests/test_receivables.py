@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, ddl_of
+from table_comparison import assert_same_rows, ddl_of
 from ledgerflow.jobs import receivables as jobs
 from ledgerflow.plans import receivables as rcv
 from ledgerflow.schemas import AR_TXN
@@ -43,7 +43,8 @@ def test_transaction_layout(spark, data_dir, job):
     assert ddl_of(job(spark, data_dir)) == AR_DDL
 
 
-def test_refund_tax_split_example(spark):
+@pytest.mark.parametrize("copies", [1, 2])
+def test_refund_tax_split_example(spark, copies):
     # Made-up refunds: 4120 with a -120 tax line by balance, and 399 on the
     # sentinel balance with a -120 tax line found by account.
     credits = spark.createDataFrame(
@@ -61,12 +62,15 @@ def test_refund_tax_split_example(spark):
                  ("credit_type_id", "string"), ("pm_acct_num", "string")]:
         credits = credits.withColumn(c, F.lit(None).cast(t))
     credits = credits.withColumn("created_dt", F.col("processed_dt"))
+    for _ in range(copies - 1):
+        credits = credits.union(credits)
     impacts = spark.createDataFrame(
         [(55, None, "REFUND_TAX=11", -120.0), (66, 8, "TAX ADJ=12", -120.0),
          (77, 8, "TAX ADJ=12=note", -5.0)],
         "line_item_balance_id bigint, acct_id bigint, reason_text string, gross_amount double")
-    out = {(r["line_item_balance_id"], r["trans_type"]): r
-           for r in rcv.split_refund_tax(credits, impacts).collect()}
+    rows = rcv.split_refund_tax(credits, impacts).collect()
+    out = {(r["line_item_balance_id"], r["trans_type"]): r for r in rows}
+    assert len(rows) == 4
     assert float(out[(55, "R")]["trans_amount"]) == 4000.0
     assert float(out[(55, "RT")]["trans_amount"]) == 120.0
     assert float(out[(55, "R")]["bill_applied_amount"]) == 4120.0
