@@ -13,7 +13,7 @@ from ledgerflow.plans import payouts
 from ledgerflow.sources import dimensions, payout_lines
 from ledgerflow.sources.dimensions import Dimensions
 from ledgerflow.sources.sinks import publish
-from ledgerflow.sources.tables import for_day, latest_run_day, read_table
+from ledgerflow.sources.tables import latest_run_day, read_table
 
 
 def run_payout_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,15 +90,15 @@ GROUP BY description HAVING portal_pm_id IS NOT NULL
 
 
 def _day_lines(spark, data_dir):
+    """All payout lines (addresses of earlier days still count), and the newest day."""
     lines = read_table(spark, data_dir, "payout_feed_lines")
-    day = latest_run_day(lines)
-    return for_day(lines, day), day
+    return lines, latest_run_day(lines)
 
 
 def run_payout_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 02 for the newest landed day: payouts as extract rows."""
     lines, day = _day_lines(spark, data_dir)
-    inputs = payouts.payout_inputs(lines)
+    inputs = payouts.payout_inputs(lines, day)
     conformed = payouts.conform_payouts_with_drops(inputs, _dims(spark, data_dir))
     publish(conformed.dropped, "payout_dropped_lines", day)
     return payouts.payout_rollup(conformed.rows, inputs.payable_address, inputs.offer_currency)
@@ -106,8 +106,8 @@ def run_payout_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_payout_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolled-up payouts with the number of payout rows behind each."""
-    lines, _ = _day_lines(spark, data_dir)
-    inputs = payouts.payout_inputs(lines)
+    lines, day = _day_lines(spark, data_dir)
+    inputs = payouts.payout_inputs(lines, day)
     conformed = payouts.conform_payouts(inputs, _dims(spark, data_dir))
     return payouts.payout_rollup(conformed, inputs.payable_address, inputs.offer_currency,
                                  count_col="source_rows")

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.dates import text_timestamp
 from ledgerflow.functions.text import ctl_trim, substr0, whole_number
 from ledgerflow.operators.grouping import rollup_with_representative
-from ledgerflow.operators.windows import ASC
+from ledgerflow.operators.windows import ASC, DESC, top_per_group
 from ledgerflow.schemas import EXTRACT
 from ledgerflow.sources.dimensions import Dimensions
 from ledgerflow.sources.payout_lines import SP_FEEDS, parse_feed
+from ledgerflow.sources.tables import as_date, for_day
 
 # SB payouts are booked to vendor 24 for payment type 8, else vendor 21.
 SB_TYPE_VENDOR = ("8", "24", "21")
@@ -83,12 +84,22 @@ class PayoutInputs:
     offer_currency: DataFrame
 
 
-def payout_inputs(lines: DataFrame) -> PayoutInputs:
-    """Valid typed rows of each landed payout feed."""
-    def valid(feeds):
-        return parse_feed(lines, feeds).where("valid").drop("valid", "reason")
-    return PayoutInputs(valid(["SB"]), valid(["SG"]), valid(SP_FEEDS), valid(["SYND_ADDR"]),
-                        valid(["PAYABLE_ADDR"]), valid(["OFFER_CURRENCY"]))
+def payout_inputs(lines: DataFrame, day=None) -> PayoutInputs:
+    """Valid typed rows of each payout feed for ``day`` (all days without one).
+
+    Addresses and currencies land on the day they change, not every day: of
+    all lines up to ``day``, the newest one per account or offer counts.
+    """
+    due = lines if day is None else for_day(lines, day)
+    known = lines if day is None else lines.where(F.col("run_dt") <= F.lit(as_date(day)))
+
+    def valid(rows, feeds):
+        return parse_feed(rows, feeds).where("valid").drop("valid", "reason")
+
+    def newest(feed, key):
+        return top_per_group(valid(known, [feed]), [key], [("run_dt", DESC), ("file_name", DESC), ("line_no", DESC)])
+    return PayoutInputs(valid(due, ["SB"]), valid(due, ["SG"]), valid(due, SP_FEEDS), newest("SYND_ADDR", "global_acct_id"),
+                        newest("PAYABLE_ADDR", "global_acct_id"), newest("OFFER_CURRENCY", "offer_id"))
 
 
 @dataclass
@@ -125,8 +136,14 @@ def conform_payouts_with_drops(inputs: PayoutInputs, dims: Dimensions) -> Confor
     units = _hit(dims.lookup("bu_line_item").select(
         F.col("business_unit_id").alias("_bu_key"), F.col("lineitem").alias("_bu_li")), "_bu_hit")
     by_desc = F.broadcast(methods) if dims.is_small("pm_mapping") else methods
-    by_desc = _hit(by_desc.select(F.col("description").alias("_md"),
-                                  F.col("portal_pm_id").alias("_mp")), "_md_hit")
+    by_desc = by_desc.select(F.col("description").alias("_md"), F.col("portal_pm_id").alias("_mp_desc"))
+    known_ids = dims.lookup("pm_mapping").select(whole_number("portal_pm_id").alias("_mp_id")).distinct()
+
+    def with_method(df: DataFrame) -> DataFrame:
+        """``_mp``: the method by its description, else a number that is a known method id."""
+        found = (df.join(by_desc, F.col("payment_method_id") == F.col("_md"), "left")
+                 .join(known_ids, whole_number("payment_method_id") == F.col("_mp_id"), "left"))
+        return found.withColumn("_mp", F.coalesce("_mp_desc", "_mp_id"))
 
     synd = _hit(inputs.synd_address.select(
         F.col("global_acct_id").alias("_sa_acct"), F.col("payment_type").alias("_sa_type"),
@@ -154,9 +171,8 @@ def conform_payouts_with_drops(inputs: PayoutInputs, dims: Dimensions) -> Confor
         **{c: f"_sa_{c}" for c in ["city", "state", "zipcode", "country_code", "first_name",
                                    "last_name", "email_address", "phone_number", "street"]})
 
-    unit_checks = [("_bu_hit", "no_business_unit_line_item"), ("_md_hit", "no_method_description")]
-    sg = (inputs.sg.join(units, F.col("business_unit_id") == F.col("_bu_key"), "left")
-          .join(by_desc, F.col("payment_method_id") == F.col("_md"), "left")
+    unit_checks = [("_bu_hit", "no_business_unit_line_item"), ("_mp", "no_method")]
+    sg = (with_method(inputs.sg.join(units, F.col("business_unit_id") == F.col("_bu_key"), "left"))
           .withColumn("_reason", _first_miss(unit_checks)))
     sg_rows = _payout(
         sg.where(F.col("_reason").isNull()), guid="guid", offer_id="offer_id",
@@ -166,8 +182,7 @@ def conform_payouts_with_drops(inputs: PayoutInputs, dims: Dimensions) -> Confor
         trans_apply_dt="trans_apply_dt", adjust_amt="adjust_amt", bill_id="bill_id",
         paid_dt="paid_dt")
 
-    sp = (inputs.partner.join(units, F.col("business_unit_id") == F.col("_bu_key"), "left")
-          .join(by_desc, F.col("payment_method_id") == F.col("_md"), "left")
+    sp = (with_method(inputs.partner.join(units, F.col("business_unit_id") == F.col("_bu_key"), "left"))
           .withColumn("_reason", _first_miss(unit_checks)))
 
     def tenth(c):
@@ -229,7 +244,7 @@ def payout_rollup(payouts: DataFrame, payable_address: DataFrame,
     rows = with_addr.join(cur, F.col("offer_id") == F.col("_oc_offer"), "left")
     country = ctl_trim("_oc_country")
     out = {
-        "bid": F.when(country == GB_COUNTRY, GB_BID).when(country != GB_COUNTRY, DEFAULT_BID),
+        "bid": F.when(country == GB_COUNTRY, GB_BID).when(F.col("_oc_offer").isNotNull(), DEFAULT_BID),
         "sid": F.col("sid"), "global_acct_id": F.col("guid"), "obi_acct": F.col("obi_acct"),
         "ar_payment_method_id": F.coalesce("ar_payment_method_id", F.lit("-1")),
         "pm_id": F.col("pm_id"), "pm_acct_num": F.lit("111111"), "routing_number": F.lit("-1"),
@@ -249,12 +264,12 @@ def payout_rollup(payouts: DataFrame, payable_address: DataFrame,
         "line_item_bill_id": whole_number("bill_id"), "resub_flg": F.col("resub_flg"),
         "write_off_source": F.col("write_off_source"),
         "write_off_reason_cd": _blank_sentinel("write_off_reason_cd"),
-        "city": ctl_trim("_pa_city"), "state": ctl_trim("_pa_state"), "zipcode": F.col("_pa_zip"),
+        "city": ctl_trim("_pa_city"), "state": ctl_trim("_pa_state"), "zipcode": ctl_trim("_pa_zip"),
         "country_code": ctl_trim("_pa_country_code"), "iso_currency_id": F.col("_oc_iso"),
         "origin_of_sales": F.lit("-1"), "paid_dt": text_timestamp("paid_dt"),
         "first_name": ctl_trim("_pa_first_name"), "last_name": ctl_trim("_pa_last_name"),
         "email_address": ctl_trim("_pa_email_address"),
-        "phone_number": F.coalesce("_pa_phone_number", F.lit("")),
+        "phone_number": ctl_trim("_pa_phone_number"),
         "street": ctl_trim("_pa_street_address"), "payment_ref_id": F.col("payment_ref_id"),
         "ext_transaction_id": F.lit(None), "ext_transaction_init_dt": F.lit(None),
     }
@@ -262,8 +277,8 @@ def payout_rollup(payouts: DataFrame, payable_address: DataFrame,
     return rows.select(*cols, *([F.col(count_col)] if count_col else []))
 
 
-def payout_extract(lines: DataFrame, dims: Dimensions) -> DataFrame:
+def payout_extract(lines: DataFrame, dims: Dimensions, day=None) -> DataFrame:
     """Stage 02: the day's payout lines as rolled-up extract rows."""
-    inputs = payout_inputs(lines)
+    inputs = payout_inputs(lines, day)
     return payout_rollup(conform_payouts(inputs, dims), inputs.payable_address,
                          inputs.offer_currency)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, ddl_of, parse_ddl
+from table_comparison import assert_same_rows, ddl_of, parse_ddl
 from ledgerflow.jobs import payouts as jobs
 from ledgerflow.schemas import EXTRACT
 from ledgerflow.sources import dimensions, payout_lines
@@ -115,4 +115,29 @@ def test_dropped_lines_are_explained(spark, data_dir):
     reasons = {r.reason for r in conformed.dropped.select("reason").distinct().collect()}
     assert reasons <= {"no_syndication_address", "no_method_mapping", "no_offer_line_item",
                        "zero_bill_amount", "no_business_unit_line_item",
-                       "no_method_description"}
+                       "no_method"}
+
+
+def test_partner_payouts_find_method_and_newest_address(spark):
+    # Made-up dimension and payout lines: a method by description and by id, and an address that has changed.
+    from ledgerflow.plans import payouts
+    from ledgerflow.sources.dimensions import Dimensions
+    dims = Dimensions(spark.createDataFrame(
+        [("pm_mapping", 1, "5|77|Wire"), ("bu_line_item", 1, "9|117"), ("offer_line_item", 1, "499|117|x")],
+        "feed string, line_no bigint, line string"))
+    sp = "g1|499|acct|ref|{}|P|2026-02-02 00:00:00|100|200|-300|-400|-50|-1|2026-02-02 01:00:00|b1|9|"
+    address = "g1|{}|B|1|e@example.com|Street 1|City|ST|123|US"
+    rows = [("SP1", "f", 1, sp.format("Wire"), 2), ("SX", "f", 2, sp.format("77"), 2), ("SX", "f", 3, sp.format("78"), 2),
+            ("SD", "f", 4, sp.format("Wire"), 1), ("PAYABLE_ADDR", "f", 5, address.format("Old"), 1),
+            ("PAYABLE_ADDR", "f", 6, address.format("New"), 2), ("PAYABLE_ADDR", "f", 7, address.format("Later"), 3),
+            ("OFFER_CURRENCY", "f", 8, "499|826|GB", 1)]
+    lines = spark.createDataFrame([(*row[:4], f"2026-02-0{row[4]}") for row in rows],
+                                  "feed string, file_name string, line_no bigint, line string, run_dt string")
+    lines = lines.withColumn("run_dt", F.to_date("run_dt"))
+    found = payouts.payout_extract(lines, dims, "2026-02-02").collect()
+    assert len(found) == 1
+    row = found[0]
+    assert (row.pm_id, row.lineitem, row.charge_amount, row.paid_amount, row.trans_amount, row.tax_amount) == ("77", "117", 20, 60, 80, 10)
+    assert (row.first_name, row.iso_currency_id, row.bid, row.ppv_id, row.cycle) == ("New", "826", "3", "0", "-1")
+    lost = payouts.conform_payouts_with_drops(payouts.payout_inputs(lines, "2026-02-02"), dims).dropped.collect()
+    assert [(r.line_no, r.reason) for r in lost] == [(3, "no_method")]
