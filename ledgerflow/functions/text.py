@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 # Every character from U+0000 to U+0020: what "trim" strips from both ends.
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
-WHOLE_NUMBER = r"^-?[0-9]+(\.0+)?$"
+# Patterns end in \z: a $ would also accept a line break after the text.
+WHOLE_NUMBER = r"^-?[0-9]+(\.0+)?\z"
 # Characters removed from city and state: all but ASCII letters, digits,
 # hyphen, apostrophe and ASCII white space.
 SAFE_REGION_REJECT = r"[^A-Za-z0-9\-' \t\n\x0B\f\r]"
-NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -47,7 +48,7 @@ def index_of(c, needle: str) -> Column:
 
 def full_match(c, pattern: str) -> Column:
     """Whether the whole text matches ``pattern``."""
-    return _col(c).rlike(f"^(?:{pattern})$")
+    return _col(c).rlike(rf"^(?:{pattern})\z")
 
 
 def strip_leading_zeros(c) -> Column:
@@ -57,7 +58,7 @@ def strip_leading_zeros(c) -> Column:
 
 def strip_dot_zero(c) -> Column:
     """Remove one trailing ``.0`` left by a float export (``2.0`` is ``2``)."""
-    return F.regexp_replace(_col(c), r"\.0$", "")
+    return F.regexp_replace(_col(c), r"\.0\z", "")
 
 
 def is_number_text(c) -> Column:
@@ -92,7 +93,7 @@ def clean_street(c) -> Column:
     """Street for publishing: no pipes, newlines, ``,,,`` runs or edge commas."""
     c = F.regexp_replace(_col(c), r"[|\n]", "")
     c = F.regexp_replace(c, ",,,", "")
-    c = F.regexp_replace(c, r"^,+|,+$", "")
+    c = F.regexp_replace(c, r"^,+|,+\z", "")
     return ctl_trim(c)
 
 

@@ -10,7 +10,7 @@ from ledgerflow.operators.rowid import with_row_id
 from ledgerflow.plans import ledger
 from ledgerflow.schemas import EXTRACT, RECYCLE, names
 from ledgerflow.sources.dimensions import Dimensions
-from ledgerflow.sources.recycle import read_previous_segment
+from ledgerflow.sources.recycle import latest_recycle_day, read_previous_segment
 from ledgerflow.sources.sinks import publish
 from ledgerflow.sources.tables import for_day, latest_run_day, read_table, table_path
 
@@ -27,9 +27,8 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 def run_recycle_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recycle rows due on the newest run day (empty when there are none)."""
-    queue = read_table(spark, data_dir, "recycle_queue")
-    return read_previous_segment(spark, table_path(data_dir, "recycle_queue"),
-                                 latest_run_day(queue))
+    path = table_path(data_dir, "recycle_queue")
+    return read_previous_segment(spark, path, latest_recycle_day(spark, path))
 
 
 RECYCLE_RESTART_SQL = f"""

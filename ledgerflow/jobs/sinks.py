@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.jobs.sqltext import latest_day
 from ledgerflow.schemas import EXTRACT, names
-from ledgerflow.sources.delimited import CONTROL_SEPARATOR, render_feed, render_lines
+from ledgerflow.sources.delimited import CONTROL_SEPARATOR, LINE_END, read_lines, render_feed, render_lines
 from ledgerflow.sources.sinks import output_root, read_segment, write_segment
-from ledgerflow.sources.tables import as_date, for_day, latest_run_day, read_table
+from ledgerflow.sources.tables import for_day, latest_run_day, read_table
 
 
 def _day_extract(spark: SparkSession, data_dir: str):
@@ -36,11 +36,9 @@ def run_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest day's extract as the published ``{^}`` flat feed."""
     rows, day = _day_extract(spark, data_dir)
     root = os.path.join(output_root(spark), "feed_export")
-    lines = render_feed(rows)
-    write_segment(lines.coalesce(1), root, day, fmt="text")
-    # Fields may hold newlines, which a line reader would split, so the
-    # rendered rows are returned rather than the file read back.
-    return lines
+    # Rendered in parallel; only the finished lines go to the task that writes the file.
+    path = write_segment(render_feed(rows).repartition(1), root, day, fmt="text", options={"lineSep": LINE_END})
+    return read_lines(spark, path)
 
 
 def _duck_field(name: str, dtype: str) -> str:
@@ -62,9 +60,9 @@ def run_delimited_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest day's extract as bzip2 part files joined by U+0005."""
     rows, day = _day_extract(spark, data_dir)
     root = os.path.join(output_root(spark), "loader_text")
-    lines = render_lines(rows, CONTROL_SEPARATOR)
-    write_segment(lines, root, as_date(day), fmt="text", options={"compression": "bzip2"})
-    return lines
+    path = write_segment(render_lines(rows, CONTROL_SEPARATOR), root, day, fmt="text",
+                         options={"compression": "bzip2", "lineSep": LINE_END})
+    return read_lines(spark, path)
 
 
 DELIMITED_WRITE_SQL = f"""

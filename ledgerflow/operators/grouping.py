@@ -22,8 +22,7 @@ def rollup_with_representative(df: DataFrame, keys: Sequence[str], sums: dict[st
     costs one partial row per input partition.  Null keys form ordinary
     groups.
     """
-    rep = F.struct(*_order_struct(df, order), *[F.col(c) for c in carry],
-                   F.struct(*[F.col(c) for c in carry]).alias("_row"))
+    rep = F.struct(*_order_struct(df, order), F.struct(*[F.col(c) for c in carry]).alias("_row"))
     aggs = [F.sum(expr).alias(name) for name, expr in sums.items()]
     aggs.append(F.max(rep).alias("_rep"))
     if count_col:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerflow.session import checkpoint_dir
+from ledgerflow.session import written_table
 
 ASC, DESC = "asc", "desc"
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -39,13 +39,32 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[tuple],
     by default), so the choice is repeatable.
     """
     others = [c for c in df.columns if c not in keys]
-    tie = list(tie_break) if tie_break is not None else others
-    ranked = df.select(*keys, F.struct(*_order_struct(df, order), *[F.col(c) for c in tie],
+    types = dict(df.dtypes)
+    if any(direction == ASC and isinstance(c, str) and types[c] == "string" for c, direction in order):
+        return _first_by_window(df, keys, order, tie_break or others)
+    # The row itself comes last and breaks the remaining ties.
+    ranked = df.select(*keys, F.struct(*_order_struct(df, order), *[F.col(c) for c in tie_break or ()],
                                        F.struct(*others).alias("_row")).alias("_r"))
     best = ranked.groupBy(*keys).agg(F.max("_r").alias("_r"))
     return best.select(*keys, "_r._row.*").select(*df.columns)
 
 
+def _first_by_window(df: DataFrame, keys: Sequence[str], order: Sequence[tuple],
+                     ties: Sequence[str], pieces: int = 64) -> DataFrame:
+    """``top_per_group`` for text in ascending order, which no aggregate can turn round.
+
+    Each group is cut into pieces by a hash of its rows; the first rows of
+    the pieces then compete, so a hot group is never sorted by one task.
+    """
+    sort = [_col(c).asc_nulls_first() if direction == ASC else _col(c).desc_nulls_last() for c, direction in order]
+    sort += [F.col(c).desc_nulls_last() for c in ties]
+    first = df.withColumn("_piece", F.pmod(F.xxhash64(*df.columns), F.lit(pieces)))
+    for groups in ([*keys, "_piece"], keys):
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*sort))
+        first = first.withColumn("_place", place).where("_place = 1").drop("_place")
+    return first.select(*df.columns)
+
+
 def _order_struct(df: DataFrame, order: Sequence[tuple]) -> list[Column]:
     fields = []
     types = dict(df.dtypes)
@@ -83,8 +102,8 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 
     The frame is range-sorted by keys and order, so sampling splits a
     large group over several partitions.  Each row is tagged with its
-    partition and its position there, and the tagged rows are checkpointed
-    to the shared checkpoint folder so that every later branch sees the
+    partition and its position there, and the tagged rows are written to
+    the shared checkpoint folder so that every later branch sees the
     same tags, also after a lost executor.  A row's number is its position
     inside its partition's piece of the group plus the sizes of the
     group's pieces in earlier partitions (a window over at most one row
@@ -92,14 +111,16 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     total up to identical rows: tied rows get consecutive numbers in an
     arbitrary order.
     """
-    pid, mono = "_nr_pid", "_nr_mono"
-    checkpoint_dir(df.sparkSession)
+    pid, mono, tie = "_nr_pid", "_nr_mono", "_nr_tie"
     order_cols = [_col(c) for c in order]
-    tagged = (df.orderBy(*[F.col(k).asc_nulls_first() for k in keys],
-                         *[c.asc_nulls_first() for c in order_cols])
-              .withColumn(pid, F.spark_partition_id())
-              .withColumn(mono, F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    # The last sort key tells equal rows apart, so that a block of them can be
+    # split as well.
+    tagged = (df.withColumn(tie, F.monotonically_increasing_id())
+              .orderBy(*[F.col(k).asc_nulls_first() for k in keys],
+                       *[c.asc_nulls_first() for c in order_cols], tie)
+              .drop(tie).withColumn(pid, F.spark_partition_id())
+              .withColumn(mono, F.monotonically_increasing_id()))
+    tagged = written_table(tagged, "numbered-rows")
     pieces = tagged.groupBy(*keys, pid).agg(F.min(mono).alias("_nr_first"),
                                             F.count(F.lit(1)).alias("_nr_n"))
     earlier = Window.partitionBy(*keys).orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)

@@ -22,7 +22,7 @@ HISTORY_IDS = ["line_item_balance_id", "payment_processor_activity_id", "run_dt"
 
 # Whole numbers as the numeric derivations read them: digits, or digits
 # followed by exactly ".0".
-DIGITS_OR_DOT_ZERO = r"^-?[0-9]+(\.0)?$"
+DIGITS_OR_DOT_ZERO = r"^-?[0-9]+(\.0)?\z"
 
 
 def normalize_keys(extract: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def string_functions(history: DataFrame) -> DataFrame:
         index_of(order, "S").alias("order_s_pos"),
         substr0("bill_dt", 8, 10).alias("bill_day"),
         F.regexp_replace(order, "[^0-9]", "").alias("order_digits"),
-        order.rlike("^[JS]{2}[0-9]+$").alias("order_marked"),
+        order.rlike(r"^[JS]{2}[0-9]+\z").alias("order_marked"),
         F.concat("global_acct_id", F.lit("|"), "pm_id").alias("acct_pm"))
 
 

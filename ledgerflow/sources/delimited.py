@@ -18,6 +18,9 @@ from ledgerflow.functions.text import NUMBER
 # Field separator of production extracts (U+0005) and of published feeds.
 CONTROL_SEPARATOR = "\u0005"
 FEED_MARKER = "{^}"
+# What ends a line in written files.  Fields may hold line breaks, so a line
+# break alone would not tell where a row ends.
+LINE_END = "\u001e\n"
 
 
 def field_text(df: DataFrame, name: str) -> Column:
@@ -25,10 +28,8 @@ def field_text(df: DataFrame, name: str) -> Column:
     dtype = dict(df.dtypes)[name]
     c = F.col(name)
     if dtype in ("double", "float"):
-        plain = c.try_cast("decimal(38,10)").cast("string")
-        plain = F.regexp_replace(plain, r"0+$", "")
-        plain = F.regexp_replace(plain, r"\.$", ".0")
-        return F.when(F.isnan(c) | (F.abs(c) >= F.lit(1e27)), c.cast("string")).otherwise(plain)
+        plain = F.regexp_replace(F.format_string("%.10f", c), r"0+\z", "")
+        return F.when(c.isNotNull(), F.regexp_replace(plain, r"\.\z", ".0"))
     if dtype.startswith("timestamp"):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     if dtype == "date":
@@ -57,12 +58,19 @@ def render_feed(df: DataFrame) -> DataFrame:
     return df.select(F.concat(*parts).alias("line"))
 
 
-def read_delimited(spark: SparkSession, path: str, layout, separators=("|",)) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The rendered lines of written files, line breaks within fields included."""
+    return spark.read.option("lineSep", LINE_END).text(path).withColumnRenamed("value", "line")
+
+
+def read_delimited(spark: SparkSession, path: str, layout, separators=("|",),
+                   line_end: str | None = None) -> DataFrame:
     """Typed positional scan of text files with no header or quoting.
 
     Any of ``separators`` splits fields; missing trailing fields and
     empty fields are null, extra fields are ignored, and values that do
-    not convert to their layout type become null.
+    not convert to their layout type become null.  Lines end with a line
+    break or with ``line_end`` (LINE_END for files written here).
     """
     pattern = "|".join(re.escape(s) for s in separators)
     parts = F.split(F.col("value"), pattern, -1)
@@ -74,4 +82,5 @@ def read_delimited(spark: SparkSession, path: str, layout, separators=("|",)) ->
         elif dtype != "string":
             raw = raw.try_cast(dtype)
         cols.append(raw.alias(name))
-    return spark.read.text(path).select(*cols)
+    reader = spark.read.option("lineSep", line_end) if line_end else spark.read
+    return reader.text(path).select(*cols)

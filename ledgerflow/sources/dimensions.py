@@ -105,9 +105,9 @@ def _convert(field: Column, tag: str | None) -> Column:
     if tag == YMD:
         iso = F.concat_ws("-", F.substring(field, 1, 4), F.substring(field, 5, 2),
                           F.substring(field, 7, 2))
-        return F.when(field.rlike(r"^[0-9]{8}$"), iso.try_cast("date"))
+        return F.when(field.rlike(r"^[0-9]{8}\z"), iso.try_cast("date"))
     if tag == ISO:
-        return F.when(field.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), field.try_cast("date"))
+        return F.when(field.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), field.try_cast("date"))
     if tag == NUM:
         return F.when(field.rlike(NUMBER), field.try_cast("decimal(18,4)"))
     return field

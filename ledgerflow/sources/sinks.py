@@ -1,27 +1,18 @@
-"""Writers: dated segments with a commit log, delimited text and flat feeds.
-
-A dated segment is written into a fresh version folder and becomes
-visible only when a row naming that version is appended to the dataset's
-commit log.  Readers take the newest committed version of a day, so a
-rerun replaces the day completely (even with fewer or no rows), other
-days are never touched, a half-written version is never read, and no
-earlier file has to be deleted to get there.
+"""Writers: dated segments, delimited text and flat feeds.
+
+A dated segment is the folder ``run_dt=<day>`` of a data set.  A rerun
+replaces it completely, and any reader of partitioned data can use it.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerflow.session import checkpoint_dir
-from ledgerflow.sources.tables import as_date
-
-COMMITS = "_commits"
+from ledgerflow.sources.delimited import LINE_END, render_feed, render_lines
+from ledgerflow.sources.tables import as_date, path_exists
 
 
 def output_root(spark: SparkSession) -> str:
@@ -30,60 +21,37 @@ def output_root(spark: SparkSession) -> str:
     return configured or os.path.join(checkpoint_dir(spark), "published")
 
 
-def _version_path(root: str, day: _dt.date, version: str) -> str:
-    return os.path.join(root, f"run_dt={day.isoformat()}", f"version={version}")
+def segment_path(root: str, day) -> str:
+    return os.path.join(root, f"run_dt={as_date(day).isoformat()}")
 
 
 def write_segment(df: DataFrame, root: str, day, fmt: str = "parquet",
                   options: dict | None = None) -> str:
-    """Write one business day's rows as a new version, then commit it.
+    """Write one business day's rows as the whole content of the day's folder.
 
-    The commit row is appended only after the data write has finished,
-    so it doubles as the day's completion marker.
+    Spark's overwrite replaces what an earlier run of the day has left, also
+    if there are fewer rows or none now, and touches no other day.  Its
+    ``_SUCCESS`` file appears once all data is written and marks the day
+    complete.  ``df`` must not read the folder that it replaces.
     """
-    spark = df.sparkSession
-    day = as_date(day)
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = f"{stamp}-{uuid.uuid4().hex[:12]}"
-    path = _version_path(root, day, version)
-    writer = df.write.mode("errorifexists").format(fmt)
-    for key, value in (options or {}).items():
-        writer = writer.option(key, value)
-    writer.save(path)
-    commit = spark.createDataFrame(
-        [(day, version, fmt, path)], "run_dt date, version string, format string, path string")
-    commit.coalesce(1).write.mode("append").parquet(os.path.join(root, COMMITS))
+    path = segment_path(root, day)
+    df.write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
     return path
 
 
-def committed_versions(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed version of every day of a dataset."""
-    log = spark.read.parquet(os.path.join(root, COMMITS))
-    newest = Window.partitionBy("run_dt").orderBy(F.col("version").desc())
-    return (log.withColumn("_n", F.row_number().over(newest))
-            .where(F.col("_n") == 1).drop("_n"))
-
-
-def segment_location(spark: SparkSession, root: str, day) -> tuple[str, str] | None:
-    """Path and format of the committed version of ``day``, if any."""
-    day = as_date(day)
-    row = (committed_versions(spark, root).where(F.col("run_dt") == F.lit(day))
-           .select("path", "format").first())
-    return (row["path"], row["format"]) if row else None
+def is_complete(spark: SparkSession, root: str, day) -> bool:
+    """Whether a day's segment has been written to its end."""
+    return path_exists(spark, os.path.join(segment_path(root, day), "_SUCCESS"))
 
 
 def read_segment(spark: SparkSession, root: str, day, schema: str | None = None) -> DataFrame:
-    """The committed content of one day (empty with ``schema`` if none)."""
-    found = segment_location(spark, root, day)
-    if found is None:
+    """The complete content of one day (empty with ``schema`` if there is none)."""
+    if not is_complete(spark, root, day):
         if schema is None:
-            raise FileNotFoundError(f"no committed segment for {day} under {root}")
+            raise FileNotFoundError(f"no complete segment for {day} under {root}")
         return spark.createDataFrame([], schema)
-    path, fmt = found
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(segment_path(root, day))
 
 
 def publish(df: DataFrame, dataset: str, day, fmt: str = "parquet",
@@ -100,8 +68,7 @@ def publish(df: DataFrame, dataset: str, day, fmt: str = "parquet",
 def write_delimited(df: DataFrame, path: str, separator: str = "|",
                     codec: str | None = None) -> str:
     """Part-file text, fields joined by ``separator``, optionally compressed."""
-    from ledgerflow.sources.delimited import render_lines
-    writer = render_lines(df, separator).write.mode("errorifexists")
+    writer = render_lines(df, separator).write.mode("errorifexists").option("lineSep", LINE_END)
     if codec:
         writer = writer.option("compression", codec)
     writer.text(path)
@@ -114,9 +81,8 @@ def export_feed(df: DataFrame, path: str, single_file: bool = True) -> str:
     With ``single_file`` the rendered lines are written by one task as
     one file (the published form); the rendering itself stays parallel.
     """
-    from ledgerflow.sources.delimited import render_feed
     lines = render_feed(df)
     if single_file:
-        lines = lines.coalesce(1)
-    lines.write.mode("errorifexists").text(path)
+        lines = lines.repartition(1)
+    lines.write.mode("errorifexists").option("lineSep", LINE_END).text(path)
     return path

@@ -11,6 +11,7 @@ reader always sees whole, consistent totals.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.numbers import money
 from ledgerflow.plans.validation import validation_extract
 from ledgerflow.schemas import EXTRACT, ddl
+from ledgerflow.sources.tables import path_exists
 from ledgerflow.streaming.landing import ROCKSDB, stream_reader
 
 TOTALS_SCHEMA = ("run_dt date, lineitem string, trans_type string, row_count bigint, "
@@ -35,36 +37,40 @@ def streaming_totals(extract_rows: DataFrame) -> DataFrame:
         .cast("decimal(20,2)").alias("sum_trans_amt")))
 
 
-def _log(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(os.path.join(root, "_commits"))
-    except Exception:
-        return None  # nothing committed yet
+def _newest(spark: SparkSession, root: str, stream: str | None = None) -> DataFrame:
+    """The totals written last, by one stream if given; empty if there are none."""
+    log = os.path.join(root, "_commits")
+    if path_exists(spark, log):
+        versions = spark.read.parquet(log)
+        if stream:
+            versions = versions.where(F.col("stream") == stream)
+        newest = versions.orderBy(F.col("written").desc()).select("path").first()
+        if newest:
+            return spark.read.schema(TOTALS_SCHEMA).parquet(newest["path"])
+    return spark.createDataFrame([], TOTALS_SCHEMA)
 
 
 def current_totals(spark: SparkSession, root: str) -> DataFrame:
     """The newest committed totals (empty before the first batch)."""
-    log = _log(spark, root)
-    if log is None:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    newest = log.orderBy(F.col("batch_id").desc()).select("path").first()
-    return spark.read.schema(TOTALS_SCHEMA).parquet(newest["path"])
+    return _newest(spark, root)
 
 
-def _merge_batch(root: str):
+def _merge_batch(root: str, checkpoint: str):
+    """Replaces the totals of the groups that a batch has changed.
+
+    A batch carries whole totals, so one that is replayed after a crash is
+    merged again without harm.  A new checkpoint reads everything anew; its
+    totals start from nothing and don't mix with those of an earlier one.
+    """
     def merge(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        log = _log(spark, root)
-        if log is not None and log.where(F.col("batch_id") == batch_id).count():
-            return  # a replayed batch that was already committed
-        current = current_totals(spark, root)
-        keep = current.join(changed.select(*KEYS), [current[k].eqNullSafe(changed[k])
-                                                    for k in KEYS], "left_anti")
-        merged = keep.unionByName(changed.select(*current.columns))
-        target = os.path.join(root, "versions", f"batch={batch_id}-{uuid.uuid4().hex[:12]}")
-        merged.write.mode("errorifexists").parquet(target)
-        (spark.createDataFrame([(batch_id, target)], "batch_id bigint, path string")
-         .write.mode("append").parquet(os.path.join(root, "_commits")))
+        stream = spark.read.json(os.path.join(checkpoint, "metadata")).first()["id"]
+        current = _newest(spark, root, stream)
+        keep = current.join(changed.select(*KEYS), [current[k].eqNullSafe(changed[k]) for k in KEYS], "left_anti")
+        target = os.path.join(root, "versions", uuid.uuid4().hex)
+        keep.unionByName(changed.select(*current.columns)).write.parquet(target)
+        (spark.createDataFrame([(stream, time.time(), target)], "stream string, written double, path string")
+         .coalesce(1).write.mode("append").parquet(os.path.join(root, "_commits")))
     return merge
 
 
@@ -75,6 +81,6 @@ def run_control_totals_stream(spark: SparkSession, source: str, root: str, check
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     rows = stream_reader(spark, source, ddl(EXTRACT + [("run_dt", "date")]), max_files)
     query = (streaming_totals(rows).writeStream
-             .outputMode("update").foreachBatch(_merge_batch(root))
+             .outputMode("update").foreachBatch(_merge_batch(root, checkpoint))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

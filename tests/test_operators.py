@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import relational as rel
+from ledgerflow.operators import windows
 from ledgerflow.operators.grouping import rollup_with_representative
 from ledgerflow.operators.windows import ASC, DESC, dedup_by_key, number_rows, top_per_group
 from ledgerflow.sources import delimited, sinks
@@ -95,7 +96,7 @@ def test_delimited_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(1, "a", 12.5, dt.date(2026, 2, 1)), (2, None, None, None)],
                                ", ".join(f"{n} {t}" for n, t in layout))
     path = sinks.write_delimited(df, str(tmp_path / "text"), "|", codec="bzip2")
-    back = delimited.read_delimited(spark, path, layout)
+    back = delimited.read_delimited(spark, path, layout, line_end=delimited.LINE_END)
     assert sorted(back.collect(), key=lambda r: r.id) == sorted(df.collect(), key=lambda r: r.id)
 
 
@@ -115,7 +116,7 @@ def test_export_feed_single_file(spark, tmp_path):
     path = sinks.export_feed(df.repartition(3), str(tmp_path / "feed"))
     parts = [p for p in os.listdir(path) if p.startswith("part-")]
     assert len(parts) == 1
-    lines = sorted(r.value for r in spark.read.text(path).collect())
+    lines = sorted(r.line for r in delimited.read_lines(spark, path).collect())
     assert lines == ["1{^}a|b{^}1234.0{^}", "2{^}{^}-5.5{^}"]
 
 
@@ -159,3 +160,29 @@ def test_row_ids_number_copies(spark):
     assert len(set(ids)) == 53
     suffixes = sorted(int(i.rsplit("-", 1)[1]) for i in ids)
     assert suffixes == sorted(list(range(1, 51)) + [1, 2, 3])
+
+
+def test_first_of_group_by_text_in_ascending_order(spark):
+    rows = [(k, v, n) for k in (1, 2) for v, n in [("b", 1), ("a", 2), ("a", 3), ("é", 4)]] + [(3, None, 5), (3, "a", 6)]
+    df = spark.createDataFrame(rows, "k int, v string, n int")
+    found = {r.k: (r.v, r.n) for r in top_per_group(df, ["k"], [("v", ASC), ("n", DESC)]).collect()}
+    assert found == {1: ("a", 3), 2: ("a", 3), 3: (None, 5)}
+
+
+def test_equal_rows_are_numbered_by_several_tasks(spark, monkeypatch):
+    seen = {}
+    written = windows.written_table
+
+    def watch(df, name):
+        seen["tasks"] = written(df, name)
+        return seen["tasks"]
+
+    monkeypatch.setattr(windows, "written_table", watch)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    was = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # the rows are few enough for one task
+    df = spark.range(0, 200_000, 1, 4).select(F.lit("same").alias("k"))
+    numbered = number_rows(df, ["k"], [], rn="n")
+    assert numbered.agg(F.count_distinct("n"), F.max("n")).first()[:] == (200_000, 200_000)
+    assert seen["tasks"].select("_nr_pid").distinct().count() > 1
+    spark.conf.set(merging, was)

@@ -1,13 +1,11 @@
 """Segment writes, flat feeds and loader text."""
 
-import glob
-import os
-
 import pytest
 
-from conftest import assert_same_rows
+from table_comparison import assert_same_rows
 from ledgerflow.jobs import sinks as jobs
 from ledgerflow.sources import sinks
+from ledgerflow.sources.delimited import read_lines
 
 CASES = {
     "segment_write": (jobs.run_segment_write, jobs.SEGMENT_WRITE_SQL),
@@ -37,8 +35,8 @@ def test_rerun_replaces_only_its_day(spark, tmp_path):
     # Running the same day twice leaves the same content as running once.
     sinks.write_segment(day2, root, "2026-02-02")
     assert [r.id for r in sinks.read_segment(spark, root, "2026-02-02").collect()] == [3]
-    commits = sinks.committed_versions(spark, root).collect()
-    assert {str(r.run_dt) for r in commits} == {"2026-02-01", "2026-02-02"}
+    # A plain read of the data set gives exactly the rows of all days.
+    assert [(r.id, str(r.run_dt)) for r in spark.read.parquet(root).collect()] == [(3, "2026-02-02")]
 
 
 def test_uncommitted_day_reads_empty(spark, tmp_path):
@@ -47,16 +45,15 @@ def test_uncommitted_day_reads_empty(spark, tmp_path):
     assert sinks.read_segment(spark, root, "2026-02-03", schema="id bigint").count() == 0
 
 
-def test_loader_text_round_trip(spark, data_dir):
-    lines = jobs.run_delimited_write(spark, data_dir)
-    root = os.path.join(sinks.output_root(spark), "loader_text")
-    day = max(r.run_dt for r in sinks.committed_versions(spark, root).collect())
-    path, fmt = sinks.segment_location(spark, root, day)
-    assert fmt == "text" and glob.glob(os.path.join(path, "part-*.bz2"))
-    back = [r.value for r in spark.read.text(path).collect()]
-    rendered = [r.line for r in lines.collect()]
-    # Lines without an embedded newline read back unchanged; a newline
-    # inside a field (street text) splits its line in two.
-    assert sorted(x for x in rendered if "\n" not in x) == sorted(
-        x for x in back if x.count("\u0005") == 46)
-    assert len(back) == len(rendered) + sum(x.count("\n") for x in rendered)
+def test_written_lines_read_back_whole(spark, tmp_path):
+    rows = spark.createDataFrame([("1 Main St\nFlat 2", 0.0, 1e30), ("a|b\r\n", -5.5, None), (None, 1234.56, 1e-3)],
+                                 "street string, a double, b double")
+    expected = ["1 Main St\nFlat 2|0.0|1" + "0" * 30 + ".0", "a|b\r\n|-5.5|", "|1234.56|0.001"]
+    for codec in (None, "bzip2"):
+        path = sinks.write_delimited(rows, str(tmp_path / f"lines-{codec}"), "|", codec)
+        assert sorted(r.line for r in read_lines(spark, path).collect()) == sorted(expected)
+
+
+def test_loader_text_is_compressed(spark, data_dir):
+    assert jobs.run_delimited_write(spark, data_dir).inputFiles()[0].endswith(".bz2")
+    assert len(jobs.run_feed_export(spark, data_dir).inputFiles()) == 1

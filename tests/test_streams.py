@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from table_comparison import assert_same_rows
 from ledgerflow.jobs import streams as jobs
 from ledgerflow.schemas import EXTRACT, names
 from ledgerflow.sources.tables import read_table
@@ -53,3 +53,25 @@ def test_totals_survive_restarts(spark, data_dir, tmp_path):
     want = control_totals.streaming_totals(extract)
     assert got.subtract(want).count() == 0 and want.subtract(got).count() == 0
     assert got.agg(F.sum("row_count")).first()[0] == want.agg(F.sum("row_count")).first()[0]
+
+
+def test_totals_after_a_crash_and_with_a_new_checkpoint(spark, data_dir, tmp_path):
+    extract = read_table(spark, data_dir, "billing_extract").select(*names(EXTRACT), "run_dt")
+    incoming, root, ckpt = str(tmp_path / "in"), str(tmp_path / "totals"), tmp_path / "ck"
+    extract.coalesce(1).write.parquet(os.path.join(incoming, "b0"))
+    control_totals.run_control_totals_stream(spark, incoming + "/*", root, str(ckpt))
+    want = sorted(control_totals.current_totals(spark, root).collect(), key=str)
+    # Spark's own note of the finished batch is missing, as after a crash: the batch is replayed.
+    for note in [*(ckpt / "commits").glob("*0"), *(ckpt / "commits").glob(".*0.crc")]:
+        note.rename(tmp_path / note.name)
+    control_totals.run_control_totals_stream(spark, incoming + "/*", root, str(ckpt))
+    assert sorted(control_totals.current_totals(spark, root).collect(), key=str) == want
+    control_totals.run_control_totals_stream(spark, incoming + "/*", root, str(tmp_path / "new"))
+    assert sorted(control_totals.current_totals(spark, root).collect(), key=str) == want
+
+
+def test_unreadable_totals_are_an_error(spark, tmp_path):
+    (tmp_path / "_commits").mkdir()
+    (tmp_path / "_commits" / "part-0.parquet").write_text("damaged on purpose for the test")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        control_totals.current_totals(spark, str(tmp_path)).collect()
