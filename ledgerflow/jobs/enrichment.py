@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.jobs.sqltext import latest_day, trim
 from ledgerflow.plans import enrichment
-from ledgerflow.plans.receivables import PAYMENT_TYPES
+from ledgerflow.plans.activity_types import PAYMENT_TYPES
 from ledgerflow.schemas import EXTRACT, names
 from ledgerflow.sources.tables import for_day, latest_run_day, read_table
 

@@ -14,7 +14,7 @@ import duckdb
 TABLES = [
     "dim_feed_lines", "billing_extract", "recycle_queue", "balance_history",
     "credit_balances", "balance_statuses", "bad_debt_counts", "cash_credits",
-    "balance_impacts", "writeoffs", "bill_transactions", "payout_feed_lines",
+    "balance_impacts", "writeoffs", "bill_transactions", "payout_feed_lines", "accounts",
 ]
 
 
