@@ -8,6 +8,7 @@ from ledgerflow.jobs.sqltext import latest_day, trim
 from ledgerflow.plans import enrichment
 from ledgerflow.plans.activity_types import PAYMENT_TYPES
 from ledgerflow.schemas import EXTRACT, names
+from ledgerflow.sources.sinks import publish
 from ledgerflow.sources.tables import for_day, latest_run_day, read_table
 
 
@@ -67,4 +68,6 @@ def run_processor_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = read_table(spark, data_dir, "billing_extract")
     day = latest_run_day(extract)
     dims = Dimensions(read_table(spark, data_dir, "dim_feed_lines"))
-    return enrichment.resolve_processor(for_day(extract, day).select(*names(EXTRACT)), dims)
+    resolved = enrichment.resolve_processor(for_day(extract, day).select(*names(EXTRACT)), dims)
+    publish(resolved.dropped, "resolution_dropped", day)
+    return resolved.extract
