@@ -27,7 +27,7 @@ from ledgerflow.session import scratch_path
 from ledgerflow.sources.tables import read_table
 
 #: A segment is closed once it has this many tokens.
-SEGMENT_TOKENS = 2_000_000
+SEGMENT_TOKENS = 500_000
 #: Id after the last token of every document.
 END = 0
 

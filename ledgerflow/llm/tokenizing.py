@@ -21,9 +21,9 @@ from tokenizers import Tokenizer
 from ledgerflow.llm.words import LETTERS, buffers, hash_powers, range_codes, row_slices
 
 #: Texts are encoded in slices of about this many bytes.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 #: After this many different pieces an encoder starts its collection anew.
-MAX_PIECES = 1_000_000
+MAX_PIECES = 400_000
 #: Pieces are joined to strings of about this many bytes for the library.
 STRING_BYTES = 100_000
 
