@@ -2,13 +2,16 @@
 
 A byte-level BPE tokenizer first cuts a text into words and then encodes each
 word by itself.  So a text may be cut before any space that a word follows,
-and equal pieces have equal ids wherever they stand.  Each new piece goes
-through the tokenizers library once; the rest is looked up.
+and equal pieces have equal ids wherever they stand.  Tokens that the file adds
+to the vocabulary, such as the end of a text, are found before that and are
+pieces of their own.  Each new piece goes through the tokenizers library once;
+the rest is looked up.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import sys
 import types
 from collections.abc import Iterator
@@ -45,14 +48,21 @@ class TextEncoder:
 
     def __init__(self, tokenizer: str):
         self.library = Tokenizer.from_str(tokenizer)
-        self.library.encode_special_tokens = True
         settings = json.loads(tokenizer)
-        cut = settings["pre_tokenizer"] or {}
+        cut, added = settings["pre_tokenizer"] or {}, settings.get("added_tokens") or []
+        # Added tokens that depend on what surrounds them, or on each other, need whole texts.
+        plain = len({token["normalized"] for token in added}) < 2 and not any(
+            token["single_word"] or token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
         self.by_piece = (settings["normalizer"] is None and cut.get("type") == "ByteLevel"
-                         and cut.get("use_regex", True) and not cut.get("add_prefix_space"))
+                         and cut.get("use_regex", True) and not cut.get("add_prefix_space") and plain)
+        # As in the library, the longest of the tokens that start at a place counts.
+        contents = sorted((token["content"].encode() for token in added), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, contents))) if contents else None
         self.token_bytes = np.zeros(self.library.get_vocab_size() + 1, np.int64)
         for token, number in self.library.get_vocab().items():
             self.token_bytes[number] = len(token)  # one character stands for each byte
+        for token in added:
+            self.token_bytes[token["id"]] = len(token["content"].encode())
         self._forget()
 
     def _forget(self) -> None:
@@ -74,11 +84,13 @@ class TextEncoder:
                        np.concatenate([np.array(text.ids, np.int64) for text in found]))
 
     def _encode_pieces(self, data: np.ndarray, bounds: np.ndarray, powers) -> tuple[np.ndarray, np.ndarray]:
-        cuts = (data[:-1] == 0x20) & _WORD_STARTS[data[1:]]
-        starts = np.zeros(len(data), bool)
-        starts[:-1] = cuts
-        starts[bounds[:-1][np.diff(bounds) > 0]] = True
-        starts = np.flatnonzero(starts)
+        starts = np.zeros(len(data) + 1, bool)
+        starts[:-2] = (data[:-1] == 0x20) & _WORD_STARTS[data[1:]]
+        added = self._added_tokens(data, bounds)
+        starts[added[:, 0] - 1] = False  # to the library, the text before an added token ends there
+        starts[added] = True
+        starts[bounds[:-1]] = True
+        starts = np.flatnonzero(starts[:-1])
         ends = np.append(starts[1:], len(data))
         kinds, codes = pd.factorize(range_codes(LETTERS[data], starts, ends, powers))
         where = np.empty(len(codes), np.int64)
@@ -95,9 +107,17 @@ class TextEncoder:
         totals = np.concatenate(([0], np.cumsum(lengths)))[np.searchsorted(starts, bounds)]
         return np.diff(totals), self.ids[spread(self.starts[pieces], lengths)]
 
+    def _added_tokens(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Start and end of every added token that stands within one text."""
+        found = []
+        if self.added and self.added.search(data):
+            for first, last in zip(bounds.tolist(), bounds[1:].tolist()):
+                found += [match.span() for match in self.added.finditer(data, first, last)]
+        return np.array(found, np.int64).reshape(-1, 2)
+
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        """Encodes new pieces.  Those that start with a space are joined and told apart by their bytes."""
-        spaced = data[starts] == 0x20
+        """Encodes new pieces.  Those that start with a space and a word are joined and told apart by their bytes."""
+        spaced = (data[starts] == 0x20) & (ends - starts > 1) & _WORD_STARTS[data[np.minimum(starts + 1, len(data) - 1)]]
         order = np.concatenate((np.flatnonzero(spaced), np.flatnonzero(~spaced)))
         sizes = (ends - starts)[order]
         text = data[spread(starts[order], sizes)].tobytes()

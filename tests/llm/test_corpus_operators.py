@@ -168,7 +168,7 @@ def test_damaged_blocks_are_noticed():
 
 
 SPACES = ["  a  b ", "a\n b", "a\u00a0 b", "x \u00a0y", "it's  he'll 's", "\t\t x", " \n \n  ", "日本 \u3000語 テキ", "1 2  33 4a!! b??",
-          "<|endoftext|> x"]
+          "<|endoftext|> x", "a   <|endoftext|><|endoftext|> <|endoftext|>  b", "c <|endof", "text|> d", "e     ", "  f"]
 
 
 def test_pieces_have_the_ids_of_whole_texts():
@@ -176,7 +176,6 @@ def test_pieces_have_the_ids_of_whole_texts():
     encoder = tokenizing.TextEncoder(open(path, encoding="utf-8").read())
     texts = SPACES + ODD_TEXTS[:7] + [prose(i, 300) for i in range(40)] + SPACES
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     found = list(encoder.encode(pa.array(texts)))
     ids, counts = (np.concatenate([part[i] for part in found]) for i in (1, 0))
     ends = np.cumsum(counts)
@@ -192,7 +191,6 @@ def test_token_files_round_trip(spark, tmp_path, monkeypatch, by_id):
     path = str(tmp_path / "tokens")
     token_files.write_token_files(docs, path, token_files.default_tokenizer(), by_id)
     library = Tokenizer.from_file(token_files.default_tokenizer())
-    library.encode_special_tokens = True
     rows = sorted(token_files.read_token_files(spark, path).collect(), key=lambda row: row["start"])
     assert len(rows) == len(texts) and (not by_id or [row["doc_id"] for row in rows] == list(range(len(texts))))
     start = 0
