@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -33,20 +34,63 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Notices, with the label of their license.
-TEMPLATES = {
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+#: The usual notices of common licenses, with the label of the license.
+NOTICES = {
+    "licensed under the mit license": "mit",
+    "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
+    "with the license you may obtain a copy of the license at": "apache-2",
     "licensed under the apache license version 2 0": "apache-2",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "this work is licensed under the gnu general public license version 3": "gpl",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "redistribution and use in source and binary forms with or without modification are permitted provided that "
+    "the following conditions are met": "bsd",
+    "use of this source code is governed by a bsd style license that can be found in the license file": "bsd",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+    "documentation files": "mit",
+    "is licensed under the gnu general public license version 3": "gpl",
+    "you can redistribute it and or modify it under the terms of the gnu general public license "
+    "as published by the free software foundation": "gpl",
+    "is licensed under the gnu lesser general public license version 3": "lgpl",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license "
+    "as published by the free software foundation": "lgpl",
+    "is licensed under the gnu affero general public license version 3": "agpl",
+    "you can redistribute it and or modify it under the terms of the gnu affero general public license "
+    "as published by the free software foundation": "agpl",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl",
+    "the contents of this file are subject to the mozilla public license version 1 1": "mpl",
+    "permission is granted to copy distribute and or modify this document under the terms of the "
+    "gnu free documentation license": "gfdl",
+    **{f"licensed under creative commons {kind} license": label for label, kind in {
+        "cc-by": "attribution", "cc-by-sa": "attribution sharealike", "cc-by-nd": "attribution noderivatives",
+        "cc-by-nc": "attribution noncommercial", "cc-by-nc-sa": "attribution noncommercial sharealike",
+        "cc-by-nc-nd": "attribution noncommercial noderivatives"}.items()},
+    **{f"licensed under cc {kind} 4 0": f"cc-{kind.replace(' ', '-')}"
+       for kind in ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")},
+}
+#: Full texts of licenses; a file's name begins with the label.
+TEXTS = {path.read_text(encoding="utf-8"): path.name.split(".")[0]
+         for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
+TEMPLATES = NOTICES | TEXTS
+#: Licenses whose notices differ in little but the name, which must stand in the block word for word.
+_CC_ENDS = ("1", "2", "3", "4", "license", "international", "unported", "generic")
+NAMES = {
+    "mit": ["mit license", "permission is hereby granted", "software is provided as is"],  # "mit" is also German for "with"
+    # Texts of the other GNU licenses mention these two as well, but not in these words.
+    "gpl": ["under the gnu general public license", "terms of the gnu general public license",
+            "gnu general public license version 2 june 1991", "gnu general public license version 3 29 june 2007"],
+    "agpl": ["under the gnu affero general public license", "terms of the gnu affero general public license"],
+    "lgpl": ["gnu lesser general public license", "gnu library general public license"],
+    **{f"cc-{short.replace(' ', '-')}": [f"{name} {end}" for name in (f"cc {short}", long) for end in _CC_ENDS]
+       for short, long in {
+           "by": "creative commons attribution", "by sa": "attribution sharealike", "by nd": "attribution noderivatives",
+           "by nc": "attribution noncommercial", "by nc sa": "attribution noncommercial sharealike",
+           "by nc nd": "attribution noncommercial noderivatives"}.items()},
 }
 #: Share of a template's distinct words that a block must contain.
 CONTAINMENT = 0.9
-#: Blocks of this many words start at every half of it, so that each notice of
-#: up to half a block lies whole in one.
-BLOCK = 64
+#: Blocks start at every half of their length, so that each notice of up to half
+#: a block lies whole in one.  Half a block has at least this many words.
+HALF_BLOCK = 32
+#: A notice may be longer than its template by this factor.
+SPARE = 1.25
 
 _FOUND = "doc_id long, n_words long, n_base long, first_word long, last_word long, " \
     "base_labels string, labels string, score double"
@@ -71,13 +115,15 @@ class Template:
 
 @dataclass(frozen=True)
 class Scanner:
-    """Phrases as word codes, templates as ranks, the rank of each template word, and which ranks are in a prefix."""
+    """Phrases and names as word codes, templates by half their block's length, the rank of each template word,
+    and for each length which ranks are in a prefix."""
 
     phrases: list[tuple[np.ndarray, str]]
-    templates: list[Template]
+    names: dict[str, list[np.ndarray]]
+    templates: dict[int, list[Template]]
     words: np.ndarray
     ranks: np.ndarray
-    rare: np.ndarray
+    rare: dict[int, np.ndarray]
 
     def rank(self, codes: np.ndarray) -> np.ndarray:
         """The rank of each word among all template words; -1 for other words."""
@@ -88,18 +134,25 @@ class Scanner:
 def build_scanner(frequency: dict[int, int], phrases: dict[str, str], templates: dict[str, str],
                   containment: float) -> Scanner:
     """``frequency`` has the corpus count of template words by code; missing ones never occur."""
-    if max(len(_codes(text)) for text in templates) > BLOCK // 2:
-        raise ValueError(f"a template has more than {BLOCK // 2} words")
-    sets = {text: np.unique(_codes(text)) for text in templates}
+    codes = {text: _codes(text) for text in templates}
+    sets = {text: np.unique(found) for text, found in codes.items()}
     words = np.unique(np.concatenate(list(sets.values())))
     order = sorted(range(len(words)), key=lambda i: (frequency.get(int(words[i]), 0), int(words[i])))
     ranks = np.empty(len(words), np.int64)
     ranks[order] = np.arange(len(words))
-    built = [Template(label, tuple(sorted(ranks[np.searchsorted(words, sets[text])].tolist())),
-                      math.ceil(containment * len(sets[text]) - 1e-9)) for text, label in templates.items()]
-    rare = np.zeros(len(words) + 1, bool)  # the last stands for words of no template
-    rare[[rank for template in built for rank in template.prefix]] = True
-    return Scanner([(_codes(text), label) for text, label in phrases.items()], built, words, ranks, rare)
+    built: dict[int, list[Template]] = {}
+    for text, label in templates.items():
+        half = HALF_BLOCK
+        while half < SPARE * len(codes[text]):
+            half *= 2
+        built.setdefault(half, []).append(Template(
+            label, tuple(sorted(ranks[np.searchsorted(words, sets[text])].tolist())),
+            math.ceil(containment * len(sets[text]) - 1e-9)))
+    rare = {half: np.zeros(len(words) + 1, bool) for half in built}  # the last stands for words of no template
+    for half, group in built.items():
+        rare[half][[rank for template in group for rank in template.prefix]] = True
+    names = {label: [_codes(name) for name in found] for label, found in NAMES.items()}
+    return Scanner([(_codes(text), label) for text, label in phrases.items()], names, built, words, ranks, rare)
 
 
 def phrase_places(codes: np.ndarray, phrase: np.ndarray) -> np.ndarray:
@@ -110,26 +163,32 @@ def phrase_places(codes: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     return starts
 
 
-def block_matches(ranks: np.ndarray, scanner: Scanner) -> dict[str, float]:
-    """Best containment by label over all blocks of a text, given the ranks of its words."""
+def block_matches(codes: np.ndarray, ranks: np.ndarray, scanner: Scanner) -> dict[str, float]:
+    """Best containment by label over all blocks of a text, given the codes and ranks of its words."""
     best: dict[str, float] = {}
-    places = np.flatnonzero(scanner.rare[ranks])
-    half = BLOCK // 2
-    for block in np.unique(np.concatenate((places // half, np.maximum(places // half - 1, 0)))):
-        inside = np.unique(ranks[block * half:block * half + BLOCK])
-        inside = inside[inside >= 0].tolist()
-        position = {rank: i for i, rank in enumerate(inside)}
-        for template in scanner.templates:
-            if len(inside) < template.needed:
-                continue
-            first = next((i for i, rank in enumerate(template.prefix) if rank in position), None)
-            if first is None:
-                continue
-            if min(len(template.ranks) - first, len(inside) - position[template.ranks[first]]) < template.needed:
+    for half, templates in scanner.templates.items():
+        places = np.flatnonzero(scanner.rare[half][ranks]) // half
+        fewest = min(template.needed for template in templates)
+        for block in np.unique(np.concatenate((places, np.maximum(places - 1, 0)))):
+            stretch = slice(block * half, (block + 2) * half)
+            inside = np.unique(ranks[stretch])
+            inside = inside[inside >= 0].tolist()
+            if len(inside) < fewest:
                 continue
-            shared = sum(rank in position for rank in template.ranks)
-            if shared >= template.needed:
-                best[template.label] = max(best.get(template.label, 0.0), shared / len(template.ranks))
+            position = {rank: i for i, rank in enumerate(inside)}
+            for template in templates:
+                if len(inside) < template.needed:
+                    continue
+                first = next((i for i, rank in enumerate(template.prefix) if rank in position), None)
+                if first is None:
+                    continue
+                if min(len(template.ranks) - first, len(inside) - position[template.ranks[first]]) < template.needed:
+                    continue
+                shared = sum(rank in position for rank in template.ranks)
+                names = scanner.names.get(template.label)
+                if shared >= template.needed and (
+                        names is None or any(len(phrase_places(codes[stretch], name)) for name in names)):
+                    best[template.label] = max(best.get(template.label, 0.0), shared / len(template.ranks))
     return best
 
 
@@ -143,7 +202,7 @@ def _scan(scanner: Scanner):
                     places = [(phrase_places(codes, phrase), label) for phrase, label in scanner.phrases]
                     base = {label for found, label in places if len(found)}
                     found = np.concatenate([found for found, _ in places])
-                    close = block_matches(ranks[starts[i]:starts[i + 1]], scanner)
+                    close = block_matches(codes, ranks[starts[i]:starts[i + 1]], scanner)
                     rows.append((len(codes), len(found), int(found.min()) if len(found) else None,
                                  int(found.max()) if len(found) else None, ",".join(sorted(base)),
                                  ",".join(sorted(base | close.keys())),

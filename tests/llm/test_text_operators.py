@@ -119,6 +119,19 @@ def test_license_scan_finds_phrases_and_close_notices(spark):
     assert license_scan.find_licenses(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_license_scan_finds_standard_notices_and_full_texts(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by " \
+        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    creative = "This work is licensed under a Creative Commons {} 4.0 International License."
+    expected = [(gnu.format("General Public License"), "gpl"), (gnu.format("Lesser General Public License"), "lgpl"),
+                (creative.format("Attribution"), "cc-by"), (creative.format("Attribution-ShareAlike"), "cc-by-sa"),
+                ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl"),
+                *license_scan.TEXTS.items()]
+    texts = [prose(i, 70 * i) + " " + text + " " + prose(i + 50) for i, (text, _) in enumerate(expected)]
+    rows = by_id(license_scan.find_licenses(documents(spark, texts)))
+    assert [rows[i]["labels"] for i in range(len(texts))] == [label for _, label in expected]
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
