@@ -12,6 +12,9 @@ from ledgerflow.llm import decontamination, near_duplicates, quality_rules, sour
 from ledgerflow.session import scratch_path, written_table
 from ledgerflow.sources.tables import read_table
 
+#: Training data has no two documents that are this similar, in percent.
+SIMILARITY = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
@@ -20,7 +23,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves one document of each group of near-duplicates."""
-    return near_duplicates.keep_one_of_each(docs)
+    return near_duplicates.keep_one_of_each(docs, SIMILARITY)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ Groups of copies may be very large, so no bucket is ever expanded into pairs:
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,20 +32,51 @@ from ledgerflow.session import written_table
 from ledgerflow.sources.tables import read_table
 
 SHINGLE = 5
-#: Documents are linked from this Jaccard similarity on, in percent.
+#: Documents are linked from this Jaccard similarity on, in percent, unless a caller asks for another.
 SIMILARITY = 85
-#: A pair at 85 % similarity shares no bucket with a chance of 8e-7.
-BANDS, ROWS = 24, 5
-#: Of 120 coordinates, so many may differ in their last bit before a pair is
-#: out.  Nine differ on average at 85 % similarity; more than 27 do so with a
-#: chance of about 1e-7.
-MAX_BITS_APART = 27
+#: Coordinates of a signature.
+COORDINATES = 120
+#: A pair at just the wanted similarity shares no bucket with at most this chance.
+MISSED_BY_BUCKETS = 8e-7
+#: It differs in more last bits than are allowed with at most this chance.
+MISSED_BY_BITS = 2e-7
 #: Members of one block when a bucket is compared in blocks.
 BLOCK_ROWS = 512
 #: Ids up to this number (about 100 MB) are broadcast; more are joined by shuffle.
 BROADCAST_IDS = 2_000_000
 
 
+@dataclass(frozen=True)
+class Linking:
+    """What links two documents: ``similarity`` in percent, and how candidates for it are found.
+
+    A signature has ``bands`` of ``rows`` coordinates, and a pair is out once
+    more than ``bits_apart`` coordinates differ in their last bit.
+    """
+
+    similarity: int
+    bands: int
+    rows: int
+    bits_apart: int
+
+
+def linking(similarity: int) -> Linking:
+    """The longest bands and the fewest bits that miss a pair at ``similarity`` percent rarely enough."""
+    share = similarity / 100
+    rows = next((rows for rows in range(COORDINATES, 0, -1) if COORDINATES % rows == 0
+                 and (1 - share ** rows) ** (COORDINATES // rows) <= MISSED_BY_BUCKETS), None)
+    if rows is None:
+        raise ValueError(f"{COORDINATES} coordinates can't find pairs at {similarity} % similarity")
+    # Different coordinates have different last bits half of the time.
+    differ, bits, beyond = (1 - share) / 2, COORDINATES, 0.0
+    while bits:
+        beyond += math.comb(COORDINATES, bits) * differ ** bits * (1 - differ) ** (COORDINATES - bits)
+        if beyond > MISSED_BY_BITS:
+            break
+        bits -= 1
+    return Linking(similarity, COORDINATES // rows, rows, bits)
+
+
 def shingles(codes: np.ndarray) -> np.ndarray:
     """The sorted set of a text's shingles; a shorter text is one shingle, no words are none."""
     found = np.sort(grams(codes, min(SHINGLE, max(len(codes), 1))))
@@ -61,21 +94,21 @@ def _permute(x: np.ndarray, first: int, second: int) -> np.ndarray:
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """BANDS * ROWS coordinates for each non-empty set of shingles."""
+    """COORDINATES coordinates for each non-empty set of shingles."""
     scattered = _permute(np.concatenate(sets).astype(np.uint32), 0x85EBCA6B, 0xC2B2AE35)
     starts = np.concatenate(([0], np.cumsum([len(s) for s in sets])[:-1]))
-    result = np.empty((len(sets), BANDS * ROWS), np.uint32)
-    for shift in range(BANDS * ROWS):
+    result = np.empty((len(sets), COORDINATES), np.uint32)
+    for shift in range(COORDINATES):
         result[:, shift] = np.minimum.reduceat(
             _permute(scattered + np.uint32(shift), 0x7FEB352D, 0x846CA68B), starts)
     return result
 
 
-def bucket_keys(signature: np.ndarray) -> np.ndarray:
+def bucket_keys(signature: np.ndarray, rule: Linking) -> np.ndarray:
     """One bucket for each band of each signature."""
-    bands = signature.reshape(-1, BANDS, ROWS).astype(np.uint64)
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for i in range(ROWS):
+    bands = signature.reshape(-1, rule.bands, rule.rows).astype(np.uint64)
+    keys = np.arange(rule.bands, dtype=np.uint64)
+    for i in range(rule.rows):
         keys = mix(keys + bands[:, :, i])
     return keys
 
@@ -83,28 +116,30 @@ def bucket_keys(signature: np.ndarray) -> np.ndarray:
 _PRINTS = "doc_id long, n_shingles long, set_code binary, buckets array<long>, bits array<long>"
 
 
-def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fingerprint(rule: Linking) -> Callable:
     """For each text the size and a code of its set, its buckets and the last bits of its signature."""
-    weights = np.uint64(1) << np.arange(60, dtype=np.uint64)
-    for batch in batches:
-        sizes, codes, buckets, bits = [], [], [], []
-        for words in word_codes(batch.column("text"), NON_BLANK):
-            sets = [shingles(row) for row in words.by_row()]
-            sizes += [len(s) for s in sets]
-            codes += [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-            filled = [s for s in sets if len(s)]
-            if filled:
-                signature = signatures(filled)
-                last_bits = (signature & np.uint32(1)).reshape(len(filled), -1, 60).astype(np.uint64) @ weights
-                own = zip(bucket_keys(signature).view(np.int64), last_bits.view(np.int64))
-            for s in sets:
-                key, last = next(own) if len(s) else (None, None)
-                buckets.append(key)
-                bits.append(last)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(codes, pa.binary()),
-             pa.array(buckets, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "set_code", "buckets", "bits"])
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = np.uint64(1) << np.arange(60, dtype=np.uint64)
+        for batch in batches:
+            sizes, codes, buckets, bits = [], [], [], []
+            for words in word_codes(batch.column("text"), NON_BLANK):
+                sets = [shingles(row) for row in words.by_row()]
+                sizes += [len(s) for s in sets]
+                codes += [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
+                filled = [s for s in sets if len(s)]
+                if filled:
+                    signature = signatures(filled)
+                    last_bits = (signature & np.uint32(1)).reshape(len(filled), -1, 60).astype(np.uint64) @ weights
+                    own = zip(bucket_keys(signature, rule).view(np.int64), last_bits.view(np.int64))
+                for s in sets:
+                    key, last = next(own) if len(s) else (None, None)
+                    buckets.append(key)
+                    bits.append(last)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(codes, pa.binary()),
+                 pa.array(buckets, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_code", "buckets", "bits"])
+    return fingerprint
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,10 +150,10 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
 
-def _may_link(a: str, b: str) -> Column:
+def _may_link(a: str, b: str, rule: Linking) -> Column:
     """What a linked pair must meet: sizes near enough and few signature bits apart."""
-    return F.expr(f"""100 * least({a}.n_shingles, {b}.n_shingles) >= {SIMILARITY} * greatest({a}.n_shingles, {b}.n_shingles)
-        and bit_count({a}.bits[0] ^ {b}.bits[0]) + bit_count({a}.bits[1] ^ {b}.bits[1]) <= {MAX_BITS_APART}""")
+    return F.expr(f"""100 * least({a}.n_shingles, {b}.n_shingles) >= {rule.similarity} * greatest({a}.n_shingles, {b}.n_shingles)
+        and bit_count({a}.bits[0] ^ {b}.bits[0]) + bit_count({a}.bits[1] ^ {b}.bits[1]) <= {rule.bits_apart}""")
 
 
 def _small(ids: DataFrame) -> DataFrame:
@@ -149,28 +184,30 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = written_table(small.select("col.a", F.col("col.low").alias("b")).where("a != b").distinct(), "links")
 
 
-def _compare_blocks(key: tuple, rows: pa.Table) -> pa.Table:
+def _compare_blocks(rule: Linking) -> Callable:
     """Links between different components within two blocks of a bucket's members."""
-    first, second = key[1].as_py(), key[2].as_py()
-    block = rows["block"].to_numpy()
-    component, sizes = rows["component"].to_numpy().copy(), rows["n_shingles"].to_numpy()
-    bits = np.stack(rows["bits"].to_pylist()).astype(np.int64)
-    sets = [np.asarray(s.values) for s in rows["shingles"]]
-    others, found = np.flatnonzero(block == second), []
-    for i in np.flatnonzero(block == first):
-        apart = np.bitwise_count((bits[others] ^ bits[i]).view(np.uint64)).sum(axis=1)
-        fits = (100 * np.minimum(sizes[others], sizes[i]) >= SIMILARITY * np.maximum(sizes[others], sizes[i]))
-        for j in others[fits & (apart <= MAX_BITS_APART) & (component[others] != component[i])]:
-            if component[i] == component[j]:
-                continue
-            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * shared >= SIMILARITY * (sizes[i] + sizes[j] - shared):
-                found.append((component[i], component[j]))
-                component[component == component[j]] = component[i]
-    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
-
-
-def _link_components(members: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+    def compare(key: tuple, rows: pa.Table) -> pa.Table:
+        first, second = key[1].as_py(), key[2].as_py()
+        block = rows["block"].to_numpy()
+        component, sizes = rows["component"].to_numpy().copy(), rows["n_shingles"].to_numpy()
+        bits = np.stack(rows["bits"].to_pylist()).astype(np.int64)
+        sets = [np.asarray(s.values) for s in rows["shingles"]]
+        others, found = np.flatnonzero(block == second), []
+        for i in np.flatnonzero(block == first):
+            apart = np.bitwise_count((bits[others] ^ bits[i]).view(np.uint64)).sum(axis=1)
+            fits = (100 * np.minimum(sizes[others], sizes[i]) >= rule.similarity * np.maximum(sizes[others], sizes[i]))
+            for j in others[fits & (apart <= rule.bits_apart) & (component[others] != component[i])]:
+                if component[i] == component[j]:
+                    continue
+                shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * shared >= rule.similarity * (sizes[i] + sizes[j] - shared):
+                    found.append((component[i], component[j]))
+                    component[component == component[j]] = component[i]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+    return compare
+
+
+def _link_components(members: DataFrame, sets: DataFrame, components: DataFrame, rule: Linking) -> DataFrame:
     """Links (a, b) between components that share a bucket, found by comparing all their members there.
 
     The largest component of a bucket is not compared with itself.  Its
@@ -194,32 +231,33 @@ def _link_components(members: DataFrame, sets: DataFrame, components: DataFrame)
              .select("bucket", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
                      "block", "doc_id", "component", "n_shingles", "bits"))
     return dealt.join(sets, "doc_id").groupBy("bucket", "first", "second").applyInArrow(
-        _compare_blocks, "a long, b long").distinct()
+        _compare_blocks(rule), "a long, b long").distinct()
 
 
-def _links_by_center(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _links_by_center(members: DataFrame, sets: DataFrame, rule: Linking) -> DataFrame:
     """Confirmed links (a, b) of each bucket's members with the bucket's centre."""
     centers = members.where("draw = center")
-    pairs = (members.alias("x").join(centers.alias("y"), "bucket").where("x.doc_id != y.doc_id").where(_may_link("x", "y"))
+    pairs = (members.alias("x").join(centers.alias("y"), "bucket").where("x.doc_id != y.doc_id").where(_may_link("x", "y", rule))
              .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
     pairs = written_table(pairs, "candidates")
     shared = F.size(F.array_intersect("one", "two"))
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("two")), "b")
-            .where(100 * shared >= SIMILARITY * (F.size("one") + F.size("two") - shared)).select("a", "b"))
+            .where(100 * shared >= rule.similarity * (F.size("one") + F.size("two") - shared)).select("a", "b"))
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs`` (doc_id, text).
 
-    Words are separated by white space, with A-Z in lower case.  The
+    Documents are linked from ``similarity`` percent on.  Words are separated
+    by white space, with A-Z in lower case.  The
     component is named after its smallest id, and that document is the one
     kept.  Null and empty texts have no shingles and are linked with nothing.
     Rows with equal ids count as one document; a row without an id is kept
     and linked with nothing.
     """
-    texts = docs.select("doc_id", "text")
-    prints = written_table(texts.mapInArrow(_fingerprint, _PRINTS), "fingerprints")
+    rule, texts = linking(similarity), docs.select("doc_id", "text")
+    prints = written_table(texts.mapInArrow(_fingerprint(rule), _PRINTS), "fingerprints")
     classes = written_table(
         prints.where("doc_id is not null and n_shingles > 0").groupBy("set_code").agg(
             F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("n_shingles"),
@@ -233,8 +271,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     sets = written_table(texts.join(_small(involved), "doc_id", "left_semi").mapInArrow(
         _full_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "shingle-sets")
 
-    components = written_table(connected_components(_links_by_center(members, sets)), "components")
-    more = written_table(_link_components(members, sets, components), "component-links")
+    components = written_table(connected_components(_links_by_center(members, sets, rule)), "components")
+    more = written_table(_link_components(members, sets, components, rule), "component-links")
     merged = connected_components(more).select(F.col("node").alias("component"), F.col("component").alias("final"))
     components = components.union(more.select("a", "a")).union(more.select("b", "b")).groupBy("node").agg(
         F.min("component").alias("component"))
@@ -248,9 +286,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The rows of ``docs``, unchanged, without all but one of each group of near-duplicates."""
-    groups = written_table(group_near_duplicates(docs), "near-duplicates")
+    groups = written_table(group_near_duplicates(docs, similarity), "near-duplicates")
     gone = written_table(groups.where("not kept").select("doc_id").distinct(), "removed")
     kept = docs.join(_small(gone), "doc_id", "left_anti").select(*docs.columns)
     repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")

@@ -71,7 +71,7 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block_rows):
 
 def test_blocks_link_what_centres_have_missed(spark, monkeypatch):
     # Without any link by centres, all links must come from the comparison in blocks.
-    monkeypatch.setattr(near_duplicates, "_links_by_center", lambda members, sets: sets.sparkSession.createDataFrame([], "a long, b long"))
+    monkeypatch.setattr(near_duplicates, "_links_by_center", lambda members, sets, rule: sets.sparkSession.createDataFrame([], "a long, b long"))
     monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 7)
     texts = near_copies()
     expected = components(texts)
@@ -80,6 +80,23 @@ def test_blocks_link_what_centres_have_missed(spark, monkeypatch):
     assert all(row["component_id"] == expected[row["doc_id"]] for row in rows if expected[row["doc_id"]] in bigger)
 
 
+def test_pipeline_drops_copies_from_80_percent_on(spark):
+    found = [f"w{i}" for i in range(104)]  # 100 runs of five words; each exchanged word changes five of them
+    two, three = (" ".join("new" if i in places else word for i, word in enumerate(found)) for places in ({20, 50}, {20, 50, 80}))
+    docs = documents(spark, [" ".join(found), two])
+    assert 80 <= 100 * 90 / 110 < 85
+    assert near_duplicates.keep_one_of_each(docs).count() == 2
+    assert [row["doc_id"] for row in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()] == [0]
+    assert corpus_pipeline.keep_one_of_each(spark, documents(spark, [" ".join(found), three]), "").count() == 2
+
+
+@pytest.mark.parametrize("similarity, bands, rows", [(85, 24, 5), (80, 30, 4)])
+def test_pairs_are_missed_as_rarely_at_any_similarity(similarity, bands, rows):
+    rule = near_duplicates.linking(similarity)
+    assert (rule.bands, rule.rows) == (bands, rows)
+    assert (1 - (similarity / 100) ** rows) ** bands < 1e-6
+
+
 def test_near_duplicates_on_odd_tables(spark):
     docs = odd_documents(spark)
     kept = near_duplicates.keep_one_of_each(docs)
