@@ -137,9 +137,9 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     inside = NON_BLANK[data]
     change = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     edges = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(data))]
-    edges = np.unique(edges[inside[edges] & inside[edges - 1]])  # texts that meet without a blank
-    starts = np.union1d(change[inside[change]], edges)
-    ends = np.union1d(change[~inside[change]], edges)
+    edges = edges[inside[edges] & inside[edges - 1]]  # texts that meet without a blank
+    edges = edges[np.append(edges[1:] != edges[:-1], True)[:len(edges)]]
+    starts, ends = (np.sort(np.concatenate((change[inside[change] == begins], edges)), kind="stable") for begins in (True, False))
     starts = np.concatenate(([0], starts)) if len(data) and inside[0] else starts
     ends = np.concatenate((ends, [len(data)])) if len(data) and inside[-1] else ends
     codes, powers = np.zeros(len(starts), np.uint64), hash_powers(min(SLICE_BYTES, len(data)))

@@ -16,6 +16,7 @@ import os
 import sys
 import types
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -106,7 +107,9 @@ class PieceEncoder:
         self.library = SentencePieceProcessor(model_proto=model)
         if any(_MARK in piece.lstrip(_MARK) for piece in map(self.library.id_to_piece, range(len(self.library)))):
             raise ValueError("a piece of this tokenizer spans several words")
-        self.tokens = piece_tokens(self.library)
+        tokens = piece_tokens(self.library)
+        self.sizes = _lengths(tokens)
+        self.spelled = np.frombuffer(b"".join(tokens.get(i, b"") for i in range(len(self.sizes))), np.uint8)
         self.blank = self.library.piece_to_id(_MARK)
         self._forget()
 
@@ -115,15 +118,25 @@ class PieceEncoder:
         self.ids, self.starts, self.lengths = (np.zeros(0, np.int64) for _ in range(3))
         self.exact = np.zeros(0, bool)
 
-    def _learn(self, pieces: list[bytes]) -> None:
-        found = self.library.encode([piece[1:].decode() for piece in pieces], num_threads=1)
-        found = [ids or [self.blank] for ids in found]
-        exact = [b"".join(self.tokens.get(i, b"") for i in ids) == piece for ids, piece in zip(found, pieces)]
+    def _learn(self, text: bytes, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Encodes the pieces of ``text`` from ``starts`` to ``ends``."""
+        words = [text[a + 1:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
+        found = [ids or [self.blank] for ids in self.library.encode(words, num_threads=1)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
+        ids = np.fromiter(chain.from_iterable(found), np.int64, int(lengths.sum()))
+        firsts = np.cumsum(lengths) - lengths
+        # A piece is spelled exactly if its tokens have as many bytes, and the same ones.
+        sizes = np.add.reduceat(self.sizes[ids], firsts)
+        exact = sizes == ends - starts
+        right = ids[np.repeat(exact, lengths)]
+        spelled = self.spelled[spread((np.cumsum(self.sizes) - self.sizes)[right], self.sizes[right])]
+        written = np.frombuffer(text, np.uint8)[spread(starts[exact], sizes[exact])]
+        if exact.any():
+            exact[exact] = ~np.logical_or.reduceat(spelled != written, np.cumsum(sizes[exact]) - sizes[exact])
+        self.starts = np.concatenate((self.starts, len(self.ids) + firsts))
         self.lengths = np.concatenate((self.lengths, lengths))
-        self.ids = np.concatenate((self.ids, *(np.array(ids, np.int64) for ids in found)))
-        self.exact = np.concatenate((self.exact, np.array(exact, bool)))
+        self.ids = np.concatenate((self.ids, ids))
+        self.exact = np.concatenate((self.exact, exact))
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text its number of ids and whether they spell it exactly, and all ids."""
@@ -140,12 +153,14 @@ class PieceEncoder:
         if len(self.known) > MAX_PIECES:
             self._forget()
         codes = codes.tolist()
-        new = [i for i, code in enumerate(codes) if code not in self.known]
+        places = list(map(self.known.get, codes))
+        new = [i for i, place in enumerate(places) if place is None]
         if new:
-            text = data.tobytes()
-            self._learn([text[a:b] for a, b in zip(starts[where[new]].tolist(), ends[where[new]].tolist())])
-            self.known.update(zip((codes[i] for i in new), range(len(self.known), len(self.known) + len(new))))
-        pieces = np.fromiter((self.known[code] for code in codes), np.int64, len(codes))[kinds]
+            first = len(self.starts)
+            self._learn(data.tobytes(), starts[where[new]], ends[where[new]])
+            for place, i in enumerate(new, first):
+                places[i] = self.known[codes[i]] = place
+        pieces = np.array(places, np.int64)[kinds]
         edges, lengths = np.searchsorted(starts, bounds), self.lengths[pieces]
         counts = np.diff(np.concatenate(([0], np.cumsum(lengths)))[edges])
         wrong = np.diff(np.concatenate(([0], np.cumsum(~self.exact[pieces])))[edges])
@@ -307,27 +322,39 @@ def count_pairs(aligned: DataFrame, v: Vocabularies) -> DataFrame:
 
 # ------------------------------------------------------------ documents against the corpus
 
-def group_texts(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> bytes:
-    """A document's groups as ``a1,a2|b1;a3|b2,b3``: ids of the first, then of the second tokenizer."""
+def _written_numbers(most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The decimal digits of all numbers below ``most``, in six places with one left free, and how many each has."""
+    numbers = np.arange(most)[:, None]
+    powers = 10 ** np.arange(5, -1, -1)
+    digits = np.zeros((most, 7), np.uint8)
+    digits[:, :6] = numbers // powers % 10 + ord("0")
+    return digits, np.maximum((numbers >= powers).sum(1), 1)
+
+
+def group_texts(numbers: tuple[np.ndarray, np.ndarray], a: np.ndarray, b: np.ndarray,
+                a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Groups as ``a1,a2|b1;a3|b2,b3;``: ids of the first, then of the second tokenizer.
+
+    Returns the bytes of all groups in turn, and where each group ends.
+    """
     sizes = np.column_stack((a_sizes, b_sizes)).ravel()
     ends = np.cumsum(sizes)
     ids = np.empty(len(a) + len(b), np.int64)
     from_second = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
     ids[~from_second], ids[from_second] = a, b
-    marks = np.full(len(ids), ord(","), np.uint8)
-    marks[ends[0::2] - 1], marks[ends[1::2] - 1] = ord("|"), ord(";")
-    # Seven places for each id and its mark, of which leading zeros are then dropped.
-    digits = np.empty((len(ids), 7), np.uint8)
-    digits[:, 6] = marks
-    keep = np.ones(digits.shape, bool)
-    for place in range(6):
-        digits[:, 5 - place] = ids // 10 ** place % 10 + ord("0")
-        keep[:, 5 - place] = (ids >= 10 ** place) | (place == 0)
-    return digits[keep].tobytes()[:-1]
+    digits, lengths = numbers[0][ids], numbers[1][ids]
+    digits[:, 6] = ord(",")
+    digits[ends[0::2] - 1, 6], digits[ends[1::2] - 1, 6] = ord("|"), ord(";")
+    return digits[_SHOWN[lengths]], np.cumsum(lengths + 1)[ends[1::2] - 1]
+
+
+#: For a number of so many digits, which of the seven places are written.
+_SHOWN = np.arange(7) >= 6 - np.arange(7)[:, None]
 
 
 def _compare(v: Vocabularies, pairs: np.ndarray, documents: np.ndarray, best: np.ndarray):
     missing = pa.struct([("pair", pa.int64()), ("links", pa.int64())])
+    numbers = _written_numbers(max(len(v.first_lengths), len(v.second_lengths)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small_batches(batches):
@@ -337,16 +364,15 @@ def _compare(v: Vocabularies, pairs: np.ndarray, documents: np.ndarray, best: np
             docs, found, links = _distinct(docs, found)
             at = np.minimum(np.searchsorted(pairs, found), max(len(pairs) - 1, 0))
             here = pairs[at] == found if len(pairs) else np.zeros(len(found), bool)
-            sums, hits = np.zeros(n, np.int64), np.zeros(n, np.int64)
-            np.add.at(sums, docs[here], links[here] * documents[at[here]])
-            np.add.at(hits, docs[here], links[here] * best[at[here]])
+            edges = np.searchsorted(docs, np.arange(n + 1))
+            total = lambda values: np.diff(np.concatenate(([0], np.cumsum(values)))[edges])
+            known = links * here
+            sums, hits = (total(known * of[at] if len(pairs) else known) for of in (documents, best))
             rest = pa.StructArray.from_arrays([pa.array(found[~here]), pa.array(links[~here])], fields=list(missing))
             lists = [_ids(batch.column(name)) for name in ("first_ids", "second_ids", "first_sizes", "second_sizes")]
-            edges = [np.concatenate(([0], np.cumsum(counts))) for counts, _ in lists]
-            digests = []
-            for i in range(n):
-                parts = [values[edge[i]:edge[i + 1]] for (_, values), edge in zip(lists, edges)]
-                digests.append(hashlib.sha256(group_texts(*parts)).hexdigest() if len(parts[0]) else "")
+            text, ends = group_texts(numbers, *(values for _, values in lists))
+            ends = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(lists[2][0])))].tolist()
+            digests = [hashlib.sha256(text[a:b - 1]).hexdigest() if a < b else "" for a, b in zip(ends, ends[1:])]
             offsets = np.concatenate(([0], np.cumsum(np.bincount(docs[~here], minlength=n))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row"), *(pa.array(lists[i][0], pa.int64()) for i in (0, 1, 2)),
