@@ -25,6 +25,8 @@ from ledgerflow.sources.tables import read_table
 SEQUENCE_TOKENS = 1024
 #: Short pieces that are packed together, on average; more leave less padding and need more memory.
 GROUP_PIECES = 4096
+#: Different words whose ids a Python worker keeps; the files that a task writes need memory too.
+KNOWN_WORDS = 250_000
 
 _PIECES = "start long, length long, doc_tokens long, ids array<int>"
 _LISTS = "starts array<long>, lengths array<long>, doc_tokens array<long>, ids array<int>"
@@ -32,7 +34,7 @@ _LISTS = "starts array<long>, lengths array<long>, doc_tokens array<long>, ids a
 
 def _cut_documents(tokenizer: str, end: int, size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer)
+        encoder = worker_encoder(tokenizer, KNOWN_WORDS)
         for batch in batches:
             row = 0
             for counts, ids in encoder.encode(batch.column("text")):

@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from ledgerflow.llm.tokenizing import MAX_PIECES, SLICE_BYTES, TextEncoder, spread
+from ledgerflow.llm.tokenizing import SLICE_BYTES, TextEncoder, spread
 from ledgerflow.llm.words import LETTERS, buffers, hash_powers, range_codes, row_slices
 from ledgerflow.session import written_table
 from ledgerflow.sources.tables import read_table
 
 #: At most this many pairs, the most frequent ones, are sent to every task.
 FREQUENT_PAIRS = 1 << 21
+#: Different words whose ids a Python worker keeps, for each of the two tokenizers.
+KNOWN_WORDS = 250_000
 #: A task passes its counts of other pairs on after about this many.
 WAITING_PAIRS = 1 << 21
 
@@ -150,7 +152,7 @@ class PieceEncoder:
         kinds, codes = pd.factorize(range_codes(LETTERS[data], starts, ends, hash_powers(len(data))))
         where = np.empty(len(codes), np.int64)
         where[kinds[::-1]] = np.arange(len(kinds))[::-1]
-        if len(self.known) > MAX_PIECES:
+        if len(self.known) > KNOWN_WORDS:
             self._forget()
         codes = codes.tolist()
         places = list(map(self.known.get, codes))
@@ -171,7 +173,7 @@ def _worker_encoders(first: str, second: bytes) -> tuple[TextEncoder, PieceEncod
     """The encoders of this Python process, which serve all of its tasks."""
     kept = sys.modules.setdefault("ledgerflow_worker_pair", types.ModuleType("ledgerflow_worker_pair"))
     if getattr(kept, "files", None) != (first, second):
-        kept.files, kept.encoders = (first, second), (TextEncoder(first), PieceEncoder(second))
+        kept.files, kept.encoders = (first, second), (TextEncoder(first, KNOWN_WORDS), PieceEncoder(second))
     return kept.encoders
 
 

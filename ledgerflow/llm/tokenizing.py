@@ -25,7 +25,7 @@ from ledgerflow.llm.words import LETTERS, buffers, hash_powers, range_codes, row
 
 #: Texts are encoded in slices of about this many bytes.
 SLICE_BYTES = 1 << 18
-#: After this many different pieces an encoder starts its collection anew.
+#: An encoder keeps about this many different pieces.
 MAX_PIECES = 1_000_000
 #: Pieces are joined to strings of about this many bytes for the library.
 STRING_BYTES = 100_000
@@ -44,9 +44,13 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Encodes columns of texts; ``tokenizer`` is the content of a tokenizer's JSON file."""
+    """Encodes columns of texts; ``tokenizer`` is the content of a tokenizer's JSON file.
 
-    def __init__(self, tokenizer: str):
+    After ``most_pieces`` different pieces it starts its collection anew.
+    """
+
+    def __init__(self, tokenizer: str, most_pieces: int = MAX_PIECES):
+        self.most_pieces = most_pieces
         self.library = Tokenizer.from_str(tokenizer)
         settings = json.loads(tokenizer)
         cut, added = settings["pre_tokenizer"] or {}, settings.get("added_tokens") or []
@@ -95,7 +99,7 @@ class TextEncoder:
         kinds, codes = pd.factorize(range_codes(LETTERS[data], starts, ends, powers))
         where = np.empty(len(codes), np.int64)
         where[kinds[::-1]] = np.arange(len(kinds))[::-1]
-        if len(self.known) > MAX_PIECES:
+        if len(self.known) > self.most_pieces:
             self._forget()
         codes = codes.tolist()
         new = np.array([i for i, code in enumerate(codes) if code not in self.known], np.int64)
@@ -137,13 +141,13 @@ class TextEncoder:
         self.lengths = np.concatenate((self.lengths, lengths))
 
 
-def worker_encoder(tokenizer: str) -> TextEncoder:
+def worker_encoder(tokenizer: str, most_pieces: int = MAX_PIECES) -> TextEncoder:
     """The encoder of this Python process, with all pieces it has met so far.
 
     A Python worker serves many tasks, but gets this module's code anew with
     each, so the encoder is kept among the process's modules.
     """
     kept = sys.modules.setdefault("ledgerflow_worker", types.ModuleType("ledgerflow_worker"))
-    if getattr(kept, "tokenizer", None) != tokenizer:
-        kept.tokenizer, kept.encoder = tokenizer, TextEncoder(tokenizer)
+    if getattr(kept, "tokenizer", None) != (tokenizer, most_pieces):
+        kept.tokenizer, kept.encoder = (tokenizer, most_pieces), TextEncoder(tokenizer, most_pieces)
     return kept.encoder
