@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import os
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.jobs.sqltext import feed_cte, latest_day, money, trim
 from ledgerflow.operators.rowid import with_row_id
-from ledgerflow.plans import ledger
+from ledgerflow.plans import backfill, ledger, reject_repair
 from ledgerflow.schemas import EXTRACT, RECYCLE, names
 from ledgerflow.sources.dimensions import Dimensions
 from ledgerflow.sources.recycle import latest_recycle_day, read_previous_segment
-from ledgerflow.sources.sinks import publish
+from ledgerflow.sources.sinks import output_root, publish, write_segments
 from ledgerflow.sources.tables import for_day, latest_run_day, read_table, table_path
 
 DAY = latest_day()
@@ -176,6 +179,12 @@ def run_dated_dimension_resolve(spark: SparkSession, data_dir: str) -> DataFrame
     return ledger.dated_dimension_resolve(ledger.stage_facts(extract, recycled, day), dims)
 
 
+def resolved_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest day's staged rows with their dimension matches."""
+    extract, recycled, dims, day = _inputs(spark, data_dir)
+    return ledger.resolve_dimensions(ledger.stage_facts(extract, recycled, day), dims)
+
+
 def _ledger_day(spark: SparkSession, data_dir: str):
     extract, recycled, dims, day = _inputs(spark, data_dir)
     return ledger.build_ledger(extract, recycled, dims, day), day
@@ -184,6 +193,7 @@ def _ledger_day(spark: SparkSession, data_dir: str):
 def run_ledger_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's fact: insert feed and merge feed, labelled by feed."""
     built, day = _ledger_day(spark, data_dir)
+    # Both feeds are parts of the same written facts.
     insert = publish(built.feeds.insert, "ledger_insert_feed", day)
     merge = publish(built.feeds.merge, "ledger_merge_feed", day)
     return (insert.withColumn("feed", F.lit("insert"))
@@ -191,8 +201,9 @@ def run_ledger_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_recycle_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest day's rejected rows, published for the day on which they are due."""
     built, day = _ledger_day(spark, data_dir)
-    return publish(built.recycle, "recycle_queue_out", day)
+    return publish(built.recycle, "recycle_queue_out", day + timedelta(days=1))
 
 
 def run_reject_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,19 +219,15 @@ def run_row_id_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_daily_ledger_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage for the newest landed day; one row per published dataset."""
-    import os
     from ledgerflow.plans import daily
-    from ledgerflow.sources.sinks import output_root
     tables = daily.LandingTables(spark, data_dir)
     day = latest_run_day(tables.table("billing_extract"))
     return daily.daily_ledger_run(tables, day, os.path.join(output_root(spark), "daily"))
 
 
 def run_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger rerun for every landed day in order, rejects chained forward."""
-    import os
+    """The ledger rerun for every landed day, rejects tried again on each later one."""
     from ledgerflow.plans import daily
-    from ledgerflow.sources.sinks import output_root
     tables = daily.LandingTables(spark, data_dir)
     return daily.daily_backfill(tables, daily.run_days(tables),
                                 os.path.join(output_root(spark), "backfill"))
@@ -236,3 +243,31 @@ def run_reject_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows and amounts per failed check and age for the newest day."""
     built, _ = _ledger_day(spark, data_dir)
     return ledger.reject_aging(built.resolved)
+
+
+def run_ledger_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standing ledger table after the facts of every landed day.
+
+    A day's facts are kept as its own segment, which a rerun of the day
+    replaces, so they are in the table once.
+    """
+    extract = read_table(spark, data_dir, "billing_extract")
+    days = [row["run_dt"] for row in extract.select("run_dt").distinct().collect()]
+    resolved = backfill.resolve_days(extract, read_table(spark, data_dir, "recycle_queue"),
+                                     Dimensions(read_table(spark, data_dir, "dim_feed_lines")), days)
+    facts, postings = backfill.posted_facts(resolved), os.path.join(output_root(spark), "ledger_postings")
+    write_segments(facts, postings, days)
+    posted = spark.read.schema(facts.schema).parquet(postings)
+    return publish(backfill.ledger_table(posted), "ledger_table", max(days))
+
+
+def run_dimension_repair_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension keys that hold back the newest day's rejected rows."""
+    dims = Dimensions(read_table(spark, data_dir, "dim_feed_lines"))
+    return reject_repair.dimension_repair_list(resolved_day(spark, data_dir), dims)
+
+
+def run_reject_nearest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest dimension version of each of the newest day's rows that miss one by its date."""
+    dims = Dimensions(read_table(spark, data_dir, "dim_feed_lines"))
+    return reject_repair.reject_nearest_version(resolved_day(spark, data_dir), dims)

@@ -10,8 +10,8 @@
 3. ``ledger_measures`` fans accepted rows out over their matches and
    computes bill keys, ledger segments and signed amounts in currency
    units.
-4. ``ledger_rollup`` sums to the fact grain, rounds half-even and splits
-   the insert feed (new rows) from the merge feed (recycled rows).
+4. ``ledger_facts`` sums to the fact grain, rounds half-even and tells the
+   insert feed (new rows) from the merge feed (recycled rows).
 5. ``recycle_rejects`` and ``diagnose_rejects`` turn the rejected rows
    into tomorrow's recycle input and one explanation row per failed check.
 """
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from ledgerflow.operators.lookups import (
 )
 from ledgerflow.operators.windows import DESC
 from ledgerflow.schemas import RECYCLE, conform, names
-from ledgerflow.session import checkpoint_dir
+from ledgerflow.session import checkpoint_dir, written_table
 from ledgerflow.sources.dimensions import Dimensions
 from ledgerflow.sources.tables import as_date
 
@@ -50,13 +51,24 @@ def _drop_newlines(c) -> Column:
 
 
 def stage_facts(extract: DataFrame, recycled: DataFrame, day) -> DataFrame:
-    """The day's extract rows in the recycle layout, plus the recycled rows.
+    """The day's extract rows in the recycle layout, plus the recycled rows, which keep their
+    own segment date and count."""
+    return extract.select(*_staged_columns(F.lit(as_date(day)))).unionByName(conform(recycled, RECYCLE))
+
+
+def stage_days(extract: DataFrame, recycled: DataFrame) -> DataFrame:
+    """``stage_facts`` for every day that either input has, with the day as ``run_dt``."""
+    return (extract.select(*_staged_columns(F.col("run_dt")), "run_dt")
+            .unionByName(recycled.select(*[F.col(n).cast(t).alias(n) for n, t in RECYCLE], "run_dt")))
+
+
+def _staged_columns(segment: Column) -> list[Column]:
+    """Extract rows in the recycle layout, for the given segment date.
 
     Codes are trimmed and defaulted, dates cut to ``yyyy-MM-dd``, the
     instrument is the routing number unless it is blank or ``-1`` (then
     the account number), divisions lose leading zeros and names and
-    street lose newlines.  Recycled rows keep their own segment date and
-    count.
+    street lose newlines.
     """
     def default(c, value):
         return F.coalesce(ctl_trim(c), F.lit(value))
@@ -67,7 +79,7 @@ def stage_facts(extract: DataFrame, recycled: DataFrame, day) -> DataFrame:
     street_cut = F.when(street.endswith(","), F.expr("substring(street, 1, length(street) - 1)")) \
         .otherwise(street)
     mapped = {
-        "segment_dt": F.lit(as_date(day)),
+        "segment_dt": segment,
         "global_acct_id": ctl_trim("global_acct_id"),
         "payment_acct": default("obi_acct", "-1"),
         "payment_method_id": F.col("pm_id"),
@@ -92,9 +104,7 @@ def stage_facts(extract: DataFrame, recycled: DataFrame, day) -> DataFrame:
         "street": ctl_trim(_drop_newlines(street_cut)),
         "ext_transaction_init_dt": F.col("ext_transaction_init_dt").cast("string"),
     }
-    staged = extract.select(*[
-        (mapped[n] if n in mapped else F.col(n)).cast(t).alias(n) for n, t in RECYCLE])
-    return staged.unionByName(conform(recycled, RECYCLE))
+    return [(mapped[n] if n in mapped else F.col(n)).cast(t).alias(n) for n, t in RECYCLE]
 
 
 # ---------------------------------------------------------------- checks
@@ -156,7 +166,7 @@ DESCRIPTIONS = {c.code: f"{c.dimension} lookup mismatch" for c in CHECKS}
 DESCRIPTIONS[LEDGER_ID_CODE] = "line_item_glid_map lookup mismatch"
 
 
-def _hit(code: str) -> str:
+def hit_flag(code: str) -> str:
     return f"hit_{code}"
 
 
@@ -253,9 +263,9 @@ def resolve_dimensions(staged: DataFrame, dims: Dimensions) -> DataFrame:
         hit = f"{_matches(check.code)} IS NOT NULL"
         if check.code == "20":
             hit = f"({hit} OR write_off_reason_code IS NULL OR write_off_reason_code = '-1')"
-        hits.append(f"{hit} AS {_hit(check.code)}")
-    hits.append(f"{_matches(LEDGER_ID_CODE)} IS NOT NULL AS {_hit(LEDGER_ID_CODE)}")
-    gates = " AND ".join(_hit(c.code) for c in CHECKS if c.gates) + f" AND {_hit(LEDGER_ID_CODE)}"
+        hits.append(f"{hit} AS {hit_flag(check.code)}")
+    hits.append(f"{_matches(LEDGER_ID_CODE)} IS NOT NULL AS {hit_flag(LEDGER_ID_CODE)}")
+    gates = " AND ".join(hit_flag(c.code) for c in CHECKS if c.gates) + f" AND {hit_flag(LEDGER_ID_CODE)}"
     hint = f"/*+ BROADCAST({', '.join(hints)}) */ " if hints else ""
     staged_cols = ", ".join(f"s.`{c}`" for c in staged.columns + ["_applied"])
     source = f"(SELECT *, {default_rows} AS _default_rows FROM {staged_view})"
@@ -275,10 +285,7 @@ def dated_dimension_resolve(staged: DataFrame, dims: Dimensions) -> DataFrame:
     leaves its keys null with the flag false.
     """
     resolved = resolve_dimensions(staged, dims)
-    matches = {_matches(c.code): list(c.values) for c in CHECKS if c.values}
-    matches[_matches(LEDGER_ID_CODE)] = ["glid", "gl_seg_desc"]
-    unused = [_matches(c.code) for c in CHECKS if not c.values]
-    out = explode_product(resolved.drop(*unused, "_applied"), matches,
+    out = explode_product(resolved.drop(*FLAG_ONLY, "_applied"), _posting_matches(),
                           level_cols={_matches(LEDGER_ID_CODE): "glid_tier"},
                           keep_unmatched=True)
     return out
@@ -321,19 +328,36 @@ def signed_units(amount: Column, factor: Column | None = None) -> Column:
     return units.cast(MONEY)
 
 
-def ledger_measures(accepted: DataFrame) -> DataFrame:
+#: Matches of checks that only tell a hit from a miss.
+FLAG_ONLY = [_matches(c.code) for c in CHECKS if not c.values]
+
+
+def _posting_matches() -> dict[str, list[str]]:
+    """The match arrays over which an accepted row fans out, with the values taken from them."""
+    return {_matches(c.code): list(c.values) for c in CHECKS if c.values} | {
+        _matches(LEDGER_ID_CODE): ["glid", "gl_seg_desc"]}
+
+
+def fan_out() -> Column:
+    """How many rows ``ledger_measures`` makes of an accepted row."""
+    times = F.lit(1).cast("bigint")
+    for matches in _posting_matches():
+        times = times * F.size(matches)
+    return times
+
+
+def ledger_measures(accepted: DataFrame, keep: tuple = ()) -> DataFrame:
     """Fan accepted rows out over their matches and compute measures.
 
     Produces the enriched layout: keys from the dimensions, bill key,
     ledger segment, amounts in currency units signed by the line-item
     factors (paid is the paid factor times the transaction amount) and
-    the paid date defaulted to the applied date.
+    the paid date defaulted to the applied date.  The columns ``keep`` come
+    first, unchanged.
     """
-    matches = {_matches(c.code): list(c.values) for c in CHECKS if c.values}
-    matches[_matches(LEDGER_ID_CODE)] = ["glid", "gl_seg_desc"]
-    rows = explode_product(accepted, matches)
+    rows = explode_product(accepted, _posting_matches())
     return rows.select(
-        "segment_dt", "global_acct_id", "payment_acct", "ar_payment_method_id",
+        *keep, "segment_dt", "global_acct_id", "payment_acct", "ar_payment_method_id",
         F.col("payment_method_key").alias("payment_method_id"),
         bill_key(text_date("billed_dt"), F.col("cycle"), F.col("subscription_ind")).alias("billkey"),
         "billed_dt", "transaction_type_code", "retry_count", "return_code_key",
@@ -409,31 +433,46 @@ FACT_AMOUNTS = ["charge_amount", "billed_amount", "trans_amount", "nb_amount", "
                 "paid_amount", "tax_amount"]
 
 
-@dataclass
 class LedgerFeeds:
-    insert: DataFrame   # facts of rows staged for the first time
-    merge: DataFrame    # facts of recycled rows
+    """The day's facts, summed once and written, in two feeds."""
+
+    def __init__(self, facts: DataFrame):
+        self._facts = facts
+
+    @cached_property
+    def written(self) -> DataFrame:
+        return written_table(self._facts, "ledger-facts")
+
+    def _feed(self, name: str) -> DataFrame:
+        return self.written.where(F.col("feed") == name).drop("feed")
+
+    @property
+    def insert(self) -> DataFrame:
+        """Facts of rows staged for the first time."""
+        return self._feed("insert")
+
+    @property
+    def merge(self) -> DataFrame:
+        """Facts of recycled rows."""
+        return self._feed("merge")
 
 
-def ledger_rollup(enriched: DataFrame) -> LedgerFeeds:
-    """Sum to the fact grain, round half-even, split new from recycled.
+def ledger_facts(enriched: DataFrame, by: tuple = ()) -> DataFrame:
+    """Sum to the fact grain (within ``by``), round half-even, and name each fact's feed.
 
     The representative row has the latest billed, then applied, then
     paid date.  Null keys are ordinary groups.
     """
-    carry = [c for c in enriched.columns if c not in FACT_GRAIN + FACT_AMOUNTS]
+    grain = [*by, *FACT_GRAIN]
+    carry = [c for c in enriched.columns if c not in grain + FACT_AMOUNTS]
     rolled = rollup_with_representative(
-        enriched, FACT_GRAIN, {a: F.col(a) for a in FACT_AMOUNTS},
+        enriched, grain, {a: F.col(a) for a in FACT_AMOUNTS},
         order=[("billed_dt", DESC), ("transaction_applied_dt", DESC), ("paid_dt", DESC)],
         carry=carry)
-    for a in FACT_AMOUNTS:
-        rolled = rolled.withColumn(a, F.bround(a, 2).cast("decimal(18,2)"))
-    fact_cols = [c for c in enriched.columns if c != "recycle_count"]
-    fact = rolled.select(*fact_cols, F.lit(None).cast("string").alias("original_bill_id"),
-                         "recycle_count")
-    new = F.col("recycle_count") == 0
-    return LedgerFeeds(insert=fact.where(new).drop("recycle_count"),
-                       merge=fact.where(~new).drop("recycle_count"))
+    value = lambda c: F.bround(c, 2).cast("decimal(18,2)").alias(c) if c in FACT_AMOUNTS else F.col(c)
+    return rolled.select(*[value(c) for c in enriched.columns if c != "recycle_count"],
+                         F.lit(None).cast("string").alias("original_bill_id"),
+                         F.when(F.col("recycle_count") == 0, "insert").otherwise("merge").alias("feed"))
 
 
 # ---------------------------------------------------------------- rejects
@@ -444,7 +483,7 @@ def rejected_rows(resolved: DataFrame) -> DataFrame:
 
 
 def recycle_rejects(resolved: DataFrame, day) -> DataFrame:
-    """Tomorrow's recycle input: rejected rows aged in days since segment."""
+    """Tomorrow's recycle input: rejected rows aged in days since segment, with the day they are due as ``run_dt``."""
     rows = rejected_rows(resolved)
     next_day = F.date_add(F.lit(as_date(day)), 1)
     aged = rows.withColumn("recycle_count",
@@ -457,23 +496,23 @@ REJECT_LAYOUT = (names(RECYCLE)[:names(RECYCLE).index("currency_id") + 1]
                  + names(RECYCLE)[names(RECYCLE).index("currency_id") + 1:])
 
 
-def diagnose_rejects(resolved: DataFrame, sort: bool = True) -> DataFrame:
-    """One row per failed check of each rejected row, sorted for review.
+def diagnose_rejects(resolved: DataFrame, sort: bool = True, keep: tuple = ()) -> DataFrame:
+    """One row per failed check of each rejected row, sorted for review, with the columns ``keep`` at the end.
 
     Code 99 (no line-item map entry) suppresses every other code.  The
     failed codes of a row are an array built from its flags and exploded,
     so rows are never rejoined to the dimensions.
     """
     rows = rejected_rows(resolved)
-    only_99 = ~F.col(_hit("99"))
+    only_99 = ~F.col(hit_flag("99"))
     failed = F.array_compact(F.array(*[
-        F.when(~F.col(_hit(code)), F.lit(code)) for code in ALL_CODES]))
+        F.when(~F.col(hit_flag(code)), F.lit(code)) for code in ALL_CODES]))
     codes = F.when(only_99, F.array(F.lit("99"))).otherwise(failed)
     desc = F.create_map(*[x for code in ALL_CODES for x in (F.lit(code), F.lit(DESCRIPTIONS[code]))])
     exploded = rows.withColumn("error_code", F.explode(codes)) \
         .withColumn("error_desc", desc[F.col("error_code")]) \
         .withColumn("payment_ref_id", render_id_list("payment_ref_id"))
-    out = exploded.select(*REJECT_LAYOUT)
+    out = exploded.select(*REJECT_LAYOUT, *keep)
     return out.orderBy("segment_dt", "bid", "sid", "global_acct_id") if sort else out
 
 
@@ -520,7 +559,7 @@ def build_ledger(extract: DataFrame, recycled: DataFrame, dims: Dimensions, day,
         resolved = resolved.checkpoint(eager=True)
     enriched = ledger_measures(resolved.where(F.col("accepted")))
     return LedgerDay(staged=staged, resolved=resolved, enriched=enriched,
-                     feeds=ledger_rollup(enriched), recycle=recycle_rejects(resolved, day),
+                     feeds=LedgerFeeds(ledger_facts(enriched)), recycle=recycle_rejects(resolved, day),
                      rejects=diagnose_rejects(resolved),
                      lookup_errors=lookup_error_summary(staged, dims))
 
@@ -557,9 +596,7 @@ def ledger_account_totals(feeds: LedgerFeeds) -> DataFrame:
     Per (segment date, ledger id, ledger segment, feed): fact rows and the
     seven posted amounts summed.  One aggregate over both feeds.
     """
-    both = (feeds.insert.withColumn("feed", F.lit("insert"))
-            .unionByName(feeds.merge.withColumn("feed", F.lit("merge"))))
-    return (both.groupBy("segment_dt", "glid", "gl_segment", "feed")
+    return (feeds.written.groupBy("segment_dt", "glid", "gl_segment", "feed")
             .agg(F.count(F.lit(1)).alias("fact_rows"),
                  *[F.sum(a).cast("decimal(20,2)").alias(a) for a in FACT_AMOUNTS]))
 

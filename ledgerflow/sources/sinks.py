@@ -9,10 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.session import checkpoint_dir
 from ledgerflow.sources.delimited import LINE_END, render_feed, render_lines
-from ledgerflow.sources.tables import as_date, path_exists
+from ledgerflow.sources.tables import as_date, create_file, path_exists
 
 
 def output_root(spark: SparkSession) -> str:
@@ -39,6 +40,25 @@ def write_segment(df: DataFrame, root: str, day, fmt: str = "parquet",
     return path
 
 
+def write_segments(df: DataFrame, root: str, days: list) -> dict:
+    """``write_segment`` for several days in one job; returns each day's number of rows.
+
+    ``df`` has the day of each row as ``run_dt``.  Only the given ``days``
+    are replaced, also those without rows now.
+    """
+    spark, days = df.sparkSession, [as_date(day) for day in days]
+    df = df.where(F.col("run_dt").isin(days))
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_dt").parquet(root)
+    written = spark.read.schema(df.schema).parquet(root).where(F.col("run_dt").isin(days))
+    counts = {row["run_dt"]: row["count"] for row in written.groupBy("run_dt").count().collect()}
+    for day in days:
+        if day in counts:
+            create_file(spark, os.path.join(segment_path(root, day), "_SUCCESS"))
+        else:
+            write_segment(spark.createDataFrame([], df.drop("run_dt").schema), root, day)
+    return {day: counts.get(day, 0) for day in days}
+
+
 def is_complete(spark: SparkSession, root: str, day) -> bool:
     """Whether a day's segment has been written to its end."""
     return path_exists(spark, os.path.join(segment_path(root, day), "_SUCCESS"))

@@ -18,10 +18,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def _store(spark: SparkSession, path: str):
+    """The store that a path names, and the path in its terms."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in whichever store the path names."""
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+    store, found = _store(spark, path)
+    return store.exists(found)
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """An empty file, which marks something as done."""
+    store, new = _store(spark, path)
+    store.create(new).close()
 
 
 def as_date(day) -> _dt.date:
