@@ -8,8 +8,6 @@ from ledgerflow.jobs.sqltext import latest_day, trim
 from ledgerflow.plans import enrichment
 from ledgerflow.plans.activity_types import PAYMENT_TYPES
 from ledgerflow.schemas import EXTRACT, names
-from ledgerflow.sources.dimensions import Dimensions
-from ledgerflow.sources.sinks import publish
 from ledgerflow.sources.tables import for_day, latest_run_day, read_table
 
 
@@ -61,19 +59,3 @@ FROM resub r WHERE NOT EXISTS (SELECT 1 FROM orig o WHERE o.line_item_bill_id =
 
 
 RESUBMIT_RECONCILE_SQL = _resubmit_sql()
-
-
-def resolve_newest_day(spark: SparkSession, data_dir: str, dims: Dimensions) -> enrichment.ResolvedRows:
-    """Vendor, division and currency of the newest day's extract rows, which carry bill addresses."""
-    extract = read_table(spark, data_dir, "billing_extract")
-    return enrichment.resolve_processor(for_day(extract, latest_run_day(extract)).select(*names(EXTRACT)), dims)
-
-
-def run_processor_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 09 over the newest day's extract rows: resolved, and re-labelled where the bill was not billed."""
-    dims = Dimensions(read_table(spark, data_dir, "dim_feed_lines"))
-    resolved = resolve_newest_day(spark, data_dir, dims)
-    publish(resolved.dropped, "resolution_dropped", latest_run_day(read_table(spark, data_dir, "billing_extract")))
-    currencies = dims.lookup("iso_currency")
-    non_billed = enrichment.non_billed_by_bill(read_table(spark, data_dir, "line_item_bills"), currencies)
-    return enrichment.overlay_non_billed(resolved.extract, non_billed, currencies)

@@ -253,8 +253,11 @@ SELECT *, CASE WHEN rn = 1 THEN 'first' ELSE 'repeat' END AS occurrence FROM n
 """
 
 
-def _receivable_inputs(spark: SparkSession, data_dir: str):
-    history, day = _day_rows(spark, data_dir, "balance_history")
+def receivable_inputs(spark: SparkSession, data_dir: str, day=None) -> dict:
+    """The feeds of ``receivables_for_day`` for ``day``, or for the newest landed one."""
+    history = read_table(spark, data_dir, "balance_history")
+    day = day or latest_run_day(history)
+    history = for_day(history, day)
 
     def day_of(name):
         return for_day(read_table(spark, data_dir, name), day)
@@ -269,7 +272,7 @@ def _receivable_inputs(spark: SparkSession, data_dir: str):
 
 def _screened(spark: SparkSession, data_dir: str):
     """The day's merged activity that goes on to classification, and the day."""
-    inputs = _receivable_inputs(spark, data_dir)
+    inputs = receivable_inputs(spark, data_dir)
     merged = rcv.payment_history_merge(inputs["history"], inputs["credit_balances"],
                                        inputs["statuses"], inputs["day"])
     screened = rcv.activity_screen(merged, inputs["bad_debt"])
@@ -315,4 +318,4 @@ def run_transaction_consolidation(spark: SparkSession, data_dir: str) -> DataFra
 
 def run_receivables_gather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stages 03 to 08: the day's receivable transactions from every feed."""
-    return rcv.receivables_for_day(**_receivable_inputs(spark, data_dir)).transactions
+    return rcv.receivables_for_day(**receivable_inputs(spark, data_dir)).transactions

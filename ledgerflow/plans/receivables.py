@@ -429,6 +429,7 @@ def gather_receivables(refunds: DataFrame, writeoffs: DataFrame, bills: DataFram
 @dataclass
 class ReceivableDay:
     transactions: DataFrame
+    screened: DataFrame      # merged history rows with the branch that they took
     classified: Classified
     allocated: Allocated
     consolidated: Consolidated
@@ -438,11 +439,12 @@ def receivables_for_day(history, credit_balances, statuses, bad_debt, cash_credi
                         impacts, writeoffs, bills, day) -> ReceivableDay:
     """Stages 03 to 08 for one business day's landed feeds."""
     merged = payment_history_merge(history, credit_balances, statuses, day)
-    screened = activity_screen(merged, bad_debt)
+    # Written once: what goes on and what each test leaves out both read it.
+    screened = written_table(activity_screen(merged, bad_debt), "screened-activity")
     classified = classify_transactions(screened.where(F.col("branch") == "main"))
     allocated = allocate_amounts(classified.transactions, day)
     consolidated = consolidate_transactions(allocated.transactions)
     gathered = gather_receivables(split_refund_tax(cash_credits, impacts),
                                   writeoff_transactions(writeoffs),
                                   bill_transaction_rows(bills), consolidated.transactions)
-    return ReceivableDay(gathered, classified, allocated, consolidated)
+    return ReceivableDay(gathered, screened, classified, allocated, consolidated)
