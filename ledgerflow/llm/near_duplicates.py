@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ledgerflow.llm.words import NON_BLANK, grams, mix, word_codes
 from ledgerflow.session import written_table
@@ -287,14 +288,27 @@ def group_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> Data
 
 
 def keep_one_of_each(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """The rows of ``docs``, unchanged, without all but one of each group of near-duplicates."""
-    groups = written_table(group_near_duplicates(docs, similarity), "near-duplicates")
-    gone = written_table(groups.where("not kept").select("doc_id").distinct(), "removed")
-    kept = docs.join(_small(gone), "doc_id", "left_anti").select(*docs.columns)
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
+    """The rows of ``docs``, unchanged, without all but one of each group of near-duplicates.
+
+    Rows go for their texts alone.  Of a group the document with the smallest id
+    stays.  Where ids are repeated, missing or no whole numbers, as in corpora merged from
+    several sources, the rows are numbered in their written order instead.
+    """
+    clashes = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if isinstance(docs.schema["doc_id"].dataType, IntegralType) and clashes.isEmpty():
+        groups = group_near_duplicates(docs, similarity)
+        return docs.join(_removed(groups), "doc_id", "left_anti").select(*docs.columns)
+    number = "row_number"
+    while number in docs.columns:
+        number += "_"
+    numbered = written_table(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    groups = group_near_duplicates(numbered.select(F.col(number).alias("doc_id"), "text"), similarity)
+    return numbered.join(_removed(groups).withColumnRenamed("doc_id", number), number, "left_anti").select(*docs.columns)
+
+
+def _removed(groups: DataFrame) -> DataFrame:
+    """Ids of the documents that don't stay, marked for broadcast if they are few enough."""
+    return _small(written_table(groups.where("not kept").select("doc_id"), "removed"))
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:

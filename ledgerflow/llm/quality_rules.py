@@ -3,8 +3,10 @@
 Each rule says "good", "bad" or nothing about a text.  No single rule has to
 be right: expectation-maximisation over the whole corpus estimates from how
 the rules agree how often each of them errs, and a text is kept when its
-posterior probability of being good is high enough.  Only two hard limits
-stand before that: very short and very repetitive texts go.
+posterior probability of being good is high enough.  Rules overlap, so that a
+real fault shows in several votes and a rule that errs is left alone with its
+vote.  Only two hard limits stand before that: very short and very repetitive
+texts go.
 
 Everything per text is a Spark SQL expression without a shuffle.  Only the
 counts of vote patterns, three to the power of the number of rules at most,
@@ -37,6 +39,9 @@ MEASURES = {
         (seen, at) -> named_struct('last', at, 'total', seen.total + least(3L, at - seen.last)),
         seen -> seen.total)""",
     "n_capitals": "cast(regexp_count(text, '[A-Z]{2,}') as bigint)",
+    "n_marked": r"cast(regexp_count(text, '[#*$%&|<>]+') as bigint)",
+    "n_letters": r"cast(length(regexp_replace(text, r'[\x00-\x40\x5B-\x60\x7B-\x7F]+', '')) as bigint)",
+    "n_upper": "cast(length(regexp_replace(text, '[^A-Z]+', '')) as bigint)",
 }
 
 
@@ -52,25 +57,24 @@ class Rule:
 RULES = (
     Rule("word_length", "word_chars not between 3 * n_words and 10 * n_words",
          "word_chars between 4 * n_words and 8 * n_words"),
+    Rule("letters", "n_letters * 10 < 7 * word_chars", "n_letters * 10 >= 9 * word_chars"),
     Rule("symbols", "n_symbols * 10 > n_words", "n_symbols * 50 <= n_words"),
+    Rule("marked_words", "n_marked * 10 > n_words", "n_marked * 50 <= n_words"),
     Rule("capitals", "n_capitals * 5 > n_words", "n_capitals * 20 <= n_words"),
+    Rule("upper_case", "n_upper * 5 > n_letters", "n_upper * 10 <= n_letters"),
     Rule("repeated_lines", "n_dup_lines * 2 > n_lines", "n_dup_lines * 5 <= n_lines"),
     Rule("repeated_words", "n_repeat_words * 3 > n_words", "n_repeat_words * 10 <= n_words"),
     Rule("length", "n_words < 60 and n_lines > 10", "n_words >= 200"),
 )
 BAD, GOOD, ABSTAINS = 0, 1, 2
 
-# Every 3-word window becomes one number: its hash, then its place.  Sorted,
-# equal windows are neighbours, so windows are never compared in pairs.  The
-# hash has 63 bits less those of the place: two different windows of a text
-# of 1,000 words share it with a chance of about 5e-11.
-_WINDOWS = r"""sort_array(if(size(words) < 3, array(), transform(sequence(0, size(words) - 3),
-    i -> pmod(xxhash64(words[i], words[i + 1], words[i + 2]), 9223372036854775807L div size(words))
-         * size(words) + i)))"""
+# Every 3-word window as its 64-bit hash and its place.  Sorted, equal windows
+# are neighbours, so windows are never compared in pairs.
+_WINDOWS = """sort_array(if(size(words) < 3, array(), transform(sequence(0, size(words) - 3),
+    i -> struct(xxhash64(words[i], words[i + 1], words[i + 2]) as hash, i as place))))"""
 _REPEATS = """sort_array(transform(filter(windows, (x, i) ->
-        x div size(words) <=> get(windows, i - 1) div size(words)
-        or x div size(words) <=> get(windows, i + 1) div size(words)),
-    x -> x % size(words)))"""
+        x.hash <=> get(windows, i - 1).hash or x.hash <=> get(windows, i + 1).hash),
+    x -> bigint(x.place)))"""
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -100,11 +104,8 @@ class Reliability:
     says_bad: tuple[tuple[float, float], ...]
 
 
-#: Most bad texts have one fault only, so agreement alone can't tell which votes
-#: to trust.  The rules are written so that a good text hardly ever gets a bad
-#: vote; no rule is taken to err more often than this on good texts.
-MAX_FALSE_ALARMS = 0.005
-BEFORE_ANY_TEXT = Reliability(0.8, ((0.3, MAX_FALSE_ALARMS),) * len(RULES))
+#: Counts as much as one text: rules call more bad texts bad than good ones.
+BEFORE_ANY_TEXT = Reliability(0.8, ((0.3, 0.02),) * len(RULES))
 
 
 def _good_odds(reliability: Reliability, votes) -> float | Column:
@@ -126,7 +127,7 @@ def estimate_reliability(measured: DataFrame, rounds: int = 30) -> Reliability:
                 .groupBy(*names).agg(F.count("*").alias("texts")).collect()]
     total, now = sum(texts for _, texts in patterns), BEFORE_ANY_TEXT
     for _ in range(rounds if total else 0):
-        good_texts = now.good_share
+        good_texts = BEFORE_ANY_TEXT.good_share
         #: By rule: bad votes on bad texts, votes on bad texts, and the same for good texts.
         counts = [[0.0] * 4 for _ in RULES]
         for votes, texts in patterns:
@@ -137,8 +138,7 @@ def estimate_reliability(measured: DataFrame, rounds: int = 30) -> Reliability:
                 for side, weight in ((0, texts - good), (2, good)):
                     sums[side] += weight * (vote == BAD)
                     sums[side + 1] += weight * (vote != ABSTAINS)
-        says_bad = tuple(((first[0] + bad) / (1 + n_bad),
-                          min((first[1] + wrong) / (1 + n_good), MAX_FALSE_ALARMS))
+        says_bad = tuple(((first[0] + bad) / (1 + n_bad), (first[1] + wrong) / (1 + n_good))
                          for (bad, n_bad, wrong, n_good), first in zip(counts, BEFORE_ANY_TEXT.says_bad))
         now = Reliability(good_texts / (total + 1), says_bad)
     return now
@@ -163,15 +163,11 @@ def judge(measured: DataFrame, reliability: Reliability) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is kept, unchanged.
 
-    The votes are counted in one pass and the texts judged in a second, so
-    that no text is shuffled or stored in between.
+    Texts are measured once and written with their counts, from which the
+    votes are counted and then judged.
     """
-    measured = measure(docs)
-    judged = judge(measured, estimate_reliability(measured))
-    # A condition on "kept" itself would be pushed down to the text, with each
-    # count written out wherever it is mentioned.  Behind explode it stays.
-    rows = judged.select(F.explode(F.array(F.when(F.col("kept"), F.col("row")))).alias("row"))
-    return rows.where("row is not null").select("row.*")
+    measured = written_table(measure(docs), "measured-texts")
+    return judge(measured, estimate_reliability(measured)).where("kept").select("row.*")
 
 
 def rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,10 +102,18 @@ def test_near_duplicates_on_odd_tables(spark):
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.columns == docs.columns
     ids = collections.Counter(row["doc_id"] for row in kept.collect())
-    assert ids == {**{i: 1 for i in range(len(ODD_TEXTS))}, 100: 1, None: 2}
+    assert ids == {**{i: 1 for i in range(len(ODD_TEXTS))}, 100: 1, None: 1}
     assert near_duplicates.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_rows_with_the_same_id_keep_their_different_texts(spark, kind):
+    texts = [prose(1), prose(2), prose(2), prose(3), prose(4), None]
+    docs = spark.createDataFrame(list(zip([1, 1, 2, 3, 3, 3], texts)), "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each(docs.withColumn("doc_id", docs.doc_id.cast(kind)))
+    assert collections.Counter(row.text for row in kept.collect()) == collections.Counter(set(texts))
+
+
 def test_components_of_long_chains(spark):
     order = list(range(200))
     random.Random(5).shuffle(order)

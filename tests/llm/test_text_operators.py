@@ -60,6 +60,25 @@ def test_quality_rules_keep_prose_and_drop_junk(spark):
     assert {row["doc_id"] for row in kept.collect()} == set(range(60))
 
 
+def test_quality_rules_weigh_votes_by_reliability(spark):
+    """A rule that errs alone is outvoted; a fault that several rules see is not."""
+    abbreviated = [" ".join(word if k % 4 else word[:2].upper() + word[2:] for k, word in enumerate(prose(i, 150).replace("é", "e").split()))
+                   for i in range(12)]
+    marked = [re.sub(r"(\w)\b", r"\1%", prose(i, 150)) for i in range(12)]
+    docs = documents(spark, [prose(i, 150) for i in range(100, 300)] + abbreviated + marked)
+    measured = quality_rules.measure(docs)
+    votes = [quality_rules._vote(rule).alias(rule.name) for rule in quality_rules.RULES]
+    for row in measured.where("row.doc_id >= 200").select("row.doc_id", *votes).collect():
+        against = {rule.name for rule in quality_rules.RULES if row[rule.name] == quality_rules.BAD}
+        assert against == {"capitals"} if row.doc_id < 212 else against >= {"symbols", "marked_words"}
+    assert {row.doc_id for row in quality_rules.keep_good(docs).collect()} == set(range(212))
+
+
+def test_repeated_words_of_a_long_text(spark):
+    text = " ".join(f"w{i}" for i in range(200_000)) + " w7 w8 w9 end w11 w12"
+    assert quality_rules.measure(documents(spark, [text])).first()["n_repeat_words"] == 6
+
+
 def test_quality_rules_on_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
     assert quality_rules.keep_good(docs).columns == docs.columns
