@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.llm.tokenizing import spread, worker_encoder
+from ledgerflow.llm.tokenizing import encode_on_one_core, release_encoders, spread, worker_encoder
 from ledgerflow.llm.token_files import END, default_tokenizer
 from ledgerflow.session import written_table
 from ledgerflow.sources.tables import read_table
@@ -34,6 +34,7 @@ _LISTS = "starts array<long>, lengths array<long>, doc_tokens array<long>, ids a
 
 def _cut_documents(tokenizer: str, end: int, size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_on_one_core()
         encoder = worker_encoder(tokenizer, KNOWN_WORDS)
         for batch in batches:
             row = 0
@@ -81,6 +82,7 @@ def first_fit(lengths: list[int], capacity: int) -> list[int]:
 
 def _pack_group(size: int):
     def pack(group: pa.Table) -> pa.Table:
+        release_encoders()
         group = group.combine_chunks()
         lengths, pieces = (group.column(name).to_numpy() for name in ("length", "piece"))
         order = np.lexsort((pieces, -lengths))
@@ -134,6 +136,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
 
 
 def _list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_encoders()
     for batch in batches:
         column = lambda name: batch.column(name).flatten()
         lengths, ids = column("lengths").to_numpy(), column("ids").to_numpy().astype("<u4")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from ledgerflow.llm.tokenizing import SLICE_BYTES, TextEncoder, spread
+from ledgerflow.llm.tokenizing import SLICE_BYTES, TextEncoder, encode_on_one_core, release_encoders, spread
 from ledgerflow.llm.words import LETTERS, buffers, hash_powers, range_codes, row_slices
 from ledgerflow.session import written_table
 from ledgerflow.sources.tables import read_table
@@ -35,9 +35,9 @@ from ledgerflow.sources.tables import read_table
 #: At most this many pairs, the most frequent ones, are sent to every task.
 FREQUENT_PAIRS = 1 << 21
 #: Different words whose ids a Python worker keeps, for each of the two tokenizers.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 150_000
 #: A task passes its counts of other pairs on after about this many.
-WAITING_PAIRS = 1 << 21
+WAITING_PAIRS = 1 << 20
 
 _SPACE, _MARK = 0x20, "▁"
 _PAIR_BITS = 20  # a pair is one number: the first id above, the second in these bits
@@ -202,6 +202,7 @@ def _group_sizes(a: np.ndarray, b: np.ndarray, v: Vocabularies) -> tuple[np.ndar
 
 def _align_texts(first: str, second: bytes, v: Vocabularies):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_on_one_core()
         one, other = _worker_encoders(first, second)
         for batch in batches:
             texts = batch.column("text").cast(pa.large_string())
@@ -275,7 +276,7 @@ def _distinct(docs: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys >> 40, keys & ((1 << 40) - 1), counts
 
 
-def _small_batches(batches: Iterator[pa.RecordBatch], ids: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def _small_batches(batches: Iterator[pa.RecordBatch], ids: int = 1 << 17) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``ids`` ids; a longer document is a batch of its own."""
     for batch in batches:
         offsets = batch.column("first_ids").offsets.to_numpy().astype(np.int64)
@@ -288,6 +289,7 @@ def _count_pairs(v: Vocabularies):
         return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "documents"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
         twins, others, waiting = np.zeros(len(v.twins), np.int64), [], 0
         for batch in _small_batches(batches):
             _, pairs, _ = _distinct(*_links(batch, v))
@@ -359,6 +361,7 @@ def _compare(v: Vocabularies, pairs: np.ndarray, documents: np.ndarray, best: np
     numbers = _written_numbers(max(len(v.first_lengths), len(v.second_lengths)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
         for batch in _small_batches(batches):
             n = batch.num_rows
             docs, found = _links(batch, v)

@@ -11,6 +11,7 @@ the rest is looked up.
 from __future__ import annotations
 
 import json
+import os
 import re
 import sys
 import types
@@ -151,3 +152,17 @@ def worker_encoder(tokenizer: str, most_pieces: int = MAX_PIECES) -> TextEncoder
     if getattr(kept, "tokenizer", None) != (tokenizer, most_pieces):
         kept.tokenizer, kept.encoder = (tokenizer, most_pieces), TextEncoder(tokenizer, most_pieces)
     return kept.encoder
+
+
+def encode_on_one_core() -> None:
+    """Keeps the tokenizers library from starting threads in this Python worker.
+
+    A task has one core, and each thread would keep memory of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+
+
+def release_encoders() -> None:
+    """Frees what earlier tasks of this Python worker have kept, for tasks that don't encode."""
+    for name in [name for name in sys.modules if name.startswith("ledgerflow_worker")]:
+        del sys.modules[name]
