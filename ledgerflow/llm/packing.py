@@ -26,7 +26,7 @@ SEQUENCE_TOKENS = 1024
 #: Short pieces that are packed together, on average; more leave less padding and need more memory.
 GROUP_PIECES = 4096
 #: Different words whose ids a Python worker keeps; the files that a task writes need memory too.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 500_000
 
 _PIECES = "start long, length long, doc_tokens long, ids array<int>"
 _LISTS = "starts array<long>, lengths array<long>, doc_tokens array<long>, ids array<int>"

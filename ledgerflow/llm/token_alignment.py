@@ -43,6 +43,21 @@ _SPACE, _MARK = 0x20, "▁"
 _PAIR_BITS = 20  # a pair is one number: the first id above, the second in these bits
 
 
+#: Documents that go to a Python worker at once; their ids take more room than their texts.
+BATCH_DOCUMENTS = 1000
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``written_table`` with BATCH_DOCUMENTS rows in each batch between Spark and Python."""
+    conf, rows = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(rows)
+    conf.set(rows, BATCH_DOCUMENTS)
+    try:
+        return written_table(df, name)
+    finally:
+        conf.set(rows, before)
+
+
 # ------------------------------------------------------------ vocabularies
 
 def byte_alphabet() -> dict[str, int]:
@@ -315,7 +330,7 @@ def count_pairs(aligned: DataFrame, v: Vocabularies) -> DataFrame:
     pair that most documents link for its first id (``best``, ties included).
     """
     counts = aligned.select("first_ids", "second_ids").mapInArrow(_count_pairs(v), "pair long, documents long")
-    counts = written_table(counts.groupBy("pair").agg(F.sum("documents").alias("documents")), "token-pairs")
+    counts = _written(counts.groupBy("pair").agg(F.sum("documents").alias("documents")), "token-pairs")
     first = F.shiftright("pair", _PAIR_BITS)
     most = counts.groupBy(first.alias("first_id")).agg(F.max("documents").alias("most"))
     # One row for each token of the first vocabulary at most.
@@ -406,7 +421,7 @@ def compare_with_corpus(aligned: DataFrame, counts: DataFrame, v: Vocabularies)
     schema = T.StructType([aligned.schema["doc_id"], *T.StructType.fromDDL(
         "row long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
         "groups_sha256 string, rest array<struct<pair: long, links: long>>")])
-    found = written_table(aligned.mapInArrow(_compare(v, pairs[order], documents[order], best[order]), schema), "token-links")
+    found = _written(aligned.mapInArrow(_compare(v, pairs[order], documents[order], best[order]), schema), "token-links")
     rest = (found.select("row", F.inline("rest")).join(counts.where(~frequent), "pair")
             .groupBy("row").agg(F.sum(F.col("links") * F.col("documents")).alias("more"),
                                 F.sum(F.col("links") * F.col("best").cast("long")).alias("more_best")))
@@ -426,5 +441,5 @@ def compare_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
         second = file.read()
     vocabularies = Vocabularies(first, second)
-    aligned = written_table(align_documents(read_table(spark, data_dir, "documents"), first, second), "aligned-tokens")
+    aligned = _written(align_documents(read_table(spark, data_dir, "documents"), first, second), "aligned-tokens")
     return compare_with_corpus(aligned, count_pairs(aligned, vocabularies), vocabularies)
