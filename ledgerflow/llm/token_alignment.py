@@ -35,7 +35,7 @@ from ledgerflow.sources.tables import read_table
 #: At most this many pairs, the most frequent ones, are sent to every task.
 FREQUENT_PAIRS = 1 << 21
 #: Different words whose ids a Python worker keeps, for each of the two tokenizers.
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 100_000
 #: A task passes its counts of other pairs on after about this many.
 WAITING_PAIRS = 1 << 20
 
@@ -44,7 +44,7 @@ _PAIR_BITS = 20  # a pair is one number: the first id above, the second in these
 
 
 #: Documents that go to a Python worker at once; their ids take more room than their texts.
-BATCH_DOCUMENTS = 1000
+BATCH_DOCUMENTS = 300
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:

@@ -10,6 +10,7 @@ the rest is looked up.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -166,3 +167,5 @@ def release_encoders() -> None:
     """Frees what earlier tasks of this Python worker have kept, for tasks that don't encode."""
     for name in [name for name in sys.modules if name.startswith("ledgerflow_worker")]:
         del sys.modules[name]
+    gc.collect()
+    pa.default_memory_pool().release_unused()
