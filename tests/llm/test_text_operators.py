@@ -224,7 +224,28 @@ def test_fluency_prefers_text_in_order(spark, monkeypatch):
     texts = [" ".join(pairs[i] for i in order.integers(0, len(pairs), 200)) for _ in range(150)]
     mixed = [" ".join(order.permutation(text.split())) for text in texts[:20]]
     values = fluency.train(documents(spark, texts))
-    rows = by_id(fluency.score_fluency(documents(spark, texts[:20] + mixed + ODD_TEXTS), values))
+    rows = by_id(fluency.score_fluency(documents(spark, texts[:20] + mixed + ODD_TEXTS), values, fluency.count_words(documents(spark, texts))))
     assert np.mean([rows[i]["per_word"] for i in range(20)]) > np.mean([rows[i]["per_word"] for i in range(20, 40)]) + 0.1
     assert rows[40]["per_word"] is None and rows[40]["log_likelihood"] == 0
     assert np.isfinite(fluency.train(documents(spark, texts).limit(0))).all()
+
+
+@pytest.mark.parametrize("frequent", [1, 4, 1 << 17])
+def test_fluency_tells_words_of_one_class_apart(spark, monkeypatch, frequent):
+    monkeypatch.setattr(fluency, "FREQUENT", frequent)  # from all words by the join to none
+    names, classes = [f"word{i}" for i in range(2000)], collections.defaultdict(list)
+    for part in words.word_codes(pa.array(names), words.NON_BLANK):
+        for name, code in zip(names, part.codes):
+            classes[int(code) % fluency.CLASSES].append(name)
+    often, twice, once = next(found for found in classes.values() if len(found) > 2)[:3]
+    texts = [f"{often} {often.upper()} {often} {twice}", f"{often} {twice}\n{often}", f"{once} {often} {often} {often}"]
+    counts = fluency.count_words(documents(spark, texts))
+    assert sorted(row["n"] for row in counts.collect()) == [1, 2, 8]
+    docs = documents(spark, [often, twice, once, "", None, once])
+    scored = fluency.score_fluency(docs.union(docs), fluency.new_weights(), counts).collect()
+    assert len(scored) == 12
+    sums = {row["doc_id"]: row["log_likelihood"] for row in scored}
+    assert np.allclose([np.exp(sums[i] - sums[2]) for i in (0, 1, 5)], [8, 2, 1])
+    assert sums[3] == sums[4] == 0
+    none = documents(spark, texts).limit(0)
+    assert fluency.score_fluency(none, fluency.new_weights(), fluency.count_words(none)).count() == 0
