@@ -19,6 +19,13 @@ def text_timestamp(c) -> Column:
     return F.when(c.rlike(TIMESTAMP_TEXT), c.try_cast("timestamp_ntz"))
 
 
+def whole_seconds(ts) -> Column:
+    """Seconds from 1970 to a zone-less timestamp, as if every day had 24 hours."""
+    ts = _col(ts)
+    return (F.date_diff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400
+            + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
+
+
 def text_date(c) -> Column:
     """``yyyy-MM-dd`` text as a date; else null."""
     c = _col(c)

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.jobs.sqltext import feed_cte
+from ledgerflow.jobs.streams import run_payout_address_history
 from ledgerflow.plans import payouts
 from ledgerflow.sources import dimensions, payout_lines
 from ledgerflow.sources.dimensions import Dimensions
 from ledgerflow.sources.sinks import publish
 from ledgerflow.sources.tables import latest_run_day, read_table
+from ledgerflow.streaming.address_history import lines_valid_on
 
 
 def run_payout_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,16 +91,17 @@ GROUP BY description HAVING portal_pm_id IS NOT NULL
 """
 
 
-def _day_lines(spark, data_dir):
-    """All payout lines (addresses of earlier days still count), and the newest day."""
+def _day_inputs(spark, data_dir):
+    """The newest day's payout lines with the addresses and currencies valid then, and the day."""
     lines = read_table(spark, data_dir, "payout_feed_lines")
-    return lines, latest_run_day(lines)
+    day = latest_run_day(lines)
+    known = lines_valid_on(run_payout_address_history(spark, data_dir), day)
+    return payouts.payout_inputs(lines, day, known), day
 
 
 def run_payout_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 02 for the newest landed day: payouts as extract rows."""
-    lines, day = _day_lines(spark, data_dir)
-    inputs = payouts.payout_inputs(lines, day)
+    inputs, day = _day_inputs(spark, data_dir)
     conformed = payouts.conform_payouts_with_drops(inputs, _dims(spark, data_dir))
     publish(conformed.dropped, "payout_dropped_lines", day)
     return payouts.payout_rollup(conformed.rows, inputs.payable_address, inputs.offer_currency)
@@ -106,8 +109,7 @@ def run_payout_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_payout_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolled-up payouts with the number of payout rows behind each."""
-    lines, day = _day_lines(spark, data_dir)
-    inputs = payouts.payout_inputs(lines, day)
+    inputs, _ = _day_inputs(spark, data_dir)
     conformed = payouts.conform_payouts(inputs, _dims(spark, data_dir))
     return payouts.payout_rollup(conformed, inputs.payable_address, inputs.offer_currency,
                                  count_col="source_rows")

@@ -14,9 +14,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans.validation import TEST_ACCOUNT_MARKER
+from ledgerflow.sources.payout_lines import LAYOUTS
 from ledgerflow.sources.sinks import output_root
 from ledgerflow.sources.tables import table_path
-from ledgerflow.streaming import control_totals, landing
+from ledgerflow.streaming import address_history, control_totals, landing
 
 
 def _home(spark: SparkSession, name: str, source: str) -> str:
@@ -54,3 +55,38 @@ WHERE global_acct_id IS NOT NULL AND NOT contains(upper(global_acct_id), '{TEST_
   AND (lineitem = '117' AND trans_type = 'R') IS NOT NULL
 GROUP BY run_dt, lineitem, trans_type
 """
+
+
+def run_payout_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which payout addresses and offer currencies were valid when."""
+    source = table_path(data_dir, "payout_feed_lines")
+    home = _home(spark, "payout_addresses", source)
+    address_history.run_address_history_stream(spark, source, os.path.join(home, "said"),
+                                               os.path.join(home, "checkpoint"))
+    return address_history.address_history(spark, os.path.join(home, "said"))
+
+
+def _address_history_sql() -> str:
+    arms = []
+    for feed in address_history.FEEDS:
+        layout = LAYOUTS[feed]
+        numbers = " AND ".join([f"(f[{layout.fields.index(name) + 1}] = '' OR regexp_full_match("
+                                f"f[{layout.fields.index(name) + 1}], '-?[0-9]+(\\.[0-9]+)?'))" for name in layout.ids] or ["TRUE"])
+        key = "CAST(trunc(TRY_CAST(nullif(f[1], '') AS DECIMAL(38,4))) AS BIGINT)" if layout.fields[0] in layout.ids else "nullif(f[1], '')"
+        arms.append(f"SELECT feed, CAST({key} AS VARCHAR) AS key_value, run_dt, file_name, line_no, "
+                    f"f[2:{len(layout.fields)}] AS vals FROM split WHERE feed = '{feed}' AND len(f) >= {len(layout.fields)} AND {numbers}")
+    return f"""
+WITH split AS (SELECT *, string_split(line, '|') AS f FROM payout_feed_lines WHERE run_dt IS NOT NULL),
+said AS (
+  SELECT * FROM ({" UNION ALL ".join(arms)}) WHERE key_value IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY feed, key_value, run_dt ORDER BY file_name DESC, line_no DESC) = 1),
+changes AS (
+  SELECT * FROM said
+  QUALIFY vals IS DISTINCT FROM lag(vals) OVER (PARTITION BY feed, key_value ORDER BY run_dt))
+SELECT feed, key_value, run_dt AS from_dt,
+       lead(run_dt) OVER (PARTITION BY feed, key_value ORDER BY run_dt) AS to_dt, vals AS "values"
+FROM changes
+"""
+
+
+PAYOUT_ADDRESS_HISTORY_SQL = _address_history_sql()

@@ -84,14 +84,17 @@ class PayoutInputs:
     offer_currency: DataFrame
 
 
-def payout_inputs(lines: DataFrame, day=None) -> PayoutInputs:
+def payout_inputs(lines: DataFrame, day=None, known: DataFrame | None = None) -> PayoutInputs:
     """Valid typed rows of each payout feed for ``day`` (all days without one).
 
     Addresses and currencies land on the day they change, not every day: of
     all lines up to ``day``, the newest one per account or offer counts.
+    ``known`` holds these lines if they have been gathered before, so that only
+    the day itself is read.
     """
     due = lines if day is None else for_day(lines, day)
-    known = lines if day is None else lines.where(F.col("run_dt") <= F.lit(as_date(day)))
+    if known is None:
+        known = lines if day is None else lines.where(F.col("run_dt") <= F.lit(as_date(day)))
 
     def valid(rows, feeds):
         return parse_feed(rows, feeds).where("valid").drop("valid", "reason")

@@ -95,6 +95,23 @@ def parse_feed(lines: DataFrame, feeds: list[str], money: str = "decimal(18,4)")
                     reason.isNull().alias("valid"), reason.alias("reason")))
 
 
+def keyed_values(lines: DataFrame, feed: str) -> DataFrame:
+    """Valid lines of a feed as its first field, the key, and the other fields as landed.
+
+    A key that is a whole number is written plainly (``499.0`` is ``499``).
+    Lines without a key or a run day are left out, and so are extra fields.
+    """
+    layout = LAYOUTS[feed]
+    reason, parts = _checked(layout)
+    key = F.nullif(F.get(parts, 0), F.lit(""))
+    if layout.fields[0] in layout.ids:
+        key = F.when(key.rlike(NUMBER), key.try_cast("decimal(38,4)")).try_cast("bigint").cast("string")
+    return (lines.where((F.col("feed") == feed) & reason.isNull() & F.col("run_dt").isNotNull())
+            .select("feed", key.alias("key_value"), "run_dt", "file_name", "line_no",
+                    F.slice(parts, 2, len(layout.fields) - 1).alias("values"))
+            .where(F.col("key_value").isNotNull()))
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Every landed line that cannot be read under its feed's layout."""
     reason = F.lit(None).cast("string")
