@@ -104,6 +104,7 @@ def run_payout_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, day = _day_inputs(spark, data_dir)
     conformed = payouts.conform_payouts_with_drops(inputs, _dims(spark, data_dir))
     publish(conformed.dropped, "payout_dropped_lines", day)
+    publish(conformed.unaddressed, "payout_unaddressed_lines", day)
     return payouts.payout_rollup(conformed.rows, inputs.payable_address, inputs.offer_currency)
 
 

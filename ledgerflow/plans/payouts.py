@@ -10,6 +10,7 @@ payable address and the offer's currency, giving extract rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,6 +110,7 @@ def payout_inputs(lines: DataFrame, day=None, known: DataFrame | None = None) ->
 class ConformedPayouts:
     rows: DataFrame      # payouts in the payout layout
     dropped: DataFrame   # (feed, file_name, line_no, reason) of lines lost to a lookup
+    unaddressed: DataFrame   # the same of payouts whose account has no payable address
 
 
 def _hit(df: DataFrame, name: str) -> DataFrame:
@@ -129,7 +131,8 @@ def conform_payouts_with_drops(inputs: PayoutInputs, dims: Dimensions) -> Confor
     Every lookup is an inner match: a line without a syndication address,
     method mapping, offer or business-unit line item (or an SB line with a
     zero or missing bill amount) is not a payout.  Such lines are reported
-    with the first lookup they missed instead of vanishing.
+    with the first lookup they missed instead of vanishing.  Payouts to an account
+    without a payable address stay in the rows and are listed as well.
     """
     methods = payout_method_map(dims)
     pm = _hit(dims.lookup("pm_mapping").select(F.col("billing_pm_id").alias("_pm_key"),
@@ -199,12 +202,15 @@ def conform_payouts_with_drops(inputs: PayoutInputs, dims: Dimensions) -> Confor
         paid_amt=tenth("paid_amount"), trans_amt=tenth("trans_amount"),
         tax_amt=tenth("tax_amount"), ppv_id="ppv_id", trans_apply_dt="trans_applied_dt",
         bill_id="bill_id", paid_dt="paid_dt")
-    dropped = None
-    for part in (sb, sg, sp):
-        lost = part.where(F.col("_reason").isNotNull()).select(
-            "feed", "file_name", "line_no", F.col("_reason").alias("reason")).distinct()
-        dropped = lost if dropped is None else dropped.unionByName(lost)
-    return ConformedPayouts(sb_rows.unionByName(sg_rows).unionByName(sp_rows), dropped)
+    payable = inputs.payable_address.select(F.col("global_acct_id").alias("_pa_acct"))
+    dropped, unaddressed = [], []
+    for part, account in ((sb, "global_acct_id"), (sg, "guid"), (sp, "global_acct_id")):
+        line = ["feed", "file_name", "line_no"]
+        dropped.append(part.where(F.col("_reason").isNotNull()).select(*line, F.col("_reason").alias("reason")).distinct())
+        unaddressed.append(part.where(F.col("_reason").isNull()).join(payable, F.col(account) == F.col("_pa_acct"), "left_anti")
+                           .select(*line, F.lit("no_payable_address").alias("reason")).distinct())
+    return ConformedPayouts(sb_rows.unionByName(sg_rows).unionByName(sp_rows),
+                            reduce(DataFrame.unionByName, dropped), reduce(DataFrame.unionByName, unaddressed))
 
 
 def conform_payouts(inputs: PayoutInputs, dims: Dimensions) -> DataFrame:

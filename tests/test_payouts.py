@@ -139,5 +139,10 @@ def test_partner_payouts_find_method_and_newest_address(spark):
     row = found[0]
     assert (row.pm_id, row.lineitem, row.charge_amount, row.paid_amount, row.trans_amount, row.tax_amount) == ("77", "117", 20, 60, 80, 10)
     assert (row.first_name, row.iso_currency_id, row.bid, row.ppv_id, row.cycle) == ("New", "826", "3", "0", "-1")
-    lost = payouts.conform_payouts_with_drops(payouts.payout_inputs(lines, "2026-02-02"), dims).dropped.collect()
+    conformed = payouts.conform_payouts_with_drops(payouts.payout_inputs(lines, "2026-02-02"), dims)
+    lost = conformed.dropped.collect()
+    assert conformed.unaddressed.count() == 0
+    unknown = payouts.payout_inputs(lines.where("feed != 'PAYABLE_ADDR'"), "2026-02-02")
+    missing = payouts.conform_payouts_with_drops(unknown, dims).unaddressed.collect()
+    assert sorted((r.line_no, r.reason) for r in missing) == [(1, "no_payable_address"), (2, "no_payable_address")]
     assert [(r.line_no, r.reason) for r in lost] == [(3, "no_method")]
