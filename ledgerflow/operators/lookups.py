@@ -1,9 +1,9 @@
 """Lookups of fact rows in dimensions: plain, dated, wildcard and tiered.
 
-Every lookup keeps the fact side streaming: dimensions are small, so they
-are the build side of a hash join and the facts are never shuffled for a
-lookup.  Dimension keys need not be unique: each matching dimension row
-yields its own output row.
+Lookups keep the fact side streaming where dimensions are small: those are
+the build side of a hash join and the facts are not shuffled.  Versions of a
+large dated dimension are joined by key and time bin instead.  Dimension keys
+need not be unique: each matching dimension row yields its own output row.
 """
 
 from __future__ import annotations
@@ -15,6 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Days in one time bin of dimension versions.
+BIN_DAYS = 16
+
+
 @dataclass(frozen=True)
 class Const:
     """A literal key value in a lookup level (for example a wildcard)."""
@@ -68,6 +72,39 @@ def left_lookup(facts: DataFrame, dim: DataFrame, keys: Sequence[tuple],
     return joined.select(*out)
 
 
+def day_bin(day: Column) -> Column:
+    """The time bin that a date lies in."""
+    return F.floor(F.unix_date(day) / BIN_DAYS)
+
+
+def binned_versions(dim: DataFrame, days: DataFrame, start: str = "effective_date",
+                    end: str = "expiration_date") -> DataFrame:
+    """``dim`` once for every time bin, as ``time_bin``, in which a version may be valid.
+
+    Only bins that hold one of ``days`` (a single date column) count, so a
+    version without an end is not repeated for ever.  A version that is never
+    valid, or lacks a date, has no bin.
+    """
+    used = days.select(day_bin(F.col(days.columns[0])).alias("b")).agg(F.collect_set("b")).scalar()
+    touched = F.filter("used_bins", lambda b: b.between(day_bin(F.col(start)), day_bin(F.col(end))))
+    return (dim.where(F.col(start) < F.col(end)).withColumn("used_bins", used)
+            .select(*dim.columns, F.explode(touched).alias("time_bin")))
+
+
+def interval_lookup(facts: DataFrame, dim: DataFrame, keys: Sequence[tuple], take: dict[str, str],
+                    flag: str, on_date: Column, start: str = "effective_date",
+                    end: str = "expiration_date") -> DataFrame:
+    """``left_lookup`` on a date for dimensions too large to broadcast.
+
+    Facts and versions meet by key and time bin.  The versions of one key,
+    however many, are so spread over tasks, and a fact is compared only with
+    those around its date.  Each fact has one bin, so no match counts twice.
+    """
+    versions = binned_versions(dim, facts.select(on_date.alias("day")), start, end)
+    return left_lookup(facts, versions, [*keys, (day_bin(on_date), "time_bin")], take, flag,
+                       on_date, start, end)
+
+
 def grouped_dimension(dim: DataFrame, key_cols: Sequence[str], values: dict[str, str],
                       prefix: str) -> DataFrame:
     """One row per dimension key with all its rows as an array of structs."""

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from ledgerflow.functions.text import (
 )
 from ledgerflow.operators.grouping import rollup_with_representative
 from ledgerflow.operators.lookups import (
-    attach_matches, explode_matches, explode_product, grouped_dimension,
+    attach_matches, binned_versions, day_bin, explode_matches, explode_product, grouped_dimension,
 )
 from ledgerflow.operators.windows import DESC
 from ledgerflow.schemas import RECYCLE, conform, names
@@ -196,15 +196,17 @@ def resolve_dimensions(staged: DataFrame, dims: Dimensions) -> DataFrame:
     and ``hit_<code>`` flags (``accepted`` when every gating check hit).
     Each dimension is grouped once to one row per key (its rows as an
     array) and broadcast after a size check, so this is a single pipelined
-    pass of left joins over the staged rows.  The pass is one SQL
+    pass of left joins over the staged rows.  A dated dimension that is too
+    large for that is grouped by key and time bin, so that no array holds more
+    than the versions around a row's date.  The pass is one SQL
     statement over temporary views, so Catalyst analyses the whole plan
     once instead of once per lookup.
     """
     spark = staged.sparkSession
     tag = uuid.uuid4().hex[:12]
     staged_view = f"_staged_{tag}"
-    staged.withColumn("_applied", text_date("transaction_applied_dt")) \
-        .createOrReplaceTempView(staged_view)
+    staged = staged.withColumn("_applied", text_date("transaction_applied_dt"))
+    staged.withColumn("_bin", day_bin(F.col("_applied"))).createOrReplaceTempView(staged_view)
     views, joins, matches, hints = [staged_view], [], [], []
 
     def view_of(key, build):
@@ -222,13 +224,21 @@ def resolve_dimensions(staged: DataFrame, dims: Dimensions) -> DataFrame:
 
     for check in CHECKS:
         dim, values = _dimension_values(check, dims.table(check.feed))
-        keys = [d for _, d in check.keys]
-        name = view_of(check.code, lambda dim=dim, keys=keys, values=values:
-                       grouped_dimension(dim, keys, values, "_g_"))
-        alias = f"g{check.code}"
+        alias, pairs = f"g{check.code}", list(check.keys)
         if dims.is_small(check.feed):
             hints.append(alias)
-        on = " AND ".join(f"{alias}.`_g_{d}` = s.`{f}`" for f, d in check.keys)
+        elif check.dated:
+            dim = binned_versions(dim, staged.select("_applied"))
+            pairs.append(("_bin", "time_bin"))
+        keys = [d for _, d in pairs]
+        group = partial(grouped_dimension, dim, keys, values, "_g_")
+        if "time_bin" in keys:  # holds for these rows' dates alone
+            name = f"_dim_{check.code}_{tag}"
+            group().createOrReplaceTempView(name)
+            views.append(name)
+        else:
+            name = view_of(check.code, group)
+        on = " AND ".join(f"{alias}.`_g_{d}` = s.`{f}`" for f, d in pairs)
         joins.append(f"LEFT JOIN {name} {alias} ON {on}")
         rows = valid(f"{alias}._g_rows") if check.dated else f"{alias}._g_rows"
         matches.append(f"{tagged(rows, 1)} AS {_matches(check.code)}")
@@ -267,7 +277,7 @@ def resolve_dimensions(staged: DataFrame, dims: Dimensions) -> DataFrame:
     hits.append(f"{_matches(LEDGER_ID_CODE)} IS NOT NULL AS {hit_flag(LEDGER_ID_CODE)}")
     gates = " AND ".join(hit_flag(c.code) for c in CHECKS if c.gates) + f" AND {hit_flag(LEDGER_ID_CODE)}"
     hint = f"/*+ BROADCAST({', '.join(hints)}) */ " if hints else ""
-    staged_cols = ", ".join(f"s.`{c}`" for c in staged.columns + ["_applied"])
+    staged_cols = ", ".join(f"s.`{c}`" for c in staged.columns)
     source = f"(SELECT *, {default_rows} AS _default_rows FROM {staged_view})"
     lookups = (f"SELECT {hint}{staged_cols}, {', '.join(matches)} "
                f"FROM {source} s {' '.join(joins)}")

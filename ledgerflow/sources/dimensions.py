@@ -97,8 +97,9 @@ FEEDS: dict[str, list[tuple[str, str | None]]] = {
 # Feeds whose validity dates arrive as yyyyMMdd and are rewritten as dates.
 DATED_FEEDS = sorted(f for f, cols in FEEDS.items() if any(t == YMD for _, t in cols))
 
-# A dimension is offered as a broadcast side only below this many rows.
-MAX_BROADCAST_ROWS = 1_000_000
+# Dimensions are offered as broadcast sides, smallest first, while all of them
+# together have at most this many bytes of feed lines.
+MAX_BROADCAST_BYTES = 128_000_000
 
 
 def _convert(field: Column, tag: str | None) -> Column:
@@ -137,7 +138,7 @@ class Dimensions:
 
     def __init__(self, lines: DataFrame):
         self.lines = lines
-        self._rows: dict[str, int] | None = None
+        self._small: set[str] | None = None
         self._tables: dict[str, DataFrame] = {}
         self._prepared: dict[tuple, DataFrame] = {}
         self.materialize = False
@@ -147,12 +148,16 @@ class Dimensions:
             self._tables[feed] = parse_feed(self.lines, feed)
         return self._tables[feed]
 
-    def row_counts(self) -> dict[str, int]:
-        """Loaded rows per feed, computed once in a single small job."""
-        if self._rows is None:
-            counts = feed_line_counts(self.lines).select("feed", "rows_loaded").collect()
-            self._rows = {r["feed"]: r["rows_loaded"] for r in counts}
-        return self._rows
+    def small_feeds(self) -> set[str]:
+        """Feeds without lines or small enough for broadcasts, found once in a single small job."""
+        if self._small is None:
+            sizes = self.lines.groupBy("feed").agg(F.sum(F.octet_length("line")).alias("bytes"))
+            self._small, total = set(FEEDS), 0
+            for row in sorted(sizes.collect(), key=lambda row: (row["bytes"], row["feed"])):
+                total += row["bytes"]
+                if total > MAX_BROADCAST_BYTES:
+                    self._small.discard(row["feed"])
+        return self._small
 
     def prepared(self, key: tuple, build) -> DataFrame:
         """A frame derived from the dimensions, built once per catalog.
@@ -171,7 +176,7 @@ class Dimensions:
         return self._prepared[key]
 
     def is_small(self, feed: str) -> bool:
-        return self.row_counts().get(feed, 0) <= MAX_BROADCAST_ROWS
+        return feed in self.small_feeds()
 
     def lookup(self, feed: str) -> DataFrame:
         """The feed as a join side: broadcast when its size is proven small,
