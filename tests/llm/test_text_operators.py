@@ -86,7 +86,9 @@ def test_quality_rules_on_odd_and_empty_tables(spark):
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
 
 
-def test_decontamination_finds_every_shared_window(spark):
+@pytest.mark.parametrize("index_chars", [decontamination.INDEX_CHARS, 0])
+def test_decontamination_finds_every_shared_window(spark, monkeypatch, index_chars):
+    monkeypatch.setattr(decontamination, "INDEX_CHARS", index_chars)
     items = [prose(100, 40), prose(101, 10), "three short words", None, "", prose(100, 14), "z " * 30]
     texts = [prose(1), prose(2, 30) + " " + items[0][20:150] + " " + prose(3, 30), items[1].upper(), items[2] + " more",
              "z z z z z z z z z z", "z z z z z z z z z", *ODD_TEXTS[:7]]
@@ -112,8 +114,9 @@ def test_decontamination_finds_every_shared_window(spark):
         assert set(row["items"]) == owners
 
 
-def test_decontamination_in_blocks_and_on_odd_tables(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 300)
+@pytest.mark.parametrize("index_chars", [decontamination.INDEX_CHARS, 300])
+def test_decontamination_on_odd_tables(spark, monkeypatch, index_chars):
+    monkeypatch.setattr(decontamination, "INDEX_CHARS", index_chars)
     items = spark.createDataFrame([(str(i), prose(i, 30)) for i in range(9)] + [(None, None)], "item_id string, text string")
     docs = documents(spark, [prose(i, 30) + " x " + prose(i + 1, 30) for i in range(12)])
     rows = by_id(decontamination.find_contamination(docs, items).select("row.doc_id", "items"))
