@@ -9,8 +9,10 @@ first, which allows three exact filters:
 * length: it has enough different template words at all;
 * position: enough words follow the first common one in both orders.
 
-Only what passes them is compared in full, and no match is missed.  Besides,
-exact phrases that name a license are found wherever they stand.
+Only what passes them is compared in full, and no match is missed: every block
+at the threshold is reported.  A block labels its text unless the license shares
+its wording with others and the block lacks its name.  Besides, exact phrases
+that name a license are found wherever they stand.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from ledgerflow.llm.words import ALPHANUMERIC, word_codes
 from ledgerflow.sources.tables import read_table
@@ -69,7 +73,7 @@ NOTICES = {
 TEXTS = {path.read_text(encoding="utf-8"): path.name.split(".")[0]
          for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
 TEMPLATES = NOTICES | TEXTS
-#: Licenses whose notices differ in little but the name, which must stand in the block word for word.
+#: Licenses whose notices differ in little but the name.  A block labels its text only if it has the name word for word.
 _CC_ENDS = ("1", "2", "3", "4", "license", "international", "unported", "generic")
 NAMES = {
     "mit": ["mit license", "permission is hereby granted", "software is provided as is"],  # "mit" is also German for "with"
@@ -92,8 +96,13 @@ HALF_BLOCK = 32
 #: A notice may be longer than its template by this factor.
 SPARE = 1.25
 
-_FOUND = "doc_id long, n_words long, n_base long, first_word long, last_word long, " \
-    "base_labels string, labels string, score double"
+_FOUND = StructType([
+    *(StructField(name, LongType()) for name in ("doc_id", "n_words", "n_base", "first_word", "last_word")),
+    StructField("base_labels", StringType()), StructField("labels", StringType()), StructField("score", DoubleType()),
+    StructField("blocks", ArrayType(StructType([
+        StructField("label", StringType()), StructField("start", LongType()), StructField("end", LongType()),
+        StructField("containment", DoubleType()), StructField("named", BooleanType())]))),
+])
 
 
 def _codes(text: str) -> np.ndarray:
@@ -163,9 +172,13 @@ def phrase_places(codes: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     return starts
 
 
-def block_matches(codes: np.ndarray, ranks: np.ndarray, scanner: Scanner) -> dict[str, float]:
-    """Best containment by label over all blocks of a text, given the codes and ranks of its words."""
-    best: dict[str, float] = {}
+def block_matches(codes: np.ndarray, ranks: np.ndarray, scanner: Scanner) -> list[dict]:
+    """Every block of a text that matches a template, given the codes and ranks of the text's words.
+
+    ``start`` and ``end`` are counted in words, and ``named`` tells whether
+    the block has the license's name where that is needed to tell it apart.
+    """
+    found = []
     for half, templates in scanner.templates.items():
         places = np.flatnonzero(scanner.rare[half][ranks]) // half
         fewest = min(template.needed for template in templates)
@@ -185,11 +198,13 @@ def block_matches(codes: np.ndarray, ranks: np.ndarray, scanner: Scanner) -> dic
                 if min(len(template.ranks) - first, len(inside) - position[template.ranks[first]]) < template.needed:
                     continue
                 shared = sum(rank in position for rank in template.ranks)
-                names = scanner.names.get(template.label)
-                if shared >= template.needed and (
-                        names is None or any(len(phrase_places(codes[stretch], name)) for name in names)):
-                    best[template.label] = max(best.get(template.label, 0.0), shared / len(template.ranks))
-    return best
+                if shared >= template.needed:
+                    names = scanner.names.get(template.label)
+                    found.append({
+                        "label": template.label, "start": stretch.start, "end": min(stretch.stop, len(codes)),
+                        "containment": shared / len(template.ranks),
+                        "named": names is None or any(len(phrase_places(codes[stretch], name)) for name in names)})
+    return found
 
 
 def _scan(scanner: Scanner):
@@ -202,16 +217,16 @@ def _scan(scanner: Scanner):
                     places = [(phrase_places(codes, phrase), label) for phrase, label in scanner.phrases]
                     base = {label for found, label in places if len(found)}
                     found = np.concatenate([found for found, _ in places])
-                    close = block_matches(codes, ranks[starts[i]:starts[i + 1]], scanner)
+                    blocks = block_matches(codes, ranks[starts[i]:starts[i + 1]], scanner)
+                    close = [block for block in blocks if block["named"]]
                     rows.append((len(codes), len(found), int(found.min()) if len(found) else None,
                                  int(found.max()) if len(found) else None, ",".join(sorted(base)),
-                                 ",".join(sorted(base | close.keys())),
-                                 1.0 if base else max(close.values(), default=0.0)))
-            types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
-            columns = list(zip(*rows)) or [()] * len(types)
+                                 ",".join(sorted(base | {block["label"] for block in close})),
+                                 1.0 if base else max((block["containment"] for block in close), default=0.0), blocks))
+            schema = to_arrow_schema(_FOUND)
+            columns = list(zip(*rows)) or [()] * (len(schema) - 1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), *map(pa.array, columns, types)],
-                [field.split()[0] for field in _FOUND.split(", ")])
+                [batch.column("doc_id").cast(pa.int64()), *map(pa.array, columns, schema.types[1:])], schema.names)
     return scan
 
 
@@ -239,7 +254,10 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     phrases stand, counted in words from 0, and ``base_labels`` of which
     licenses.  ``labels`` adds those whose notice is found in a block of the
     text, and ``score`` is the best containment, 1 for a phrase and 0 for no
-    license.  Null and empty texts have no words and no license.
+    license.  ``blocks`` has every block that reaches ``containment`` with a
+    template, also those that lack the license's name and so give no label.
+    Null and empty texts have no words and no license.  Ids are whole numbers;
+    repeated rows and ids are judged one by one, and other columns are ignored.
     """
     words = np.concatenate([_codes(text) for text in templates])
     scanner = build_scanner(word_frequency(docs, words), phrases, templates, containment)

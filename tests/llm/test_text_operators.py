@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import random
 import re
 
 import numpy as np
@@ -154,6 +155,39 @@ def test_license_scan_finds_standard_notices_and_full_texts(spark):
     assert [rows[i]["labels"] for i in range(len(texts))] == [label for _, label in expected]
 
 
+def test_license_scan_reports_every_block_at_the_threshold(spark):
+    """Against the containment of every template in every block.  The notices are worn and mixed for the test."""
+    pick = random.Random(3)
+    templates = dict(list(license_scan.NOTICES.items())[:12]) | {prose(7, 150).replace("\n", " "): "long"}
+    texts = []
+    for i, template in enumerate([*templates, *templates, *templates]):
+        found = [word for word in template.split() if pick.random() > 0.04 * (i % 4)]
+        pick.shuffle(found)
+        texts.append(prose(i, pick.randrange(150)) + " " + " ".join(found) + " " + prose(i + 90, pick.randrange(150)))
+    rows = by_id(license_scan.find_licenses(documents(spark, texts + ODD_TEXTS[:7]), templates=templates))
+    some_without_name = False
+    for number, text in enumerate(texts + ODD_TEXTS[:7]):
+        found, expected = ALPHANUMERIC.findall(lower(text)), set()
+        for template, label in templates.items():
+            wanted, half = ALPHANUMERIC.findall(lower(template)), license_scan.HALF_BLOCK
+            while half < license_scan.SPARE * len(wanted):
+                half *= 2
+            for start in range(0, len(found), half):
+                share = len(set(wanted) & set(found[start:start + 2 * half])) / len(set(wanted))
+                if share >= license_scan.CONTAINMENT:
+                    expected.add((label, start, min(start + 2 * half, len(found)), share))
+        assert {tuple(block)[:4] for block in rows[number]["blocks"]} == expected
+        assert set(filter(None, rows[number]["labels"].split(","))) >= {b["label"] for b in rows[number]["blocks"] if b["named"]}
+        some_without_name |= any(not block["named"] for block in rows[number]["blocks"])
+    assert some_without_name
+
+
+def test_license_scan_on_odd_tables(spark):
+    odd = odd_documents(spark)
+    found = license_scan.find_licenses(odd)
+    assert found.count() == odd.count() and found.where("labels != '' or size(blocks) > 0").count() == 0
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
