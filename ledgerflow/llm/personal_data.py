@@ -2,19 +2,23 @@
 
 Plain patterns find most e-mail addresses, IP addresses, card numbers and phone
 numbers, and what they find stays.  They fail where numbers stand side by
-side or an address is disguised.  There, narrower patterns propose further
-spans.  Labelers look at each span's format, at lists of known prefixes and
-endings, at the words before it and at the characters around it; each votes
-for, against or not at all.  Expectation-maximisation over the votes of the
-whole corpus estimates how reliable each labeler is, and the resulting
-probabilities train the classifier that decides on the proposed spans.
-
-Texts are read once.  What leaves the executors are counts of vote patterns.
+side or an address is disguised, and they know no keys or passwords.  There,
+further patterns propose spans.  Labelers look at each span's format, at lists
+of known prefixes and endings, at the words before it and at the characters
+around it; each votes for, against or not at all.  Expectation-maximisation over
+the votes of the whole corpus estimates how reliable each labeler is.  The
+resulting probabilities train a classifier that sees not the votes but the span
+itself, by its shape, characters and neighbouring words.  It so learns signs that
+no labeler knows, and decides on the proposed spans.
+
+Texts are read once.  What leaves the executors are counts of vote patterns and
+the traits of up to TRAINING_SPANS spans of each kind.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +29,8 @@ from pyspark.sql import functions as F
 from ledgerflow.session import written_table
 from ledgerflow.sources.tables import read_table
 
-KINDS = ("email", "ip", "card", "phone")
+#: The last kind, keys and passwords, has no plain pattern.
+KINDS = ("email", "ip", "card", "phone", "secret")
 
 # Possessive repeats, and starts only at the first character of a run, keep the
 # search linear in texts with very long runs.
@@ -44,6 +49,10 @@ PROPOSED = (
     ("card", re.compile(r"[0-9](?<![0-9][0-9])(?:[0-9]{12,18}|[0-9]{3}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])")),
     ("phone", re.compile(r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9]|[.][0-9])")),
     ("phone", re.compile(r"[0-9](?<![0-9+][0-9])[0-9]{2}[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")),
+    ("secret", re.compile(r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])(?=[0-9_+/=-]*+[A-Za-z])"
+                          r"[A-Za-z0-9_+/=-]{16,128}+(?![A-Za-z0-9_+/=-])")),
+    ("secret", re.compile(r"(?i:password|passwd|passphrase|pwd)[\"']?(?: is|[ ]?[:=]) ?[\"']?"
+                          r"(?P<span>(?=[^\s\"',;]{0,63}[0-9])[^\s\"',;]{6,64})(?![^\s\"',;])")),
 )
 
 #: Common endings of host names.
@@ -51,18 +60,25 @@ ENDINGS = frozenset("com org net edu gov int info biz io eu uk de fr es it nl pl
                     "mx br ar au nz jp cn in kr za".split())
 #: First digits of card numbers in use.
 ISSUERS = ("2", "3", "4", "5", "6")
+#: How keys of widespread services begin.
+KEY_STARTS = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "rk_live_", "eyJ")
 #: Words that announce each kind, and words that announce other numbers.
 CUES = {
     "email": re.compile("mail|contact|write|kontakt|correo|courriel", re.I),
     "ip": re.compile(r"\bip\b|address|host|server|client", re.I),
     "card": re.compile("card|visa|master|amex|karte|carte|tarjeta", re.I),
     "phone": re.compile("phone|call|tel|fax|mobile|whatsapp|telefon", re.I),
+    "secret": re.compile("secret|token|passw|passphrase|pwd|credential|api.?key|access.?key|private.?key", re.I),
 }
-OTHER_NUMBERS = re.compile(r"isbn|issn|version|order|invoice|serial|article|doi|\bno\.", re.I)
+OTHER_NUMBERS = re.compile(r"isbn|issn|version|order|invoice|serial|article|doi|\bno\.|commit|checksum|sha|md5|uuid|https?:", re.I)
 CUE_CHARS = 30
 
-SPAN = "array<struct<kind:int,start:long,end:long,plain:boolean,votes:array<int>>>"
-LABELERS = ("format", "known", "context", "surroundings")
+#: Different traits that the classifier can tell apart; further ones share a weight.
+TRAITS = 1 << 12
+#: Spans of each kind that the classifier is trained on, drawn by hash from all of them.
+TRAINING_SPANS = 20_000
+
+SPAN = "array<struct<kind:int,start:long,end:long,plain:boolean,votes:array<int>,traits:array<int>>>"
 
 
 def passes_luhn(digits: str) -> bool:
@@ -110,6 +126,9 @@ def votes(text: str, kind: str, start: int, end: int) -> list[int]:
         valid, known = is_valid(kind, span), not digits.startswith("0")
     elif kind == "card":
         valid, known = len(digits) in (15, 16), digits.startswith(ISSUERS)
+    elif kind == "secret":  # words and numbers joined by hyphens change between letters and digits seldom
+        valid = len(re.findall("[0-9]+|[a-z]+|[A-Z]+", span)) >= len(span) / 4
+        known = span.startswith(KEY_STARTS)
     else:
         valid, known = is_valid(kind, span), span[0] == "+" or digits[0] not in "01"
     before = text[max(start - CUE_CHARS, 0):start]
@@ -118,6 +137,19 @@ def votes(text: str, kind: str, start: int, end: int) -> list[int]:
     return [1 if valid else -1, 1 if known else -1, context, -1 if re.search("[A-Za-z0-9_/=]", around) else 1]
 
 
+def traits(text: str, start: int, end: int) -> list[int]:
+    """What the classifier sees of a span, as numbers below TRAITS; always equally many."""
+    span = text[start:end]
+    before = re.findall(r"\w+", text[max(start - CUE_CHARS, 0):start].lower())[-2:]
+    after = re.findall(r"\w+", text[end:end + CUE_CHARS].lower())[:1]
+    shape = re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", span)))
+    seen = ("any", "shape " + shape[:40], "outline " + re.sub(r"(.)\1+", r"\1", shape)[:20], f"length {len(span)}",
+            "first " + span[:2], "last " + re.split(r"\W", span)[-1][-4:] * (not span[-1].isdigit()),
+            "before " + "".join(before[-1:]), "earlier " + "".join(before[:-1]), "after " + "".join(after),
+            "left " + text[max(start - 1, 0):start], "right " + text[end:end + 1])
+    return [zlib.crc32(trait.encode("utf-8", "replace")) % TRAITS for trait in seen]
+
+
 def all_spans(text: str) -> list[dict]:
     """Plain and proposed spans with their votes; a proposed one overlaps no earlier span of its kind."""
     found = [(KINDS.index(kind), start, end, True) for kind, start, end in plain_spans(text)]
@@ -126,19 +158,21 @@ def all_spans(text: str) -> list[dict]:
             number = KINDS.index(kind)
             taken = sorted((start, end) for k, start, end, _ in found if k == number)
             for match in pattern.finditer(text):
-                while taken and taken[0][1] <= match.start():
+                start, end = match.span("span" if "span" in pattern.groupindex else 0)
+                while taken and taken[0][1] <= start:
                     taken.pop(0)
                 if kind == "card" and not passes_luhn(_digits(match[0])):
                     continue
-                if not taken or match.end() <= taken[0][0]:
-                    found.append((number, match.start(), match.end(), False))
-    return [{"kind": kind, "start": start, "end": end, "plain": plain, "votes": votes(text, KINDS[kind], start, end)}
+                if not taken or end <= taken[0][0]:
+                    found.append((number, start, end, False))
+    return [{"kind": kind, "start": start, "end": end, "plain": plain, "votes": votes(text, KINDS[kind], start, end),
+             "traits": traits(text, start, end)}
             for kind, start, end, plain in sorted(found)]
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("plain", pa.bool_()),
-                      ("votes", pa.list_(pa.int32()))])
+                      ("votes", pa.list_(pa.int32())), ("traits", pa.list_(pa.int32()))])
     for batch in batches:
         found = [all_spans(text.as_py() or "") for text in batch.column("text")]
         yield pa.RecordBatch.from_arrays(
@@ -161,53 +195,67 @@ def span_probabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 5
     return likely
 
 
-def train_classifier(patterns: np.ndarray, counts: np.ndarray, likely: np.ndarray, steps: int = 500) -> np.ndarray:
-    """Weights of the votes and a constant: logistic regression on the estimated probabilities."""
-    inputs = np.column_stack((patterns, np.ones(len(patterns))))
-    share, weights = counts / counts.sum(), np.zeros(inputs.shape[1])
+def train_classifier(seen: np.ndarray, likely: np.ndarray, steps: int = 300) -> np.ndarray:
+    """A weight for each trait: logistic regression of the estimated probabilities on the traits ``seen`` in each span."""
+    weights = np.zeros(TRAITS)
     for _ in range(steps):
-        error = 1 / (1 + np.exp(-inputs @ weights)) - likely
-        weights -= inputs.T @ (error * share) + 1e-4 * weights
+        error = 1 / (1 + np.exp(-weights[seen].sum(axis=1))) - likely
+        slope = np.bincount(seen.ravel(), np.repeat(error, seen.shape[1]), TRAITS) / len(seen)
+        weights -= 4 / seen.shape[1] * (slope + 1e-4 * weights)
+    return weights
+
+
+def learn_weights(spans: DataFrame) -> np.ndarray:
+    """The classifier's weights by kind, from all votes and a bounded number of ``spans`` (kind, votes, traits)."""
+    rows = spans.groupBy("kind", "votes").agg(F.count("*").alias("spans")).collect()
+    weights = np.zeros((len(KINDS), TRAITS))
+    for kind in {row["kind"] for row in rows}:
+        own = sorted((tuple(row["votes"]), row["spans"]) for row in rows if row["kind"] == kind)
+        patterns, counts = np.array([v for v, _ in own], float), np.array([n for _, n in own], float)
+        likely = dict(zip((v for v, _ in own), span_probabilities(patterns, counts)))
+        drawn = (spans.where(F.col("kind") == kind).select("votes", "traits").orderBy(F.xxhash64("doc_id", "start"), "traits")
+                 .limit(TRAINING_SPANS).collect())
+        weights[kind] = train_classifier(np.array([row["traits"] for row in drawn]),
+                                         np.array([likely[tuple(row["votes"])] for row in drawn]))
     return weights
 
 
+def _decide(weights: np.ndarray):
+    """Splits the spans of each row into plain and accepted ones."""
+    lists = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+
+    def named(spans: list[dict]) -> list[dict]:
+        return [{"kind": KINDS[span["kind"]], "start": span["start"], "end": span["end"]} for span in spans]
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column("found").to_pylist()
+            plain = [named([span for span in spans if span["plain"]]) for spans in found]
+            accepted = [named([span for span in spans if span["plain"] or weights[span["kind"], span["traits"]].sum() > 0])
+                        for spans in found]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(plain, lists), pa.array(accepted, lists)],
+                                             ["doc_id", "plain", "spans"])
+    return decide
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the personal data in each text of ``docs`` (doc_id, text), as two lists of spans.
 
     ``plain`` has what the plain patterns find, ``spans`` adds what the
     classifier accepts.  A span has ``kind`` (a name of KINDS), ``start`` and
     ``end`` in characters, the end not included; they are sorted by kind, as
-    in KINDS, and start.  Null and empty texts have none.
+    in KINDS, and start.  Null and empty texts have none.  Ids are whole numbers;
+    repeated rows and ids are searched one by one, and other columns are ignored.
     """
     found = written_table(docs.select("doc_id", "text").mapInArrow(_find, f"doc_id long, found {SPAN}"), "spans")
-    rows = (found.select(F.explode("found").alias("span")).groupBy("span.kind", "span.votes")
-            .agg(F.count("*").alias("spans")).collect())
-    weights = []
-    for kind in range(len(KINDS)):
-        own = sorted((row["votes"], row["spans"]) for row in rows if row["kind"] == kind)
-        if own:
-            patterns, counts = np.array([v for v, _ in own], float), np.array([n for _, n in own], float)
-            weights.append(train_classifier(patterns, counts, span_probabilities(patterns, counts)).tolist())
-        else:
-            weights.append([0.0] * (len(LABELERS) + 1))
-    learned = F.array(*[F.array(*map(F.lit, own)) for own in weights])
-
-    def accepted(span):
-        own = F.get(learned, span["kind"])
-        return span["plain"] | (F.aggregate(F.zip_with(own, span["votes"], lambda w, v: w * F.coalesce(v, F.lit(1))),
-                                            F.lit(0.0), lambda a, b: a + b) > 0)
-
-    def named(spans):
-        kinds = F.array(*map(F.lit, KINDS))
-        return F.transform(spans, lambda s: F.struct(F.get(kinds, s["kind"]).alias("kind"), s["start"].alias("start"),
-                                                     s["end"].alias("end")))
-    return found.select("doc_id", named(F.filter("found", lambda s: s["plain"])).alias("plain"),
-                        named(F.filter("found", accepted)).alias("spans"))
+    weights = learn_weights(found.select("doc_id", F.explode("found").alias("span")).select("doc_id", "span.*"))
+    spans = "array<struct<kind:string,start:long,end:long>>"
+    return found.mapInArrow(_decide(weights), f"doc_id long, plain {spans}, spans {spans}")
 
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much personal data of each kind every document holds, and where."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))
     text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.expr(f"cast(size(filter(plain, s -> s.kind = '{kind}')) as bigint)").alias(f"n_{kind}") for kind in KINDS]
+    counts = [F.expr(f"cast(size(filter(plain, s -> s.kind = '{kind}')) as bigint)").alias(f"n_{kind}") for kind in KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2(text("plain"), 256).alias("base_sha256"), text("spans").alias("spans"))

@@ -221,6 +221,38 @@ def test_personal_data_adds_what_plain_patterns_run_together(spark):
     assert rows[31]["spans"] == [] and len(rows) == 32 + len(ODD_TEXTS)
 
 
+def test_personal_data_proposes_keys_and_passwords(spark):
+    """All keys and passwords are made up for the test."""
+    pick = random.Random(2)
+    signs = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"
+    keys = ["".join(pick.choice(signs) for _ in range(30)) + "7a" for _ in range(30)]
+    texts = [f"{prose(i, 20)} the api key is {key} {prose(i, 9)}" for i, key in enumerate(keys)]
+    texts += [f"{prose(i, 20)} see version release-notes-of-may-20{i:02} {prose(i, 9)}" for i in range(30)]
+    texts += [f"{prose(1, 9)} password: tr0ub4dor&3x {prose(2, 9)}"]
+    rows = by_id(personal_data.find_personal_data(documents(spark, texts)))
+    found = [[texts[i][s["start"]:s["end"]] for s in rows[i]["spans"] if s["kind"] == "secret"] for i in range(len(texts))]
+    assert found[:30] == [[key] for key in keys]
+    assert found[30:60] == [[]] * 30
+    assert found[60] == ["tr0ub4dor&3x"]
+    assert all(row["plain"] == [] for row in rows.values())
+
+
+def test_span_classifier_learns_signs_that_no_labeler_knows():
+    """Spans after "ring" are likelier than those after "part", whatever the votes said of the single span."""
+    texts = [f"{word} 212 555 01{i:02}" for i in range(50) for word in ("ring", "part")]
+    seen = np.array([personal_data.traits(text, 5, len(text)) for text in texts])
+    weights = personal_data.train_classifier(seen, np.array([0.9, 0.2] * 50))
+    unseen = [weights[personal_data.traits(f"{word} 646 555 7788", 5, 17)].sum() for word in ("ring", "part")]
+    assert unseen[0] > 0 > unseen[1]
+
+
+def test_personal_data_on_odd_tables(spark):
+    odd = odd_documents(spark)
+    found = personal_data.find_personal_data(odd)
+    assert found.count() == odd.count() and found.where("size(spans) > 0").count() == 0
+    assert personal_data.find_personal_data(odd.limit(0)).count() == 0
+
+
 def test_quality_model_learns_from_labels(spark):
     texts = [prose(i, 80) if i % 2 else re.sub(r"(\w)\b", r"\1%%%", prose(i, 80)) for i in range(400)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(400)] + [(None, 1), (3, None)], "doc_id long, quality int")
