@@ -208,6 +208,32 @@ def test_pieces_have_the_ids_of_whole_texts():
         assert ids[a:b].tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("most_pieces", [50, 100_000])
+def test_mixed_pieces_have_the_ids_of_whole_texts(most_pieces):
+    # Texts made up for the test from what a tokenizer may cut in a way of its own.
+    parts = [" ", "  ", "\n", "\n\n", "\t", "\r\n", "'", "'s", "'ll", "don't", "word", " word", "W\u00f6rter", "\u00e9t\u00e9,",
+             "e\u0301", "3\u00d74", "\u00f7", "12", "3.5", "x2", ".", ",", "(", "_", "<|endoftext|>", "<|", "endoftext",
+             "\u6c49\u5b57", "\u041f\u0440\u0438", "\u00aa", "\u00b2", "\x00", "\x01", "\x1c", "\x7f", "\x85"]
+    pick = random.Random(7)
+    texts = ["".join(pick.choices(parts, k=pick.randrange(14))) for _ in range(5000)]
+    path = token_files.default_tokenizer()
+    found = list(tokenizing.TextEncoder(open(path, encoding="utf-8").read(), most_pieces).encode(pa.array(texts)))
+    ids, counts = (np.concatenate([part[i] for part in found]) for i in (1, 0))
+    ends = np.cumsum(counts)
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(ends - counts, ends)] == [text.ids for text in expected]
+
+
+def test_a_word_is_encoded_once_whatever_follows_it(monkeypatch):
+    encoder = tokenizing.TextEncoder(open(token_files.default_tokenizer(), encoding="utf-8").read())
+    learned = []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda *args: learned.extend(args[-1] - args[-2]) or learn(*args))
+    words = prose(3, 400).split()
+    list(encoder.encode(pa.array(["".join(f" {word}{mark}" for word in words for mark in ("", ",", ".", "!", ";", ":"))])))
+    assert len(learned) <= len(set(words)) + 5
+
+
 @pytest.mark.parametrize("by_id", [True, False])
 def test_token_files_round_trip(spark, tmp_path, monkeypatch, by_id):
     monkeypatch.setattr(token_files, "SEGMENT_TOKENS", 3000)
