Sequence packing: shuffle the short pieces with 16-bit token ids

Symptom: op11_packing shuffled 312 MB for 0.51 GB of documents, nearly all of it token ids of the short pieces on their way into groups.
Evidence: the only large exchange is the one by group; it carried each id as a 32-bit integer, though the tokenizer has about 50,000 ids.
Fix: short pieces are kept in a column of their own, with 16-bit ids where the tokenizer and the end id allow it and 32-bit ids otherwise; whole sequences stay in the other column and are no longer read for the shuffle.
Effect: at 0.6 GB of input CPU 555 -> 483 s, shuffle 0.40 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.24 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 68 -> 35 MB; at 6 GB of input CPU 2902 -> 2762 s, shuffle 4.02 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 19.18 -> 12.59 GB, longest task 57 -> 56 s, peak JVM execution memory of a task 136 -> 105 MB; with hot keys, at 0.6 GB of input CPU 302 -> 324 s, shuffle 0.28 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.39 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 68 -> 35 MB.

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from ledgerflow.llm.tokenizing import encode_on_one_core, release_encoders, spread, worker_encoder
 from ledgerflow.llm.token_files import END, default_tokenizer
@@ -28,11 +29,21 @@ GROUP_PIECES = 4096
 #: Different words whose ids a Python worker keeps; the files that a task writes need memory too.
 KNOWN_WORDS = 500_000
 
-_PIECES = "start long, length long, doc_tokens long, ids array<int>"
+# Whole sequences stay where they are; what is left of each text goes to its group, as narrow as its ids allow.
+_PIECES = "start long, length long, doc_tokens long, ids array<int>, rest array<{}>"
 _LISTS = "starts array<long>, lengths array<long>, doc_tokens array<long>, ids array<int>"
 
 
-def _cut_documents(tokenizer: str, end: int, size: int):
+def _id_lists(ids: np.ndarray, lengths: np.ndarray, chosen: np.ndarray, kind: type) -> pa.ListArray:
+    """One list for each piece, which is empty unless the piece is chosen."""
+    offsets = np.concatenate(([0], np.cumsum(lengths * chosen)))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids[np.repeat(chosen, lengths)].astype(kind)))
+
+
+def _cut_documents(tokenizer: str, end: int, size: int, narrow: bool):
+    # Spark has no unsigned types, so larger ids become negative until they are packed.
+    rest_type = np.int16 if narrow else np.int32
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_on_one_core()
         encoder = worker_encoder(tokenizer, KNOWN_WORDS)
@@ -44,11 +55,12 @@ def _cut_documents(tokenizer: str, end: int, size: int):
                 docs = np.repeat(np.arange(len(counts)), pieces)
                 starts = spread(np.zeros(len(counts), np.int64), pieces) * size
                 lengths = np.minimum(counts[docs] - starts, size)
-                offsets = np.concatenate(([0], np.cumsum(lengths)))
+                whole = lengths == size
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(docs + row)), pa.array(starts), pa.array(lengths),
-                     pa.array(counts[docs]), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))],
-                    ["doc_id", "start", "length", "doc_tokens", "ids"])
+                     pa.array(counts[docs]), _id_lists(ids, lengths, whole, np.int32),
+                     _id_lists(ids, lengths, ~whole, rest_type)],
+                    ["doc_id", "start", "length", "doc_tokens", "ids", "rest"])
                 row += len(counts)
     return cut
 
@@ -90,9 +102,10 @@ def _pack_group(size: int):
         order, bins = order[np.argsort(bins, kind="stable")], np.sort(bins)
         in_bin = np.concatenate(([0], np.cumsum(np.bincount(bins))))
         lists = lambda offsets, values: pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-        ids = group.column("ids").combine_chunks()
-        firsts = ids.offsets.to_numpy()[:-1].astype(np.int64)
-        ids = ids.values.to_numpy()[spread(firsts[order], lengths[order])]
+        rest = group.column("rest").combine_chunks()
+        firsts = rest.offsets.to_numpy()[:-1].astype(np.int64)
+        ids = rest.values.to_numpy()[spread(firsts[order], lengths[order])]
+        ids = ids.view(np.uint16 if ids.dtype == np.int16 else np.uint32).astype(np.int32)
         ends = np.concatenate(([0], np.cumsum(lengths[order])))
         column = lambda name: group.column(name).combine_chunks().take(pa.array(order))
         number = group.column("pack")[0].as_py()
@@ -101,7 +114,7 @@ def _pack_group(size: int):
             "sequence_id": (number << 33) + 2 * np.arange(len(in_bin) - 1) + 1,
             "doc_ids": lists(in_bin, column("doc_id")), "starts": lists(in_bin, column("start")),
             "lengths": lists(in_bin, column("length")), "doc_tokens": lists(in_bin, column("doc_tokens")),
-            "ids": lists(ends[in_bin], pa.array(ids, pa.int32()))})
+            "ids": lists(ends[in_bin], pa.array(ids))})
     return pack
 
 
@@ -119,15 +132,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
     """
     with open(tokenizer, encoding="utf-8") as file:
         content = file.read()
+    narrow = max(end, *Tokenizer.from_str(content).get_vocab().values()) < 1 << 16
     doc_id = docs.schema["doc_id"].dataType
-    schema = T.StructType([T.StructField("doc_id", doc_id), *T.StructType.fromDDL(_PIECES)])
-    pieces = docs.select("doc_id", "text").mapInArrow(_cut_documents(content, end, size), schema)
+    schema = T.StructType([T.StructField("doc_id", doc_id), *T.StructType.fromDDL(_PIECES.format("short" if narrow else "int"))])
+    pieces = docs.select("doc_id", "text").mapInArrow(_cut_documents(content, end, size, narrow), schema)
     # Once written, a piece keeps its number, and with it its group, whatever has to be run again.
     pieces = written_table(pieces.withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
     whole = pieces.where(F.col("length") == size).select(
         (F.col("piece") * 2).alias("sequence_id"), F.array("doc_id").alias("doc_ids"), F.array("start").alias("starts"),
         F.array("length").alias("lengths"), F.array("doc_tokens").alias("doc_tokens"), "ids")
-    short = pieces.where(F.col("length") < size)
+    short = pieces.where(F.col("length") < size).drop("ids")
     groups = -(-short.count() // GROUP_PIECES)
     dealt = short.withColumn("pack", F.pmod(F.xxhash64("piece"), F.lit(max(groups, 1))))
     schema = T.StructType([T.StructField("sequence_id", T.LongType()), T.StructField("doc_ids", T.ArrayType(doc_id)),

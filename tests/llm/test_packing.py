@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from corpus_rows import ODD_TEXTS, documents, odd_documents, prose
 from ledgerflow.llm import packing
 from ledgerflow.llm.token_files import default_tokenizer
+from ledgerflow.session import written_table
 
 
 def plain_first_fit(lengths, capacity):
@@ -63,6 +64,26 @@ def test_sequences_hold_every_token_once(spark, monkeypatch):
         assert row.ids_crc32 == zlib.crc32(np.array(pieces[row.doc_id][row.start][0], "<u4"))
 
 
+@pytest.mark.parametrize("end, kind", [(0, "smallint"), (65_535, "smallint"), (65_536, "int")])
+def test_short_pieces_travel_in_the_narrowest_ids(spark, monkeypatch, end, kind):
+    written = []
+    monkeypatch.setattr(packing, "written_table", lambda df, name: written.append(df.schema) or written_table(df, name))
+    library = Tokenizer.from_file(default_tokenizer())
+    texts = [library.decode(list(range(first, first + 50))) for first in (1_000, 32_750, 49_000)] + [None, ""]
+    rows = packing.pack_documents(documents(spark, texts), default_tokenizer(), size=64, end=end).collect()
+    assert written[0]["rest"].dataType.simpleString() == f"array<{kind}>"
+    pieces = {}
+    for row in rows:
+        at = 0
+        for doc, start, length in zip(row.doc_ids, row.starts, row.lengths):
+            pieces[doc, start] = row.ids[at:at + length]
+            at += length
+    for doc, text in enumerate(texts):
+        found = sum((pieces[key] for key in sorted(pieces) if key[0] == doc), [])
+        assert found == library.encode(text or "", add_special_tokens=False).ids + [end]
+    assert max(max(row.ids) for row in rows) > 32_767
+
+
 def test_odd_rows(spark):
     rows = packing.list_pieces(packing.pack_documents(odd_documents(spark), default_tokenizer())).collect()
     assert sum(row.start == 0 for row in rows) == len(ODD_TEXTS) + 4
